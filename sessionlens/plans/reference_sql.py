@@ -1,0 +1,361 @@
+"""Reference SQL (DuckDB dialect) stating what the queries return.
+
+Each constant computes one query's result over the tables registered as
+views under their own names. They are written the plain way (full regex
+match, ``lag`` plus a running sum per client) as an independent check on
+the Spark plans, which are built for scale instead.
+"""
+
+from __future__ import annotations
+
+# Shared CTEs: distinct lines, parsed fields, valid lines, hits, sessions.
+_PARSED = r"""
+lines AS (SELECT DISTINCT log_file, line_no, value FROM lb_log_lines),
+m AS (
+  SELECT log_file, line_no, value,
+    regexp_matches(value, '^(\S+) (\S+) (\S+):(\S+) (\S+):(\S+) (\S+) (\S+) (\S+) (\S+) (\S+) (\S+) (\S+) "([^"]*)" "([^"]*)" (\S+) (\S+)\z') AS ok,
+    regexp_extract(value, '^(\S+) (\S+) (\S+):(\S+) (\S+):(\S+) (\S+) (\S+) (\S+) (\S+) (\S+) (\S+) (\S+) "([^"]*)" "([^"]*)" (\S+) (\S+)\z',
+      ['ts_raw','elb','client_ip','client_port','backend_ip','backend_port','rpt','bpt','spt','elb_s','be_s','rb','sb','request','user_agent','ssl_cipher','ssl_protocol']) AS g
+  FROM lines
+),
+f AS (
+  SELECT log_file, line_no, value, ok,
+    CASE WHEN ok THEN g.ts_raw END AS ts_raw,
+    CASE WHEN ok THEN g.elb END AS elb,
+    CASE WHEN ok THEN g.client_ip END AS client_ip,
+    CASE WHEN ok THEN TRY_CAST(g.client_port AS INTEGER) END AS client_port,
+    CASE WHEN ok THEN g.backend_ip END AS backend_ip,
+    CASE WHEN ok THEN TRY_CAST(g.backend_port AS INTEGER) END AS backend_port,
+    CASE WHEN ok THEN TRY_CAST(g.rpt AS DOUBLE) END AS request_processing_time,
+    CASE WHEN ok THEN TRY_CAST(g.bpt AS DOUBLE) END AS backend_processing_time,
+    CASE WHEN ok THEN TRY_CAST(g.spt AS DOUBLE) END AS response_processing_time,
+    CASE WHEN ok AND regexp_full_match(g.elb_s, '[+-]?[0-9]+') THEN TRY_CAST(g.elb_s AS INTEGER) END AS elb_status_code,
+    CASE WHEN ok AND regexp_full_match(g.be_s, '[+-]?[0-9]+') THEN TRY_CAST(g.be_s AS INTEGER) END AS backend_status_code,
+    CASE WHEN ok THEN TRY_CAST(g.rb AS BIGINT) END AS received_bytes,
+    CASE WHEN ok THEN TRY_CAST(g.sb AS BIGINT) END AS sent_bytes,
+    CASE WHEN ok THEN g.request END AS request,
+    CASE WHEN ok THEN g.user_agent END AS user_agent,
+    CASE WHEN ok THEN g.ssl_cipher END AS ssl_cipher,
+    CASE WHEN ok THEN g.ssl_protocol END AS ssl_protocol,
+    CASE WHEN ok THEN regexp_extract(g.ts_raw,
+      '^(\d{4})-(\d\d)-(\d\d)T(\d\d):(\d\d)(?::(\d\d)(?:\.(\d{1,9}))?)?(?:Z|[+-]\d\d:\d\d)?$',
+      ['y','mo','d','h','mi','s','fr']) END AS t,
+    CASE WHEN ok THEN regexp_matches(g.ts_raw,
+      '^(\d{4})-(\d\d)-(\d\d)T(\d\d):(\d\d)(?::(\d\d)(?:\.(\d{1,9}))?)?(?:Z|[+-]\d\d:\d\d)?$') END AS t_ok
+  FROM m
+),
+u AS (
+  SELECT *,
+    CASE WHEN t_ok AND TRY_CAST(t.h AS INTEGER) < 24 AND TRY_CAST(t.mi AS INTEGER) < 60
+              AND coalesce(TRY_CAST(nullif(t.s, '') AS INTEGER), 0) < 60
+         THEN epoch_us(TRY_CAST(t.y || '-' || t.mo || '-' || t.d AS DATE))
+              + TRY_CAST(t.h AS BIGINT) * 3600000000 + TRY_CAST(t.mi AS BIGINT) * 60000000
+              + coalesce(TRY_CAST(nullif(t.s, '') AS BIGINT), 0) * 1000000
+              + coalesce(TRY_CAST(nullif(rpad(left(t.fr, 6), 6, '0'), '000000') AS BIGINT), 0)
+    END AS us,
+    nullif(split_part(request, ' ', 2), '') AS url
+  FROM f
+),
+parsed AS (
+  SELECT log_file, line_no, value, ts_raw, elb, client_ip, client_port, backend_ip, backend_port,
+    request_processing_time, backend_processing_time, response_processing_time,
+    elb_status_code, backend_status_code, received_bytes, sent_bytes, request, user_agent,
+    ssl_cipher, ssl_protocol,
+    make_timestamp(us) AS ts,
+    CAST((us - (((us % 1000) + 1000) % 1000)) // 1000 AS BIGINT) AS ts_ms,
+    CASE WHEN ok THEN url END AS url,
+    CASE WHEN NOT ok THEN 'bad_format'
+         WHEN us IS NULL THEN 'bad_timestamp'
+         WHEN url IS NULL THEN 'bad_request'
+         WHEN elb_status_code IS NULL OR backend_status_code IS NULL THEN 'bad_status'
+    END AS reject_reason,
+    us
+  FROM u
+),
+valid AS (SELECT * FROM parsed WHERE reject_reason IS NULL),
+hits AS (
+  SELECT log_file, line_no, client_ip, ts_raw, ts, ts_ms, url, us
+  FROM valid WHERE elb_status_code = 200 AND backend_status_code = 200
+),
+gaps AS (
+  SELECT *, CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY client_ip ORDER BY ts_ms) > 900000
+                 THEN 1 ELSE 0 END AS is_new
+  FROM hits
+),
+sessioned AS (
+  SELECT *, CAST(sum(is_new) OVER (PARTITION BY client_ip ORDER BY ts_ms
+                 RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS session_id
+  FROM gaps
+),
+sessions AS (
+  SELECT client_ip, session_id,
+    first(ts_raw ORDER BY ts, ts_raw) AS session_start,
+    first(ts_raw ORDER BY ts DESC, ts_raw DESC) AS session_end,
+    min(ts) AS start_ts, max(ts) AS end_ts,
+    CAST(max(ts_ms) - min(ts_ms) AS BIGINT) AS duration_ms,
+    CAST(count(*) AS BIGINT) AS hit_count
+  FROM sessioned GROUP BY client_ip, session_id
+)
+"""
+
+_WITH = "WITH " + _PARSED.strip() + "\n"
+
+PARSE_LOG_LINES_SQL = _WITH + """
+SELECT log_file, line_no, ts_raw, elb, client_ip, client_port, backend_ip, backend_port,
+  request_processing_time, backend_processing_time, response_processing_time,
+  elb_status_code, backend_status_code, received_bytes, sent_bytes, request, user_agent,
+  ssl_cipher, ssl_protocol, ts, ts_ms, url, reject_reason
+FROM parsed
+"""
+
+LOG_EVENT_TIME_SQL = _WITH + """
+SELECT log_file, line_no, ts_raw, ts, ts_ms FROM parsed WHERE reject_reason IS DISTINCT FROM 'bad_format'
+"""
+
+REQUEST_URL_SQL = _WITH + """
+SELECT log_file, line_no, request, url FROM parsed WHERE reject_reason IS DISTINCT FROM 'bad_format'
+"""
+
+TYPED_HITS_SQL = _WITH + """
+SELECT log_file, line_no, client_ip, ts_raw, ts, ts_ms, url, elb_status_code, backend_status_code FROM valid
+"""
+
+SUCCESSFUL_HITS_SQL = _WITH + """
+SELECT log_file, line_no, client_ip, ts_raw, ts, ts_ms, url FROM hits
+"""
+
+DROP_MALFORMED_LINES_SQL = _WITH + """
+SELECT log_file, line_no, value FROM valid
+"""
+
+QUARANTINE_BAD_LINES_SQL = _WITH + """
+SELECT log_file, line_no, value, reject_reason FROM parsed WHERE reject_reason IS NOT NULL
+"""
+
+REJECT_REASON_COUNTS_SQL = _WITH + """
+SELECT reject_reason, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT log_file) AS BIGINT) AS files
+FROM parsed WHERE reject_reason IS NOT NULL GROUP BY reject_reason
+"""
+
+DEDUPE_REDELIVERED_LINES_SQL = """
+SELECT DISTINCT log_file, line_no, value FROM lb_log_lines
+"""
+
+DUPLICATE_REQUEST_LINES_SQL = """
+SELECT log_file, value, CAST(count(DISTINCT line_no) AS BIGINT) AS copies, min(line_no) AS first_line_no
+FROM lb_log_lines GROUP BY log_file, value HAVING count(DISTINCT line_no) >= 2
+"""
+
+SESSIONIZE_HITS_SQL = _WITH + """
+SELECT log_file, line_no, client_ip, ts_raw, ts, ts_ms, url, session_id FROM sessioned
+"""
+
+SESSION_DURATIONS_SQL = _WITH + """
+SELECT client_ip, session_id, session_start, session_end, duration_ms, hit_count FROM sessions
+"""
+
+SESSION_BOUNDS_SQL = _WITH + """
+SELECT client_ip, session_id, session_start, session_end, start_ts, end_ts FROM sessions
+"""
+
+SESSION_URL_COUNTS_SQL = _WITH + """
+SELECT client_ip, session_id, url, CAST(count(*) AS BIGINT) AS hit_count
+FROM sessioned GROUP BY client_ip, session_id, url
+"""
+
+TOTAL_SESSION_TIME_SQL = _WITH + """
+SELECT client_ip, CAST(sum(duration_ms) AS BIGINT) AS total_session_ms, CAST(count(*) AS BIGINT) AS sessions
+FROM sessions GROUP BY client_ip
+"""
+
+CLIENT_TIME_RANKING_SQL = _WITH + """
+SELECT client_ip, CAST(sum(duration_ms) AS BIGINT) AS total_session_ms
+FROM sessions GROUP BY client_ip ORDER BY total_session_ms DESC, client_ip
+"""
+
+RANKING_LINES_SQL = _WITH + """
+SELECT '(' || CAST(sum(duration_ms) AS BIGINT) || ',' || client_ip || ')' AS value
+FROM sessions GROUP BY client_ip ORDER BY sum(duration_ms) DESC, client_ip
+"""
+
+TOP_CLIENTS_SQL = _WITH + """
+SELECT CAST(row_number() OVER (ORDER BY total_session_ms DESC, client_ip) AS INTEGER) AS position,
+  client_ip, total_session_ms
+FROM (SELECT client_ip, CAST(sum(duration_ms) AS BIGINT) AS total_session_ms FROM sessions GROUP BY client_ip)
+ORDER BY position LIMIT 10
+"""
+
+CLIENT_RANK_POSITIONS_SQL = _WITH + """
+SELECT client_ip, total_session_ms,
+  CAST(rank() OVER (ORDER BY total_session_ms DESC) AS INTEGER) AS rank,
+  CAST(dense_rank() OVER (ORDER BY total_session_ms DESC) AS INTEGER) AS dense_rank,
+  CASE WHEN sum(total_session_ms) OVER () <> 0
+       THEN total_session_ms / CAST(sum(total_session_ms) OVER () AS DOUBLE) END AS share
+FROM (SELECT client_ip, CAST(sum(duration_ms) AS BIGINT) AS total_session_ms FROM sessions GROUP BY client_ip)
+"""
+
+CLIENT_SESSION_STATS_SQL = _WITH + """
+SELECT client_ip, CAST(count(*) AS BIGINT) AS sessions, CAST(sum(hit_count) AS BIGINT) AS hits,
+  CAST(sum(duration_ms) AS BIGINT) AS total_ms, max(duration_ms) AS max_ms,
+  avg(duration_ms) AS avg_ms, CAST(count(*) FILTER (WHERE hit_count >= 2) AS BIGINT) AS multi_hit_sessions,
+  min(start_ts) AS first_ts, max(end_ts) AS last_ts
+FROM sessions GROUP BY client_ip
+"""
+
+LONGEST_SESSION_PER_CLIENT_SQL = _WITH + """
+SELECT client_ip, max(duration_ms) AS longest_session_ms,
+  first(session_start ORDER BY duration_ms DESC, start_ts) AS longest_start,
+  CAST(sum(duration_ms) AS BIGINT) AS total_session_ms
+FROM sessions GROUP BY client_ip
+"""
+
+AVERAGE_SESSION_TIME_SQL = _WITH + """
+SELECT CAST(count(*) AS BIGINT) AS sessions, CAST(sum(duration_ms) AS BIGINT) AS total_ms,
+  sum(duration_ms) / CAST(count(*) AS DOUBLE) AS avg_session_ms,
+  avg(duration_ms) FILTER (WHERE hit_count >= 2) AS avg_multi_hit_ms
+FROM sessions
+"""
+
+UNIQUE_URLS_PER_SESSION_SQL = _WITH + """
+SELECT client_ip, session_id, CAST(count(DISTINCT url) AS BIGINT) AS unique_urls, CAST(count(*) AS BIGINT) AS hit_count
+FROM sessioned GROUP BY client_ip, session_id
+"""
+
+HITS_PER_SESSION_DISTRIBUTION_SQL = _WITH + """
+SELECT hit_count AS hits, CAST(count(*) AS BIGINT) AS sessions, CAST(count(DISTINCT client_ip) AS BIGINT) AS clients
+FROM sessions GROUP BY hit_count
+"""
+
+SESSION_DURATION_HISTOGRAM_SQL = _WITH + """
+, b(lower_ms) AS (VALUES (0), (1), (60000), (300000), (900000), (1800000), (3600000), (14400000)),
+bucketed AS (
+  SELECT CASE WHEN duration_ms >= 14400000 THEN 14400000 WHEN duration_ms >= 3600000 THEN 3600000
+              WHEN duration_ms >= 1800000 THEN 1800000 WHEN duration_ms >= 900000 THEN 900000
+              WHEN duration_ms >= 300000 THEN 300000 WHEN duration_ms >= 60000 THEN 60000
+              WHEN duration_ms >= 1 THEN 1 ELSE 0 END AS lower_ms, hit_count
+  FROM sessions
+)
+SELECT CAST(b.lower_ms AS BIGINT) AS lower_ms, CAST(count(x.lower_ms) AS BIGINT) AS sessions,
+  CAST(coalesce(sum(x.hit_count), 0) AS BIGINT) AS hits
+FROM b LEFT JOIN bucketed x ON x.lower_ms = b.lower_ms GROUP BY b.lower_ms
+"""
+
+_EDGES = """
+, edges AS (
+  SELECT client_ip, session_id,
+    first(url ORDER BY ts, url) AS entry_url,
+    first(url ORDER BY ts DESC, url DESC) AS exit_url,
+    count(*) AS hit_count
+  FROM sessioned GROUP BY client_ip, session_id
+)
+"""
+
+LANDING_EXIT_PAGES_SQL = _WITH + _EDGES + """
+SELECT url, CAST(sum(e) AS BIGINT) AS entries, CAST(sum(x) AS BIGINT) AS exits, CAST(sum(s) AS BIGINT) AS single_hit
+FROM (
+  SELECT entry_url AS url, 1 AS e, 0 AS x, CASE WHEN hit_count = 1 THEN 1 ELSE 0 END AS s FROM edges
+  UNION ALL
+  SELECT exit_url AS url, 0 AS e, 1 AS x, 0 AS s FROM edges
+) GROUP BY url
+"""
+
+BOUNCE_RATE_BY_LANDING_URL_SQL = _WITH + _EDGES + """
+SELECT entry_url AS url, CAST(count(*) AS BIGINT) AS sessions,
+  CAST(count(*) FILTER (WHERE hit_count = 1) AS BIGINT) AS bounces,
+  count(*) FILTER (WHERE hit_count = 1) / CAST(count(*) AS DOUBLE) AS bounce_rate
+FROM edges GROUP BY entry_url
+"""
+
+URL_TRANSITIONS_SQL = _WITH + """
+, ordered AS (
+  SELECT client_ip, session_id, url AS from_url,
+    lead(url) OVER (PARTITION BY client_ip, session_id ORDER BY ts, url, log_file, line_no) AS to_url
+  FROM sessioned
+)
+SELECT from_url, to_url, CAST(count(*) AS BIGINT) AS transitions,
+  CAST(count(DISTINCT (client_ip, session_id)) AS BIGINT) AS sessions
+FROM ordered WHERE to_url IS NOT NULL GROUP BY from_url, to_url
+"""
+
+URL_POPULARITY_SQL = _WITH + """
+SELECT url, CAST(count(*) AS BIGINT) AS hits, CAST(count(DISTINCT client_ip) AS BIGINT) AS clients,
+  CAST(count(DISTINCT (client_ip, session_id)) AS BIGINT) AS sessions
+FROM sessioned GROUP BY url
+"""
+
+CONCURRENT_SESSIONS_BY_MINUTE_SQL = _WITH + """
+, spans AS (
+  SELECT client_ip, date_trunc('minute', start_ts) AS m0, date_trunc('minute', end_ts) AS m1 FROM sessions
+)
+SELECT minute, CAST(count(*) AS BIGINT) AS active_sessions, CAST(count(DISTINCT client_ip) AS BIGINT) AS active_clients
+FROM (SELECT client_ip, unnest(generate_series(m0, m1, INTERVAL 1 MINUTE)) AS minute FROM spans)
+GROUP BY minute
+"""
+
+DAILY_ACTIVE_CLIENTS_SQL = _WITH + """
+, d AS (
+  SELECT CAST(ts AS DATE) AS day, CAST(count(DISTINCT client_ip) AS BIGINT) AS clients, CAST(count(*) AS BIGINT) AS hits
+  FROM hits GROUP BY 1
+), s AS (SELECT CAST(start_ts AS DATE) AS day, count(*) AS n FROM sessions GROUP BY 1)
+SELECT d.day, d.clients, d.hits, CAST(coalesce(s.n, 0) AS BIGINT) AS sessions_started
+FROM d LEFT JOIN s ON s.day = d.day
+"""
+
+RETURNING_CLIENTS_SQL = _WITH + """
+, cd AS (SELECT DISTINCT client_ip, CAST(ts AS DATE) AS day FROM hits),
+flags AS (
+  SELECT day,
+    EXISTS (SELECT 1 FROM cd n WHERE n.client_ip = cd.client_ip AND n.day = cd.day + 1) AS returned,
+    NOT EXISTS (SELECT 1 FROM cd p WHERE p.client_ip = cd.client_ip AND p.day < cd.day) AS is_new,
+    NOT EXISTS (SELECT 1 FROM cd o WHERE o.client_ip = cd.client_ip AND o.day <> cd.day) AS single_day
+  FROM cd
+)
+SELECT day, CAST(count(*) AS BIGINT) AS active, CAST(count(*) FILTER (WHERE returned) AS BIGINT) AS returned,
+  CAST(count(*) FILTER (WHERE is_new) AS BIGINT) AS new_clients,
+  CAST(count(*) FILTER (WHERE single_day) AS BIGINT) AS one_day_only
+FROM flags GROUP BY day
+"""
+
+CLIENT_SESSION_LOOKUP_SQL = _WITH + """
+SELECT client_ip, session_id, session_start, session_end, duration_ms, hit_count FROM sessions
+WHERE client_ip = '10.255.0.1'
+"""
+
+SESSION_GAP_SWEEP_SQL = _WITH + """
+, g(gap_ms) AS (VALUES (300000), (600000), (900000), (1800000), (3600000)),
+flagged AS (
+  SELECT g.gap_ms, h.client_ip, h.ts_ms,
+    CASE WHEN h.ts_ms - lag(h.ts_ms) OVER (PARTITION BY g.gap_ms, h.client_ip ORDER BY h.ts_ms) > g.gap_ms
+         THEN 1 ELSE 0 END AS is_new
+  FROM g, hits h
+), numbered AS (
+  SELECT *, sum(is_new) OVER (PARTITION BY gap_ms, client_ip ORDER BY ts_ms
+            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM flagged
+), per AS (
+  SELECT gap_ms, client_ip, sid, count(*) AS n, max(ts_ms) - min(ts_ms) AS d FROM numbered GROUP BY ALL
+)
+SELECT CAST(gap_ms AS BIGINT) AS gap_ms, CAST(count(*) AS BIGINT) AS sessions,
+  CAST(count(*) FILTER (WHERE n >= 2) AS BIGINT) AS multi_hit_sessions,
+  CAST(sum(d) AS BIGINT) AS total_ms, CAST(max(d) AS BIGINT) AS max_ms
+FROM per GROUP BY gap_ms
+"""
+
+EVENTS_TABLE_SESSIONS_SQL = """
+WITH e AS (
+  SELECT user_id, CAST(ts AS TIMESTAMP) AS ts, event_type,
+    CAST((epoch_us(ts) - (((epoch_us(ts) % 1000) + 1000) % 1000)) // 1000 AS BIGINT) AS ts_ms
+  FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL
+), g AS (
+  SELECT *, CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY user_id ORDER BY ts_ms) > 900000 THEN 1 ELSE 0 END AS is_new
+  FROM e
+), s AS (
+  SELECT *, CAST(sum(is_new) OVER (PARTITION BY user_id ORDER BY ts_ms
+            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS session_id
+  FROM g
+)
+SELECT user_id, session_id, min(ts) AS start_ts, max(ts) AS end_ts,
+  CAST(max(ts_ms) - min(ts_ms) AS BIGINT) AS duration_ms, CAST(count(*) AS BIGINT) AS events,
+  CAST(count(DISTINCT event_type) AS BIGINT) AS event_types
+FROM s GROUP BY user_id, session_id
+"""
