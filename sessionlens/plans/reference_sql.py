@@ -359,3 +359,153 @@ SELECT user_id, session_id, min(ts) AS start_ts, max(ts) AS end_ts,
   CAST(count(DISTINCT event_type) AS BIGINT) AS event_types
 FROM s GROUP BY user_id, session_id
 """
+
+REQUESTS_PER_MINUTE_SQL = _WITH + """
+SELECT elb, date_trunc('minute', ts) AS minute, CAST(count(*) AS BIGINT) AS requests,
+  CAST(count(*) FILTER (WHERE elb_status_code = 200 AND backend_status_code = 200) AS BIGINT) AS ok_requests,
+  CAST(coalesce(sum(sent_bytes), 0) AS BIGINT) AS sent_bytes
+FROM valid GROUP BY elb, date_trunc('minute', ts)
+"""
+
+HOURLY_LB_ROLLUP_SQL = _WITH + """
+SELECT elb, date_trunc('hour', ts) AS hour, CAST(count(*) AS BIGINT) AS requests,
+  CAST(count(DISTINCT client_ip) AS BIGINT) AS clients,
+  CAST(count(*) FILTER (WHERE elb_status_code >= 500) AS BIGINT) AS errors
+FROM valid GROUP BY ROLLUP (elb, date_trunc('hour', ts))
+"""
+
+METHOD_STATUS_CUBE_SQL = _WITH + """
+SELECT split_part(request, ' ', 1) AS method, left(CAST(elb_status_code AS VARCHAR), 1) || 'xx' AS status_class,
+  CAST(count(*) AS BIGINT) AS requests
+FROM valid GROUP BY CUBE (split_part(request, ' ', 1), left(CAST(elb_status_code AS VARCHAR), 1) || 'xx')
+"""
+
+BACKEND_LATENCY_PERCENTILES_SQL = _WITH + """
+, v AS (
+  SELECT elb, date_trunc('hour', ts) AS hour, backend_processing_time AS s,
+    row_number() OVER (PARTITION BY elb, date_trunc('hour', ts) ORDER BY backend_processing_time) AS pos,
+    count(*) OVER (PARTITION BY elb, date_trunc('hour', ts)) AS total
+  FROM valid WHERE backend_processing_time IS NOT NULL AND backend_processing_time >= 0
+)
+SELECT elb, hour, CAST(max(total) AS BIGINT) AS requests,
+  min(s) FILTER (WHERE pos * 100 >= total * 50) AS p50,
+  min(s) FILTER (WHERE pos * 100 >= total * 95) AS p95,
+  min(s) FILTER (WHERE pos * 100 >= total * 99) AS p99,
+  max(s) AS max_s
+FROM v GROUP BY elb, hour
+"""
+
+SLOW_REQUESTS_SQL = _WITH + """
+SELECT log_file, line_no, ts, client_ip, elb, backend_ip, url, backend_processing_time, elb_status_code
+FROM valid WHERE backend_processing_time > 1.0
+"""
+
+ERROR_RATE_BY_BACKEND_SQL = _WITH + """
+SELECT backend_ip, CAST(count(*) AS BIGINT) AS requests,
+  CAST(count(*) FILTER (WHERE backend_status_code IS NULL OR backend_status_code >= 500 OR elb_status_code >= 500) AS BIGINT) AS failures,
+  count(*) FILTER (WHERE backend_status_code IS NULL OR backend_status_code >= 500 OR elb_status_code >= 500)
+    / CAST(count(*) AS DOUBLE) AS failure_rate
+FROM valid GROUP BY backend_ip
+"""
+
+BYTES_BY_CLIENT_SQL = _WITH + """
+SELECT client_ip, CAST(count(*) AS BIGINT) AS requests, CAST(count(DISTINCT client_port) AS BIGINT) AS ports,
+  CAST(coalesce(sum(received_bytes), 0) AS BIGINT) AS received_bytes,
+  CAST(coalesce(sum(sent_bytes), 0) AS BIGINT) AS sent_bytes
+FROM valid GROUP BY client_ip
+"""
+
+STATUS_CODE_SUMMARY_SQL = _WITH + """
+SELECT elb_status_code, backend_status_code, CAST(count(*) AS BIGINT) AS requests,
+  CAST(count(DISTINCT client_ip) AS BIGINT) AS clients
+FROM valid GROUP BY elb_status_code, backend_status_code
+"""
+
+UNREGISTERED_BALANCER_LINES_SQL = _WITH + """
+, r AS (
+  SELECT v.elb, v.ts,
+    CASE WHEN lb.lb_name IS NULL THEN 'unknown'
+         WHEN lb.retired_at IS NOT NULL AND v.ts >= timezone('UTC', lb.retired_at) THEN 'retired' END AS reason
+  FROM valid v LEFT JOIN load_balancers lb ON lb.lb_name = v.elb
+)
+SELECT elb, reason, CAST(count(*) AS BIGINT) AS lines, min(ts) AS first_ts, max(ts) AS last_ts
+FROM r WHERE reason IS NOT NULL GROUP BY elb, reason
+"""
+
+DELIVERY_RECONCILIATION_SQL = """
+WITH obs AS (
+  SELECT log_file, CAST(count(DISTINCT line_no) AS BIGINT) AS observed_lines, count(*) AS rows_
+  FROM lb_log_lines GROUP BY log_file
+), man AS (
+  SELECT log_file, count(*) AS deliveries, max(declared_lines) AS declared_lines FROM lb_log_files GROUP BY log_file
+)
+SELECT coalesce(man.log_file, obs.log_file) AS log_file,
+  CAST(coalesce(man.deliveries, 0) AS BIGINT) AS deliveries,
+  man.declared_lines,
+  CAST(coalesce(obs.observed_lines, 0) AS BIGINT) AS observed_lines,
+  CAST(coalesce(obs.rows_, 0) - coalesce(obs.observed_lines, 0) AS BIGINT) AS repeated_rows,
+  CASE WHEN man.log_file IS NULL THEN 'unlisted'
+       WHEN coalesce(obs.observed_lines, 0) = 0 THEN 'missing'
+       WHEN man.declared_lines IS NOT NULL AND obs.observed_lines < man.declared_lines THEN 'short'
+       WHEN obs.observed_lines > man.declared_lines THEN 'over'
+       ELSE 'ok' END AS status
+FROM man FULL OUTER JOIN obs ON man.log_file = obs.log_file
+"""
+
+LATE_LINES_REPORT_SQL = _WITH + """
+, iv AS (
+  SELECT log_file, min(timezone('UTC', interval_start)) AS s, min(timezone('UTC', interval_end)) AS e
+  FROM lb_log_files GROUP BY log_file
+)
+SELECT v.log_file, CAST(count(*) AS BIGINT) AS valid_lines,
+  CAST(count(*) FILTER (WHERE v.ts < iv.s) AS BIGINT) AS late_lines,
+  CAST(count(*) FILTER (WHERE v.ts >= iv.e) AS BIGINT) AS early_lines,
+  CAST(max((epoch_us(iv.s) - v.us) // 1000) FILTER (WHERE v.ts < iv.s) AS BIGINT) AS max_late_ms
+FROM valid v JOIN iv ON iv.log_file = v.log_file GROUP BY v.log_file
+"""
+
+OUT_OF_ORDER_LINES_SQL = _WITH + """
+, w AS (
+  SELECT log_file, us,
+    max(us) OVER (PARTITION BY log_file ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM valid
+)
+SELECT log_file, CAST(count(*) AS BIGINT) AS valid_lines,
+  CAST(count(*) FILTER (WHERE prev > us) AS BIGINT) AS out_of_order,
+  CAST(coalesce(max((prev - us) // 1000) FILTER (WHERE prev > us), 0) AS BIGINT) AS max_backstep_ms
+FROM w GROUP BY log_file
+"""
+
+HISTORY_DEDUPE_CHECK_SQL = """
+SELECT client_ip, session_start, session_end, duration_ms, hit_count, url_counts, run_id, written_at,
+  CAST(count(*) AS BIGINT) AS copies,
+  coalesce(duration_ms = (epoch_us(session_end) // 1000) - (epoch_us(session_start) // 1000)
+    AND session_end >= session_start
+    AND (url_counts IS NULL OR coalesce(list_sum(list_transform(url_counts, lambda x: x.hits)), 0) = hit_count), false) AS consistent
+FROM session_history
+GROUP BY ALL
+"""
+
+CLIENTS_VS_HISTORY_SQL = _WITH + """
+, firsts AS (SELECT client_ip, min(ts_ms) AS first_ts_ms FROM hits GROUP BY client_ip),
+hist AS (
+  SELECT client_ip, count(DISTINCT session_start) AS n, max(epoch_us(session_end)) AS last_us
+  FROM session_history GROUP BY client_ip
+)
+SELECT f.client_ip, f.first_ts_ms, CAST(coalesce(h.n, 0) AS BIGINT) AS history_sessions,
+  CAST(f.first_ts_ms - (h.last_us // 1000) AS BIGINT) AS gap_ms
+FROM firsts f LEFT JOIN hist h ON h.client_ip = f.client_ip
+"""
+
+PARSED_LOG_TABLE_WRITE_SQL = _WITH + """
+SELECT CAST(ts AS DATE) AS day, log_file, line_no, ts_raw, elb, client_ip, client_port, backend_ip, backend_port,
+  request_processing_time, backend_processing_time, response_processing_time,
+  elb_status_code, backend_status_code, received_bytes, sent_bytes, request, user_agent,
+  ssl_cipher, ssl_protocol, ts, ts_ms, url
+FROM valid
+"""
+
+SESSION_TABLE_DAILY_OVERWRITE_SQL = _WITH + """
+SELECT CAST(start_ts AS DATE) AS day, client_ip, session_id, session_start, session_end, duration_ms, hit_count
+FROM sessions
+"""

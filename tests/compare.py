@@ -33,7 +33,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return _norm(v.asDict())
     return v
 
 
