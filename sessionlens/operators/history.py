@@ -90,32 +90,44 @@ def upsert_sessions(
     stored = history.select(*STORED_COLUMNS).distinct()
     latest = stored.groupBy("client_ip").agg(
         F.max_by(F.struct(*STORED_COLUMNS), F.col("session_start")).alias("_h")
-    ).select("client_ip", "_h.*")
+    ).select("_h.*")
     first_new = new_rows.where(F.col("session_id") == 0)
     candidates = latest.alias("h").join(first_new.alias("n"), "client_ip", "inner")
-    merges = candidates.where(F.col("n.start_ms") - _millis(F.col("h.session_end")) <= F.lit(gap_ms))
+    merges = candidates.where(
+        F.col("n.start_ms") - _millis(F.col("h.session_end")) <= F.lit(gap_ms)
+    ).select(
+        "client_ip",
+        F.col("h.session_start").alias("h_start"),
+        F.col("h.hit_count").alias("h_hits"),
+        F.col("h.url_counts").alias("h_urls"),
+        F.col("n.session_id").alias("n_session"),
+        F.col("n.session_end").alias("n_end"),
+        F.col("n.end_ms").alias("n_end_ms"),
+        F.col("n.hit_count").alias("n_hits"),
+        F.col("n.url_counts").alias("n_urls"),
+    )
     # Per-URL sums for merged sessions: explode both lists and re-aggregate,
     # so long URL lists are combined by a shuffle rather than inside one row.
-    both = merges.select("client_ip", F.explode("h.url_counts").alias("e")).unionByName(
-        merges.select("client_ip", F.explode("n.url_counts").alias("e"))
+    both = merges.select("client_ip", F.explode("h_urls").alias("e")).unionByName(
+        merges.select("client_ip", F.explode("n_urls").alias("e"))
     )
     summed = (
         both.groupBy("client_ip", F.col("e.url").alias("url"))
         .agg(F.sum("e.hits").cast("bigint").alias("hits"))
-        .groupBy("client_ip")
+        .groupBy(F.col("client_ip").alias("_cip"))
         .agg(F.array_sort(F.collect_list(F.struct("url", "hits"))).alias("_summed"))
     )
-    merged = merges.join(summed, "client_ip", "left").select(
+    merged = merges.join(summed, merges["client_ip"] == summed["_cip"], "left").select(
         "client_ip",
-        F.col("h.session_start").alias("session_start"),
-        F.col("n.session_end").alias("session_end"),
-        (F.col("n.end_ms") - _millis(F.col("h.session_start"))).alias("duration_ms"),
-        (F.col("h.hit_count") + F.col("n.hit_count")).alias("hit_count"),
-        F.when(F.col("h.url_counts").isNotNull(), F.col("_summed")).alias("url_counts"),
+        F.col("h_start").alias("session_start"),
+        F.col("n_end").alias("session_end"),
+        (F.col("n_end_ms") - _millis(F.col("h_start"))).alias("duration_ms"),
+        (F.col("h_hits") + F.col("n_hits")).alias("hit_count"),
+        F.when(F.col("h_urls").isNotNull(), F.col("_summed")).alias("url_counts"),
         F.lit(run_id).cast("bigint").alias("run_id"),
     )
-    merged_keys = merges.select("client_ip", F.col("h.session_start").alias("session_start"))
-    merged_new = merges.select("client_ip", F.col("n.session_id").alias("session_id"))
+    merged_keys = merges.select("client_ip", F.col("h_start").alias("session_start"))
+    merged_new = merges.select("client_ip", F.col("n_session").alias("session_id"))
     inserted = new_rows.join(merged_new, ["client_ip", "session_id"], "left_anti").select(*STORED_COLUMNS)
     untouched = stored.join(merged_keys, ["client_ip", "session_start"], "left_anti")
     return untouched.unionByName(merged).unionByName(inserted)

@@ -515,3 +515,45 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, url) AS INTEGER) AS position, ur
 FROM (SELECT url, CAST(count(*) AS BIGINT) AS n FROM hits GROUP BY url)
 ORDER BY position LIMIT 20
 """
+
+INCREMENTAL_SESSION_UPSERT_SQL = _WITH + """
+, hist AS (
+  SELECT DISTINCT client_ip, session_start, session_end, duration_ms, hit_count, url_counts, run_id FROM session_history
+), latest AS (
+  SELECT * FROM hist QUALIFY row_number() OVER (PARTITION BY client_ip ORDER BY session_start DESC) = 1
+), new_counts AS (
+  SELECT client_ip, session_id, list(struct_pack(url := url, hits := n) ORDER BY url) AS url_counts
+  FROM (SELECT client_ip, session_id, url, CAST(count(*) AS BIGINT) AS n FROM sessioned GROUP BY ALL)
+  GROUP BY ALL
+), new_s AS (
+  SELECT s.client_ip, s.session_id, timezone('UTC', s.start_ts) AS session_start, timezone('UTC', s.end_ts) AS session_end,
+    s.duration_ms, s.hit_count, c.url_counts,
+    (SELECT min(ts_ms) FROM sessioned x WHERE x.client_ip = s.client_ip AND x.session_id = s.session_id) AS start_ms,
+    (SELECT max(ts_ms) FROM sessioned x WHERE x.client_ip = s.client_ip AND x.session_id = s.session_id) AS end_ms
+  FROM sessions s JOIN new_counts c USING (client_ip, session_id)
+), merges AS (
+  SELECT l.client_ip, l.session_start AS h_start, l.hit_count AS h_hits, l.url_counts AS h_urls,
+    n.session_id AS n_session, n.session_end AS n_end, n.end_ms AS n_end_ms, n.hit_count AS n_hits, n.url_counts AS n_urls
+  FROM latest l JOIN new_s n ON n.client_ip = l.client_ip AND n.session_id = 0
+  WHERE n.start_ms - (epoch_us(l.session_end) // 1000) <= 900000
+), mu_raw AS (
+  SELECT client_ip, unnest(h_urls) AS e FROM merges
+  UNION ALL
+  SELECT client_ip, unnest(n_urls) AS e FROM merges
+), mu AS (
+  SELECT client_ip, list(struct_pack(url := url, hits := hits) ORDER BY url) AS lst
+  FROM (SELECT client_ip, e.url AS url, CAST(sum(e.hits) AS BIGINT) AS hits FROM mu_raw GROUP BY ALL)
+  GROUP BY client_ip
+)
+SELECT client_ip, session_start, session_end, duration_ms, hit_count, url_counts, run_id
+FROM hist h
+WHERE NOT EXISTS (SELECT 1 FROM merges m WHERE m.client_ip = h.client_ip AND m.h_start = h.session_start)
+UNION ALL
+SELECT m.client_ip, m.h_start, m.n_end, m.n_end_ms - (epoch_us(m.h_start) // 1000), m.h_hits + m.n_hits,
+  CASE WHEN m.h_urls IS NOT NULL THEN mu.lst END, CAST(20240312 AS BIGINT)
+FROM merges m LEFT JOIN mu USING (client_ip)
+UNION ALL
+SELECT n.client_ip, n.session_start, n.session_end, n.duration_ms, n.hit_count, n.url_counts, CAST(20240312 AS BIGINT)
+FROM new_s n
+WHERE NOT EXISTS (SELECT 1 FROM merges m WHERE m.client_ip = n.client_ip AND m.n_session = n.session_id)
+"""

@@ -9,16 +9,28 @@ A corrupt compressed file fails the job (``ignoreCorruptFiles`` stays off).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _root_uri(spark: SparkSession, root: str) -> str:
-    """Fully qualified URI of ``root`` as Spark reports file paths under it."""
+def _root_path(spark: SparkSession, root: str) -> str:
+    """Absolute, decoded path part of ``root`` (no scheme or authority), ending in a slash."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(root)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hadoop_path).toUri().toString().rstrip("/") + "/"
+    return str(fs.makeQualified(hadoop_path).toUri().getPath()).rstrip("/") + "/"
+
+
+def relative_path(file_uri: Column, root_path: str) -> Column:
+    """Path of a scanned file relative to ``root_path``.
+
+    Spark reports file locations as percent-encoded URIs that keep ``+``
+    literal, so ``+`` is protected before decoding; scheme and authority
+    are dropped before the root is cut off.
+    """
+    decoded = F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(decoded, r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
+    return F.when(path.startswith(root_path), F.substring(path, len(root_path) + 1, 1 << 30)).otherwise(path)
 
 
 def read_log_files(spark: SparkSession, root: str) -> DataFrame:
@@ -33,8 +45,6 @@ def read_log_files(spark: SparkSession, root: str) -> DataFrame:
         .option("lineSep", "\n")
         .text(root)
     )
-    prefix = _root_uri(spark, root)
-    path = F.col("_metadata.file_path")
-    relative = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
-    return lines.select(F.url_decode(relative).alias("log_file"), "value")
-
+    return lines.select(
+        relative_path(F.col("_metadata.file_path"), _root_path(spark, root)).alias("log_file"), "value"
+    )

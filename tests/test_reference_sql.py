@@ -64,13 +64,14 @@ CASES = [
     (tables.session_table_daily_overwrite, sql.SESSION_TABLE_DAILY_OVERWRITE_SQL),
     (tables.analyze_access_logs, sql.CLIENT_TIME_RANKING_SQL),
     (approx.approx_top_urls, sql.APPROX_TOP_URLS_SQL),
+    (tables.incremental_session_upsert, sql.INCREMENTAL_SESSION_UPSERT_SQL),
 ]
 
 # The odd copy has nulls, repeated rows and repeated keys; the core ones run on it too.
 ODD_CASES = {
     "parse_log_lines", "sessionize_hits", "session_durations", "session_url_counts", "client_time_ranking",
     "delivery_reconciliation", "history_dedupe_check", "duplicate_request_lines", "events_table_sessions",
-    "url_transitions", "backend_latency_percentiles",
+    "url_transitions", "backend_latency_percentiles", "incremental_session_upsert",
 }
 
 
