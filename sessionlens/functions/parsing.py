@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 # addresses split into host and port at the last usable colon), a quoted
 # request, a quoted user agent, then TLS cipher and protocol. Single spaces
 # only, nothing before or after. Java regex; \S excludes [ \t\n\x0B\f\r].
+# Runs followed by a space, a quote or the end are possessive (``++``, ``*+``):
+# they can never give characters back usefully, so this matches exactly what
+# the plain greedy form matches, without backtracking. The hosts stay greedy
+# so that they end at the last colon that leaves a non-empty port.
 LINE_PATTERN = (
-    r'^(\S+) (\S+) (\S+):(\S+) (\S+):(\S+) (\S+) (\S+) (\S+) (\S+) (\S+) (\S+) (\S+)'
-    r' "([^"]*)" "([^"]*)" (\S+) (\S+)\z'
+    r'^(\S++) (\S++) (\S+):(\S++) (\S+):(\S++) (\S++) (\S++) (\S++) (\S++) (\S++) (\S++) (\S++)'
+    r' "([^"]*+)" "([^"]*+)" (\S++) (\S++)\z'
 )
 
 # Names of the 17 captures, in order.

@@ -99,12 +99,11 @@ def parse_logs(
     computed["ts_ms"] = epoch_millis(F.col("ts"))
     computed["reject_reason"] = reason
     wanted = [c for c in PARSED_COLUMNS if c in columns and c not in keep]
-    row = F.struct(
-        *[F.col(c) for c in keep],
-        *[computed[c].alias(c) for c in wanted],
-    )
-    barrier = derived.select(F.explode(F.array(row)).alias("_p"))
-    return barrier.select(*[F.col("_p")[c].alias(c) for c in list(keep) + wanted])
+    row = F.struct(*[computed[c].alias(c) for c in wanted])
+    # Kept columns pass through the Generate unchanged, so a partitioning on
+    # them (e.g. by line key) stays known to the planner above it.
+    barrier = derived.select(*[F.col(c) for c in keep], F.explode(F.array(row)).alias("_p"))
+    return barrier.select(*[F.col(c) for c in keep], *[F.col("_p")[c].alias(c) for c in wanted])
 
 
 def valid_lines(parsed: DataFrame) -> DataFrame:

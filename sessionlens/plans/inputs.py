@@ -24,9 +24,29 @@ from ..sources.tables import log_lines
 LINE_KEY = ("log_file", "line_no")
 
 
+def spread_if_coarse(lines: DataFrame) -> DataFrame:
+    """Hash-partition lines on ``(log_file, line_no)`` when the scan gives fewer tasks than cores.
+
+    Few large Parquet row groups or gzip files leave the line regex to a
+    handful of tasks. Partitioning on the line key spreads it, and that
+    partitioning already satisfies the later de-duplicating aggregate (its
+    grouping columns include the key), so the shuffle replaces rather than
+    adds one. Inputs with enough splits are left untouched.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores, *LINE_KEY)
+    return lines
+
+
+def line_input(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw line table, spread over the cluster when its scan is too coarse."""
+    return spread_if_coarse(log_lines(spark, folder))
+
+
 def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``log_file, line_no, value`` once per distinct line."""
-    return distinct_lines(log_lines(spark, folder))
+    return distinct_lines(line_input(spark, folder))
 
 
 def parsed_lines(
@@ -40,7 +60,7 @@ def parsed_lines(
 def valid_rows(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
     """``log_file, line_no`` and ``columns`` of every distinct valid line."""
     cols = tuple(dict.fromkeys([*columns, "reject_reason"]))
-    parsed = parse_logs(log_lines(spark, folder), columns=cols, keep=LINE_KEY)
+    parsed = parse_logs(line_input(spark, folder), columns=cols, keep=LINE_KEY)
     return distinct_lines(valid_lines(parsed).select(*LINE_KEY, *columns))
 
 
@@ -49,5 +69,5 @@ def hits(spark: SparkSession, folder: str, status: int = 200) -> DataFrame:
 
     ``log_file, line_no, client_ip, ts_raw, ts, ts_ms, url``.
     """
-    parsed = parse_logs(log_lines(spark, folder), columns=HIT_FILTER_COLUMNS, keep=LINE_KEY)
+    parsed = parse_logs(line_input(spark, folder), columns=HIT_FILTER_COLUMNS, keep=LINE_KEY)
     return distinct_lines(successful_hits(parsed, status=status))

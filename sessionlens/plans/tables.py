@@ -15,7 +15,7 @@ from ..operators.parse import PARSED_COLUMNS
 from ..sinks import session_table
 from ..sinks.files import write_partitioned, write_table
 from ..sources.tables import log_lines, session_history
-from .inputs import LINE_KEY, hits, parsed_lines
+from .inputs import LINE_KEY, hits, line_input, parsed_lines
 
 # Run id given to sessions merged into the stored table by this run.
 UPSERT_RUN_ID = 20240312
@@ -24,7 +24,7 @@ UPSERT_RUN_ID = 20240312
 def analyze_access_logs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The whole job over the line table: writes the report and the ranking, returns the ranking."""
     out = out_dir or workspace.fresh_dir(spark, "analysis")
-    return analyze_lines(spark, log_lines(spark, folder), out)
+    return analyze_lines(spark, line_input(spark, folder), out)
 
 
 def land_parsed_lines(spark: SparkSession, folder: str, table_dir: str, quarantine_dir: str) -> None:
