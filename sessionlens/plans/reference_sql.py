@@ -557,3 +557,53 @@ SELECT n.client_ip, n.session_start, n.session_end, n.duration_ms, n.hit_count,
 FROM new_s n
 WHERE NOT EXISTS (SELECT 1 FROM merges m WHERE m.client_ip = n.client_ip AND m.n_session = n.session_id)
 """
+
+
+# The stream and the ingest only see lines of files listed in the manifest.
+_LISTED_WITH = _WITH.replace(
+    "lines AS (SELECT DISTINCT log_file, line_no, value FROM lb_log_lines)",
+    "lines AS (SELECT DISTINCT log_file, line_no, value FROM lb_log_lines "
+    "WHERE log_file IN (SELECT log_file FROM lb_log_files))",
+)
+
+STREAMING_REQUESTS_PER_MINUTE_SQL = _LISTED_WITH + REQUESTS_PER_MINUTE_SQL[len(_WITH):]
+
+STREAMING_SESSIONIZE_SQL = _LISTED_WITH + """
+SELECT client_ip, session_start, session_end, duration_ms, hit_count FROM sessions
+"""
+
+RESUME_LOG_INGEST_SQL = _LISTED_WITH + """
+SELECT client_ip, session_id, session_start, session_end, duration_ms, hit_count FROM sessions
+"""
+
+STREAMING_SESSION_UPSERT_SQL = _LISTED_WITH + INCREMENTAL_SESSION_UPSERT_SQL[len(_WITH):]
+
+STREAMING_SLIDING_LOAD_SQL = _LISTED_WITH + """
+, placed AS (
+  SELECT date_trunc('minute', ts) - to_minutes(k) AS window_start, client_ip
+  FROM valid, range(5) AS r(k)
+)
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, CAST(count(*) AS BIGINT) AS requests,
+  CAST(count(DISTINCT client_ip) AS BIGINT) AS clients
+FROM placed GROUP BY window_start
+"""
+
+STREAMING_LATE_LINE_MONITOR_SQL = _LISTED_WITH + """
+, firsts AS (
+  SELECT log_file, delivery_id, delivered_at FROM lb_log_files
+  QUALIFY row_number() OVER (PARTITION BY log_file ORDER BY delivered_at, delivery_id) = 1
+), per AS (
+  SELECT f.delivery_id, f.delivered_at, max(p.ts) FILTER (WHERE p.reject_reason IS NULL) AS max_ts
+  FROM parsed p JOIN firsts f USING (log_file) GROUP BY f.delivery_id, f.delivered_at
+), marks AS (
+  SELECT delivery_id,
+    max(max_ts) OVER (ORDER BY delivered_at, delivery_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+      - INTERVAL 1 HOUR AS watermark
+  FROM per
+)
+SELECT m.delivery_id, CAST(count(p.ts) FILTER (WHERE p.reject_reason IS NULL) AS BIGINT) AS lines,
+  CAST(count(*) FILTER (WHERE p.reject_reason IS NULL AND p.ts < m.watermark) AS BIGINT) AS late_lines,
+  m.watermark
+FROM parsed p JOIN firsts f USING (log_file) JOIN marks m ON m.delivery_id = f.delivery_id
+GROUP BY m.delivery_id, m.watermark
+"""
