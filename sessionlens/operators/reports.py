@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .sessions import DEFAULT_GAP_MS, bucket_sessions, session_stats, with_bucket
+from .sessions import DEFAULT_GAP_MS, bucket_sessions, bucket_summary, number_buckets, with_bucket
 
 
 def session_url_counts(
@@ -35,38 +35,69 @@ def session_url_counts(
     )
 
 
-def session_hit_lists(
+def bucket_lists(
     hits: DataFrame,
     keys: Sequence[str] = ("client_ip",),
     gap_ms: int = DEFAULT_GAP_MS,
     fields: Sequence[str] = ("ts", "url", "ts_raw"),
 ) -> DataFrame:
-    """``keys, session_id, hits``: every hit of a session as a struct of ``fields``, sorted by them.
+    """Per ``(keys, bucket)``: bounds, first/last ``(ts, ts_raw)``, and hits as structs of ``fields``, sorted.
 
-    Repeats are kept; the list is as long as the session's hit count.
+    Numbered into sessions. One aggregation over the hits feeds every
+    record-style report, so the lines are parsed once per query.
     """
-    mapping = bucket_sessions(hits, keys, gap_ms)
-    cols = list(dict.fromkeys([*keys, "ts_ms", *fields]))
-    parts = (
-        with_bucket(hits.select(*cols), gap_ms)
-        .groupBy(*keys, "bucket")
-        .agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("part"))
+    cols = list(dict.fromkeys([*keys, "ts_ms", "ts", "ts_raw", *fields]))
+    summary = bucket_summary(
+        hits.select(*cols),
+        keys,
+        gap_ms,
+        extra=[
+            F.min(F.struct("ts", "ts_raw")).alias("_first"),
+            F.max(F.struct("ts", "ts_raw")).alias("_last"),
+            F.array_sort(F.collect_list(F.struct(*fields))).alias("part"),
+        ],
     )
-    return (
-        parts.join(mapping, [*keys, "bucket"], "inner")
-        .groupBy(*keys, "session_id")
-        .agg(F.array_sort(F.collect_list(F.struct("bucket", "part"))).alias("_parts"))
-        .select(*keys, "session_id", F.flatten(F.transform("_parts", lambda p: p["part"])).alias("hits"))
+    return number_buckets(summary, keys, gap_ms)
+
+
+def lists_by_session(numbered: DataFrame, keys: Sequence[str] = ("client_ip",)) -> DataFrame:
+    """``keys, session_id, hits`` (concatenated bucket lists, in order), bounds and texts per session."""
+    return numbered.groupBy(*keys, "session_id").agg(
+        F.array_sort(F.collect_list(F.struct("bucket", "part"))).alias("_parts"),
+        (F.max("last_ms") - F.min("first_ms")).alias("duration_ms"),
+        F.min("_first")["ts_raw"].alias("session_start"),
+        F.max("_last")["ts_raw"].alias("session_end"),
+    ).select(
+        *keys,
+        "session_id",
+        "duration_ms",
+        "session_start",
+        "session_end",
+        F.flatten(F.transform("_parts", lambda p: p["part"])).alias("hits"),
     )
 
 
+def session_hit_lists(
+    hits: DataFrame,
+    keys: Sequence[str] = ("client_ip",),
+    gap_ms: int = DEFAULT_GAP_MS,
+    fields: Sequence[str] = ("ts", "url", "ts_raw"),
+) -> DataFrame:
+    """``keys, session_id, hits``: every hit of a session as a struct of ``fields``, sorted by them.
+
+    Repeats are kept; the list is as long as the session's hit count. Each
+    bucket's list is sorted where it is built; sessions concatenate them in
+    bucket order.
+    """
+    return lists_by_session(bucket_lists(hits, keys, gap_ms, fields), keys).select(*keys, "session_id", "hits")
+
+
 def session_records(
     hits: DataFrame, keys: Sequence[str] = ("client_ip",), gap_ms: int = DEFAULT_GAP_MS
 ) -> DataFrame:
     """``keys, session_id, duration_ms, hits`` with hits ``(ts, url, ts_raw)`` in time order."""
-    lists = session_hit_lists(hits, keys, gap_ms, ("ts", "url", "ts_raw"))
-    stats = session_stats(hits, keys, gap_ms).select(*keys, "session_id", "duration_ms")
-    return stats.join(lists, [*keys, "session_id"], "inner").select(*keys, "session_id", "duration_ms", "hits")
+    lists = lists_by_session(bucket_lists(hits, keys, gap_ms, ("ts", "url", "ts_raw")), keys)
+    return lists.select(*keys, "session_id", "duration_ms", "hits")
 
 
 def session_url_hits(
@@ -93,15 +124,25 @@ def session_url_report(
     """Typed session report, keeping the URL entries for exact text output.
 
     ``keys, session_id, session_start, session_end, entries, all_urls``.
+    Both the ordered URL list and the per-URL counts come from one per-bucket
+    aggregation: the counts by exploding the bucket lists and re-counting.
     """
-    stats = session_stats(hits, keys, gap_ms, with_text=True).select(
-        *keys, "session_id", "session_start", "session_end"
+    numbered = bucket_lists(hits, keys, gap_ms, ("ts", "url"))
+    lists = lists_by_session(numbered, keys)
+    counts = (
+        numbered.select(*keys, "session_id", F.explode("part").alias("h"))
+        .groupBy(*keys, "session_id", F.col("h.url").alias("url"))
+        .agg(F.count(F.lit(1)).alias("hit_count"))
+        .groupBy(*keys, "session_id")
+        .agg(F.array_sort(F.collect_list(F.struct("url", "hit_count"))).alias("entries"))
     )
-    entries = session_url_entries(hits, keys, gap_ms)
-    urls = session_url_hits(hits, keys, gap_ms).withColumnRenamed("urls", "all_urls")
-    return (
-        stats.join(entries, [*keys, "session_id"], "inner")
-        .join(urls, [*keys, "session_id"], "inner")
+    return lists.join(counts, [*keys, "session_id"], "inner").select(
+        *keys,
+        "session_id",
+        "session_start",
+        "session_end",
+        "entries",
+        F.transform("hits", lambda h: h["url"]).alias("all_urls"),
     )
 
 

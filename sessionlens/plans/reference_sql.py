@@ -607,3 +607,38 @@ SELECT m.delivery_id, CAST(count(p.ts) FILTER (WHERE p.reject_reason IS NULL) AS
 FROM parsed p JOIN firsts f USING (log_file) JOIN marks m ON m.delivery_id = f.delivery_id
 GROUP BY m.delivery_id, m.watermark
 """
+
+SESSION_RECORDS_SQL = _WITH + """
+SELECT client_ip, session_id, CAST(max(ts_ms) - min(ts_ms) AS BIGINT) AS duration_ms,
+  list(struct_pack(ts := ts, url := url, ts_raw := ts_raw) ORDER BY ts, url, ts_raw) AS hits
+FROM sessioned GROUP BY client_ip, session_id
+"""
+
+SESSION_URL_HITS_SQL = _WITH + """
+SELECT client_ip, session_id, list(url ORDER BY ts, url) AS urls FROM sessioned GROUP BY client_ip, session_id
+"""
+
+_URL_COUNTS = """
+, per_url AS (
+  SELECT client_ip, session_id, url, CAST(count(*) AS BIGINT) AS n FROM sessioned GROUP BY ALL
+), counted AS (
+  SELECT client_ip, session_id, map_from_entries(list(struct_pack(k := url, v := n) ORDER BY url)) AS url_counts,
+    string_agg(url || '---' || n, chr(10) ORDER BY url) AS counts_text
+  FROM per_url GROUP BY ALL
+), listed AS (
+  SELECT client_ip, session_id, list(url ORDER BY ts, url) AS all_urls,
+    string_agg(url, chr(10) ORDER BY ts, url) AS urls_text
+  FROM sessioned GROUP BY ALL
+)
+"""
+
+SESSION_URL_REPORT_SQL = _WITH + _URL_COUNTS + """
+SELECT s.client_ip, s.session_start, s.session_end, c.url_counts, l.all_urls
+FROM sessions s JOIN counted c USING (client_ip, session_id) JOIN listed l USING (client_ip, session_id)
+"""
+
+SESSION_REPORT_CSV_SQL = _WITH + _URL_COUNTS + """
+SELECT s.client_ip || ',' || s.session_start || ',' || s.session_end || ',"' || c.counts_text || '","'
+  || l.urls_text || '"' AS value
+FROM sessions s JOIN counted c USING (client_ip, session_id) JOIN listed l USING (client_ip, session_id)
+"""

@@ -23,6 +23,10 @@ CASES = [
     (sessions.sessionize_hits, sql.SESSIONIZE_HITS_SQL),
     (sessions.session_durations, sql.SESSION_DURATIONS_SQL),
     (sessions.session_bounds, sql.SESSION_BOUNDS_SQL),
+    (sessions.session_records, sql.SESSION_RECORDS_SQL),
+    (sessions.session_url_hits, sql.SESSION_URL_HITS_SQL),
+    (sessions.session_url_report, sql.SESSION_URL_REPORT_SQL),
+    (sessions.session_report_csv, sql.SESSION_REPORT_CSV_SQL),
     (sessions.session_url_counts, sql.SESSION_URL_COUNTS_SQL),
     (sessions.total_session_time, sql.TOTAL_SESSION_TIME_SQL),
     (sessions.client_time_ranking, sql.CLIENT_TIME_RANKING_SQL),
@@ -71,7 +75,7 @@ CASES = [
 ODD_CASES = {
     "parse_log_lines", "sessionize_hits", "session_durations", "session_url_counts", "client_time_ranking",
     "delivery_reconciliation", "history_dedupe_check", "duplicate_request_lines", "events_table_sessions",
-    "url_transitions", "backend_latency_percentiles", "incremental_session_upsert",
+    "url_transitions", "backend_latency_percentiles", "incremental_session_upsert", "session_report_csv",
 }
 
 
