@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import ntz_from_millis, utc_date
 from ..operators import reports, sessions
+from ..operators.ranking import descending_ranks
 from ..operators.sessions import DEFAULT_GAP_MS
 from ..sources.tables import events
 from .inputs import hits
@@ -94,21 +95,13 @@ def top_clients_by_session_time(spark: SparkSession, folder: str, k: int = 10) -
 def client_rank_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Competition and dense rank of every client by total session time, and its share.
 
-    Ranks are counted, not windowed: a global ``rank()`` window would pull
-    every client into one task. Instead the distinct totals (one row per
-    value) are numbered with cumulative counts and joined back.
+    Ranks come from range-partitioned prefix counts over the distinct totals
+    (see :mod:`sessionlens.operators.ranking`), not from a global window.
     """
     totals = sessions.total_session_time(hits(spark, folder)).select("client_ip", "total_session_ms")
-    per_value = totals.groupBy("total_session_ms").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.orderBy(F.desc("total_session_ms")).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = per_value.select(
-        "total_session_ms",
-        (F.coalesce(F.sum("n").over(w), F.lit(0)) + 1).cast("int").alias("rank"),
-        (F.coalesce(F.count(F.lit(1)).over(w), F.lit(0)) + 1).cast("int").alias("dense_rank"),
-    )
     grand = totals.agg(F.sum("total_session_ms").alias("grand"))
     return (
-        totals.join(ranks, "total_session_ms", "inner")
+        descending_ranks(totals, "total_session_ms")
         .crossJoin(grand)
         .select(
             "client_ip",
