@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import instant_from_ntz
-from .reports import session_url_counts
-from .sessions import DEFAULT_GAP_MS, session_stats
+from .reports import bucket_lists
+from .sessions import DEFAULT_GAP_MS
 
 STORED_COLUMNS = ("client_ip", "session_start", "session_end", "duration_ms", "hit_count", "url_counts", "run_id")
 
@@ -56,22 +56,37 @@ def history_check(history: DataFrame) -> DataFrame:
 def new_session_rows(
     hits: DataFrame, run_id: int, keys: Sequence[str] = ("client_ip",), gap_ms: int = DEFAULT_GAP_MS
 ) -> DataFrame:
-    """This run's sessions in stored form, plus ``session_id``, ``start_ms`` and ``end_ms``."""
-    stats = session_stats(hits, keys, gap_ms)
-    counts = session_url_counts(hits, keys, gap_ms).groupBy(*keys, "session_id").agg(
-        F.array_sort(F.collect_list(F.struct("url", F.col("hit_count").alias("hits")))).alias("url_counts")
+    """This run's sessions in stored form, plus ``session_id``, ``start_ms`` and ``end_ms``.
+
+    Bounds and per-URL counts both come from one per-bucket aggregation, so
+    the lines are parsed once.
+    """
+    numbered = bucket_lists(hits, keys, gap_ms, ("url",))
+    stats = numbered.groupBy(*keys, "session_id").agg(
+        F.min("_first")["ts"].alias("start_ts"),
+        F.max("_last")["ts"].alias("end_ts"),
+        F.min("first_ms").alias("start_ms"),
+        F.max("last_ms").alias("end_ms"),
+        F.sum("hits").cast("bigint").alias("hit_count"),
+    )
+    counts = (
+        numbered.select(*keys, "session_id", F.explode("part").alias("h"))
+        .groupBy(*keys, "session_id", F.col("h.url").alias("url"))
+        .agg(F.count(F.lit(1)).alias("hits"))
+        .groupBy(*keys, "session_id")
+        .agg(F.array_sort(F.collect_list(F.struct("url", "hits"))).alias("url_counts"))
     )
     return stats.join(counts, [*keys, "session_id"], "inner").select(
         *keys,
         "session_id",
         instant_from_ntz(F.col("start_ts")).alias("session_start"),
         instant_from_ntz(F.col("end_ts")).alias("session_end"),
-        "duration_ms",
-        F.col("hit_count").cast("bigint").alias("hit_count"),
+        (F.col("end_ms") - F.col("start_ms")).alias("duration_ms"),
+        "hit_count",
         "url_counts",
         F.lit(run_id).cast("bigint").alias("run_id"),
-        F.col("first_ms").alias("start_ms"),
-        F.col("last_ms").alias("end_ms"),
+        "start_ms",
+        "end_ms",
     )
 
 
