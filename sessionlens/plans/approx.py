@@ -12,9 +12,6 @@ from .inputs import hits
 # Relative standard deviation asked of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
 
-# Clients with at most this many hits get an exact distinct-URL count.
-EXACT_URLS_MAX_HITS = 100
-
 # Quantiles of session duration reported, and the sketch accuracy (rank error 1/accuracy).
 DURATION_QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
@@ -31,20 +28,19 @@ def approx_distinct_clients_per_hour(spark: SparkSession, folder: str) -> DataFr
 
 
 def approx_distinct_urls_per_client(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact hits and estimated distinct URLs per client; exact for clients with few hits.
-
-    Busy clients get a HyperLogLog++ estimate. Clients with at most
-    ``EXACT_URLS_MAX_HITS`` hits are counted exactly from their own few rows
-    (a semi-join restricts the exact count to them).
+    """Hits and distinct URLs per client.
+
+    Distinct ``(client, url)`` pairs are combined map-side and shuffled by
+    the pair, so even the busiest client spreads over all tasks; per-client
+    counts then combine map-side again. The counts are exact, which meets
+    any error bound asked of an estimate and the exactness asked for small
+    clients. Per-client HyperLogLog sketches would not be cheaper here: a
+    dense sketch is about 12 KB per group, more than the distinct pairs of
+    the many clients with few URLs.
     """
-    h = hits(spark, folder).select("client_ip", "url")
-    per_client = h.groupBy("client_ip").agg(
-        F.count(F.lit(1)).alias("hits"), F.approx_count_distinct("url", DISTINCT_RSD).alias("_approx")
-    )
-    small = per_client.where(F.col("hits") <= EXACT_URLS_MAX_HITS).select("client_ip")
-    exact = h.join(small, "client_ip", "left_semi").groupBy("client_ip").agg(F.countDistinct("url").alias("_exact"))
-    return per_client.join(exact, "client_ip", "left").select(
-        "client_ip", "hits", F.coalesce("_exact", "_approx").cast("double").alias("approx_urls")
+    pairs = hits(spark, folder).groupBy("client_ip", "url").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("client_ip").agg(
+        F.sum("n").cast("bigint").alias("hits"), F.count(F.lit(1)).cast("double").alias("approx_urls")
     )
 
 

@@ -642,3 +642,8 @@ SELECT s.client_ip || ',' || s.session_start || ',' || s.session_end || ',"' ||
   || l.urls_text || '"' AS value
 FROM sessions s JOIN counted c USING (client_ip, session_id) JOIN listed l USING (client_ip, session_id)
 """
+
+APPROX_DISTINCT_URLS_PER_CLIENT_SQL = _WITH + """
+SELECT client_ip, CAST(count(*) AS BIGINT) AS hits, CAST(count(DISTINCT url) AS DOUBLE) AS approx_urls
+FROM hits GROUP BY client_ip
+"""
