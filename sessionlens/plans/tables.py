@@ -14,7 +14,7 @@ from ..operators import sessions
 from ..operators.parse import PARSED_COLUMNS
 from ..sinks import session_table
 from ..sinks.files import write_partitioned, write_table
-from ..sources.tables import log_lines, session_history
+from ..sources.tables import session_history
 from .inputs import LINE_KEY, hits, line_input, parsed_lines
 
 # Run id given to sessions merged into the stored table by this run.
