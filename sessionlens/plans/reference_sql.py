@@ -647,3 +647,21 @@ APPROX_DISTINCT_URLS_PER_CLIENT_SQL = _WITH + """
 SELECT client_ip, CAST(count(*) AS BIGINT) AS hits, CAST(count(DISTINCT url) AS DOUBLE) AS approx_urls
 FROM hits GROUP BY client_ip
 """
+
+INTER_HIT_GAP_HISTOGRAM_SQL = _WITH + """
+, g AS (
+  SELECT client_ip, ts_ms - lag(ts_ms) OVER (PARTITION BY client_ip ORDER BY ts_ms) AS gap FROM hits
+), b AS (
+  SELECT client_ip, gap, CASE WHEN gap > 0 THEN CAST(floor(log2(gap)) AS INTEGER) END AS k0 FROM g WHERE gap IS NOT NULL
+), k AS (
+  SELECT client_ip, gap,
+    CASE WHEN gap = 0 THEN NULL
+         WHEN (CAST(1 AS BIGINT) << (k0 + 1)) <= gap THEN k0 + 1
+         WHEN (CAST(1 AS BIGINT) << k0) > gap THEN k0 - 1
+         ELSE k0 END AS k
+  FROM b
+)
+SELECT CASE WHEN gap = 0 THEN CAST(0 AS BIGINT) ELSE CAST(1 AS BIGINT) << k END AS lower_ms,
+  CAST(count(*) AS BIGINT) AS gaps, CAST(count(DISTINCT client_ip) AS BIGINT) AS clients
+FROM k GROUP BY 1
+"""

@@ -7,7 +7,7 @@ traffic in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import ntz_from_millis, utc_date
@@ -386,3 +386,36 @@ def events_table_sessions(spark: SparkSession, folder: str, gap_ms: int = DEFAUL
         F.sum("hits").cast("bigint").alias("events"),
         F.size(F.array_distinct(F.flatten(F.collect_list("_types")))).cast("bigint").alias("event_types"),
     )
+
+
+def _power_of_two_floor(gap: Column) -> Column:
+    """Largest power of two at or below ``gap`` (0 for 0); exact, since 2**k is exact in a double for k <= 52."""
+
+    def two_to(k: Column) -> Column:
+        return F.pow(F.lit(2.0), k).cast("bigint")
+
+    k = F.floor(F.log2(gap)).cast("int")
+    k = F.when(two_to(k + 1) <= gap, k + 1).otherwise(k)
+    k = F.when(two_to(k) > gap, k - 1).otherwise(k)
+    return F.when(gap == 0, F.lit(0).cast("bigint")).otherwise(two_to(k))
+
+
+def inter_hit_gap_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps between a client's consecutive successful requests, counted per power-of-two bucket (ms).
+
+    Shows where the inactivity threshold falls in the data. Gaps inside a
+    time bucket come from a window over that bucket; gaps between buckets
+    from the first and last hit of consecutive non-empty buckets.
+    """
+    h = sessions.with_bucket(hits(spark, folder).select("client_ip", "ts_ms"), DEFAULT_GAP_MS)
+    w = Window.partitionBy("client_ip", "bucket").orderBy("ts_ms")
+    inner = h.select("client_ip", (F.col("ts_ms") - F.lag("ts_ms").over(w)).alias("gap")).where(F.col("gap").isNotNull())
+    summary = sessions.bucket_summary(h.select("client_ip", "ts_ms"), ("client_ip",), DEFAULT_GAP_MS)
+    wb = Window.partitionBy("client_ip").orderBy("bucket")
+    crossing = summary.select("client_ip", (F.col("first_ms") - F.lag("last_ms").over(wb)).alias("gap")).where(
+        F.col("gap").isNotNull()
+    )
+    gaps = inner.unionByName(crossing)
+    return gaps.groupBy(_power_of_two_floor(F.col("gap")).alias("lower_ms")).agg(
+        F.count(F.lit(1)).alias("gaps"), F.countDistinct("client_ip").alias("clients")
+    )

@@ -49,6 +49,7 @@ CASES = [
     (sessions.returning_clients, sql.RETURNING_CLIENTS_SQL),
     (sessions.client_session_lookup, sql.CLIENT_SESSION_LOOKUP_SQL),
     (sessions.events_table_sessions, sql.EVENTS_TABLE_SESSIONS_SQL),
+    (sessions.inter_hit_gap_histogram, sql.INTER_HIT_GAP_HISTOGRAM_SQL),
     (traffic.requests_per_minute, sql.REQUESTS_PER_MINUTE_SQL),
     (traffic.hourly_lb_rollup, sql.HOURLY_LB_ROLLUP_SQL),
     (traffic.method_status_cube, sql.METHOD_STATUS_CUBE_SQL),
