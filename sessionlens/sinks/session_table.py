@@ -1,29 +1,40 @@
-"""A stored session table kept as committed Parquet snapshots, one per run.
+"""A stored session table kept as committed versions of day partitions.
 
 Layout under ``root``::
 
-    data/<attempt>/        Parquet files of one complete table version
-    _commits/<run>-<seq>   commit marker; its text names the attempt folder
-
-A run writes a whole new table version into a fresh attempt folder and then
-creates its commit marker; creating that one small file is the atomic step,
-so a crash before it leaves the previous version in force and the attempt is
-ignored. Readers take the newest marker. A run is always applied to the
-newest version committed by an *earlier* run, so rerunning a run id
-recomputes the same table instead of applying the run twice, and no earlier
-version is ever removed.
+    runs/<attempt>/new/                   a run's own sessions, written first
+    runs/<attempt>/end_day=<d>/           rewritten day partitions
+    _commits/<run>-<seq>                  commit marker: JSON {"days": {day: folder}}
+
+Rows are partitioned by the UTC day their session *ends*. A run can only
+merge into a stored session that ends at most ``gap_ms`` before its earliest
+new session, so it reads just the days from that point on, rewrites them,
+and lists every older day folder of the previous version unchanged in its
+own marker. Creating the marker is the atomic step: a crash before it
+leaves the previous version in force. A run is always applied to the newest
+version committed by an *earlier* run, so rerunning a run id recomputes the
+same table rather than applying it twice, and no earlier version is removed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import workspace
+from ..functions.parsing import ntz_from_instant, utc_date
 from ..operators.history import STORED_COLUMNS, upsert_sessions
 from ..operators.sessions import DEFAULT_GAP_MS
 
+STORED_SCHEMA = (
+    "client_ip string, session_start timestamp, session_end timestamp, duration_ms bigint, hit_count bigint, "
+    "url_counts array<struct<url:string,hits:bigint>>, run_id bigint"
+)
+
 
 def _commits(spark: SparkSession, root: str) -> list[tuple[int, int, str]]:
     out = []
@@ -34,42 +45,77 @@ def _commits(spark: SparkSession, root: str) -> list[tuple[int, int, str]]:
     return sorted(out)
 
 
-def _attempt_of(spark: SparkSession, root: str, marker: str) -> str:
-    return workspace.read_marker(spark, f"{root}/_commits/{marker}").strip()
+def _manifest(spark: SparkSession, root: str, before_run: int | None = None) -> dict[str, str] | None:
+    commits = [c for c in _commits(spark, root) if before_run is None or c[0] < before_run]
+    if not commits:
+        return None
+    return json.loads(workspace.read_marker(spark, f"{root}/_commits/{commits[-1][2]}"))["days"]
 
 
-def _commit(spark: SparkSession, root: str, run_id: int, attempt: str) -> None:
+def _commit(spark: SparkSession, root: str, run_id: int, days: dict[str, str]) -> None:
     seq = 1 + max((s for r, s, _ in _commits(spark, root) if r == run_id), default=-1)
-    workspace.write_marker(spark, f"{root}/_commits/{run_id}-{seq}", attempt)
+    workspace.write_marker(spark, f"{root}/_commits/{run_id}-{seq}", json.dumps({"days": days}, sort_keys=True))
 
 
-def write_version(spark: SparkSession, root: str, table: DataFrame, run_id: int) -> None:
-    """Write ``table`` as a new version and commit it under ``run_id``."""
-    attempt = uuid.uuid4().hex
-    table.select(*STORED_COLUMNS).write.mode("errorifexists").parquet(f"{root}/data/{attempt}")
-    _commit(spark, root, run_id, attempt)
+def _write_days(spark: SparkSession, root: str, attempt: str, rows: DataFrame) -> dict[str, str]:
+    """Write rows partitioned by end day under ``runs/<attempt>``; returns day -> folder."""
+    folder = f"{root}/runs/{attempt}/days"
+    end_day = utc_date(ntz_from_instant(F.col("session_end"))).cast("string")
+    rows.select(*STORED_COLUMNS, end_day.alias("end_day")).write.mode("errorifexists").partitionBy("end_day").parquet(
+        folder
+    )
+    days = {}
+    for name in workspace.list_names(spark, folder):
+        if name.startswith("end_day="):
+            days[name.split("=", 1)[1]] = f"runs/{attempt}/days/{name}"
+    return days
+
+
+def _read(spark: SparkSession, root: str, days: dict[str, str], keep=lambda day: True) -> DataFrame:
+    paths = [f"{root}/{p}" for d, p in sorted(days.items()) if keep(d)]
+    if not paths:
+        return spark.createDataFrame([], STORED_SCHEMA)
+    return spark.read.schema(STORED_SCHEMA).parquet(*paths).select(*STORED_COLUMNS)
 
 
 def read_version(spark: SparkSession, root: str, before_run: int | None = None) -> DataFrame | None:
-    """Newest committed version (of a run earlier than ``before_run`` when given), or None."""
-    commits = [c for c in _commits(spark, root) if before_run is None or c[0] < before_run]
-    if not commits:
-        return None
-    return spark.read.parquet(f"{root}/data/{_attempt_of(spark, root, commits[-1][2])}")
+    """Newest committed table (of a run earlier than ``before_run`` when given), or None."""
+    days = _manifest(spark, root, before_run)
+    return None if days is None else _read(spark, root, days)
 
 
 def seed(spark: SparkSession, root: str, history: DataFrame) -> None:
     """Start a table from an existing session table, committed under its largest run id."""
-    run = history.agg({"run_id": "max"}).first()[0]
-    write_version(spark, root, history.select(*STORED_COLUMNS).distinct(), int(run or 0))
+    run = history.agg(F.max("run_id")).first()[0]
+    attempt = uuid.uuid4().hex
+    _commit(spark, root, int(run or 0), _write_days(spark, root, attempt, history.select(*STORED_COLUMNS).distinct()))
 
 
 def upsert_run(
     spark: SparkSession, root: str, new_rows: DataFrame, run_id: int, gap_ms: int = DEFAULT_GAP_MS
 ) -> DataFrame:
-    """Merge a run's sessions into the newest earlier version, commit, and return the table."""
-    base = read_version(spark, root, before_run=run_id)
+    """Merge a run's sessions into the newest earlier version, commit, and return the table.
+
+    ``new_rows`` (see :func:`sessionlens.operators.history.new_session_rows`)
+    is written once under the attempt and read back, so the lines behind it
+    are processed a single time.
+    """
+    base = _manifest(spark, root, before_run=run_id)
     if base is None:
         raise ValueError(f"no table version older than run {run_id} under {root}")
-    write_version(spark, root, upsert_sessions(base, new_rows, run_id, gap_ms), run_id)
+    attempt = uuid.uuid4().hex
+    staged = f"{root}/runs/{attempt}/new"
+    new_rows.write.mode("errorifexists").parquet(staged)
+    fresh = spark.read.parquet(staged)
+    earliest = fresh.agg(F.min("start_ms")).first()[0]
+    if earliest is None:
+        cutoff = None
+    else:
+        reach = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(earliest) - gap_ms)
+        cutoff = reach.date().isoformat()
+    recent = _read(spark, root, base, keep=lambda d: cutoff is not None and d >= cutoff)
+    rewritten = upsert_sessions(recent, fresh, run_id, gap_ms)
+    days = {d: p for d, p in base.items() if cutoff is None or d < cutoff}
+    days.update(_write_days(spark, root, attempt, rewritten))
+    _commit(spark, root, run_id, days)
     return read_version(spark, root)

@@ -93,3 +93,27 @@ def test_history_check_flags(spark):
     ]
     out = {r.client_ip: (r.copies, r.consistent) for r in history.history_check(stored(spark, rows)).collect()}
     assert out == {"a": (2, True), "b": (1, False), "c": (1, False)}
+
+
+def test_upsert_rewrites_only_recent_days(spark, scratch_dir):
+    t0 = dt.datetime(2024, 3, 7, 23, 50, tzinfo=UTC)
+    old = dt.datetime(2024, 2, 1, 12, 0, tzinfo=UTC)
+    hist = stored(
+        spark,
+        [
+            ("10.0.0.1", t0, t0 + dt.timedelta(minutes=5), 300000, 2, [("/a", 2)], 7),
+            ("10.0.0.3", old, old, 0, 1, [("/o", 1)], 7),
+        ],
+    )
+    values = [line(ts="2024-03-08T00:05:00Z", client="10.0.0.1:1", url="/a")]
+    hits = distinct_lines(successful_hits(parse_logs(table(spark, values), columns=HIT_FILTER_COLUMNS)))
+    root = f"{scratch_dir}/sessions"
+    session_table.seed(spark, root, hist)
+    before = session_table._manifest(spark, root)
+    session_table.upsert_run(spark, root, history.new_session_rows(hits, 12), 12)
+    after = session_table._manifest(spark, root)
+    assert after["2024-02-01"] == before["2024-02-01"]
+    assert after["2024-03-08"] != before.get("2024-03-07")
+    assert "2024-03-07" not in after
+    rows = {r.client_ip: r for r in session_table.read_version(spark, root).collect()}
+    assert rows["10.0.0.1"].hit_count == 3 and rows["10.0.0.3"].run_id == 7
