@@ -85,12 +85,12 @@ def median_predictions(features: DataFrame, target: str, out: str, floor: float
     )
     train = features.where("is_train")
     kinds = train.groupBy("kind").agg(F.percentile(t, 0.5).alias("_kind_median"), F.count(F.lit(1)).alias("_kind_n"))
-    overall = train.agg(F.percentile(t, 0.5).alias("_global_median"))
-    test = with_history.where(~F.col("is_train")).join(kinds, "kind", "left").crossJoin(overall)
+    overall = train.agg(F.percentile(t, 0.5)).first()[0]
+    test = with_history.where(~F.col("is_train")).join(kinds, "kind", "left")
     guess = (
         F.when(F.col("_client_n") >= MIN_CLIENT_SESSIONS, F.col("_client_median"))
         .when(F.col("_kind_n") >= MIN_KIND_SESSIONS, F.col("_kind_median"))
-        .otherwise(F.col("_global_median"))
+        .otherwise(F.lit(overall).cast("double"))
     )
     return test.select("client_ip", "session_id", F.greatest(F.coalesce(guess, F.lit(floor)), F.lit(floor)).alias(out))
 

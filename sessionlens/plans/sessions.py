@@ -99,17 +99,10 @@ def client_rank_positions(spark: SparkSession, folder: str) -> DataFrame:
     (see :mod:`sessionlens.operators.ranking`), not from a global window.
     """
     totals = sessions.total_session_time(hits(spark, folder)).select("client_ip", "total_session_ms")
-    grand = totals.agg(F.sum("total_session_ms").alias("grand"))
-    return (
-        descending_ranks(totals, "total_session_ms")
-        .crossJoin(grand)
-        .select(
-            "client_ip",
-            "total_session_ms",
-            "rank",
-            "dense_rank",
-            F.when(F.col("grand") != 0, F.col("total_session_ms") / F.col("grand")).alias("share"),
-        )
+    grand = totals.agg(F.sum("total_session_ms")).first()[0] or 0
+    share = F.col("total_session_ms") / F.lit(grand) if grand != 0 else F.lit(None).cast("double")
+    return descending_ranks(totals, "total_session_ms").select(
+        "client_ip", "total_session_ms", "rank", "dense_rank", share.alias("share")
     )
 
 

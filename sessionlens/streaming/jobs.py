@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -277,6 +277,13 @@ def session_table_refresher(
 MONITOR_SCHEMA = "delivery_id bigint, delivered_at timestamp, lines bigint, max_ts timestamp_ntz, late_lines bigint, watermark timestamp_ntz"
 
 
+def _ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a collected wall-clock value (text cast, no time zone involved)."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def monitor_partial(out_dir: str) -> Callable[[DataFrame, int], DataFrame]:
     """Per delivery in a batch (every delivery bringing a line): valid lines, the watermark and lines behind it.
 
@@ -296,18 +303,17 @@ def monitor_partial(out_dir: str) -> Callable[[DataFrame, int], DataFrame]:
         )
         per_delivery = rows.groupBy("delivery_id", "delivered_at").agg(F.max("ts").alias("max_ts"))
         spark = batch.sparkSession
+        prior = None
         if workspace.exists(spark, f"{out_dir}/partials"):
             done = read_partials(spark, out_dir).where(F.col("batch") < batch_id)
-            earlier = done.agg(F.max("max_ts").alias("prior"))
-        else:
-            earlier = spark.createDataFrame([(None,)], "prior timestamp_ntz")
+            prior = done.agg(F.max("max_ts")).first()[0]
         w = Window.orderBy("delivered_at", "delivery_id").rowsBetween(Window.unboundedPreceding, -1)
         # One row per delivery of this batch: a small window.
-        marks = per_delivery.crossJoin(earlier).select(
+        marks = per_delivery.select(
             "delivery_id",
             "delivered_at",
             "max_ts",
-            F.greatest(F.max("max_ts").over(w), F.col("prior")).alias("_seen"),
+            F.greatest(F.max("max_ts").over(w), _ntz_literal(prior)).alias("_seen"),
         )
         marks = marks.withColumn("watermark", F.col("_seen") - F.expr(f"INTERVAL {MONITOR_LATENESS}")).drop("_seen")
         counted = rows.join(marks.select("delivery_id", "watermark"), "delivery_id", "inner").groupBy("delivery_id").agg(
