@@ -57,9 +57,11 @@ class DeliveryIngest:
         return self.spark.read.parquet(*[f"{self.state_dir}/attempts/{a}/files" for a in attempts])
 
     def pending(self, manifest: DataFrame, until: dt.datetime | None = None) -> DataFrame:
-        """First deliveries of files not yet committed (delivered at or before ``until``)."""
+        """First deliveries of files not yet committed (delivered at or before ``until``, UTC if naive)."""
         firsts = first_deliveries(manifest)
         if until is not None:
+            if until.tzinfo is None:
+                until = until.replace(tzinfo=dt.timezone.utc)
             firsts = firsts.where(F.col("delivered_at") <= F.lit(until))
         return firsts.join(self.committed_files(), "log_file", "left_anti")
 

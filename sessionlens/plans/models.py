@@ -65,7 +65,7 @@ def session_features(spark: SparkSession, folder: str) -> DataFrame:
     return per_session.join(unique, ["client_ip", "session_id"], "inner").select(
         "*",
         page_kind(F.col("entry_url")).alias("kind"),
-        (F.col("start_ts") < F.lit(SPLIT_AT).cast("timestamp_ntz")).alias("is_train"),
+        (F.col("start_ts") < F.lit(SPLIT_AT.isoformat(sep=" ")).cast("timestamp_ntz")).alias("is_train"),
     )
 
 
