@@ -2,7 +2,9 @@
 
 The session predictors are medians (the value minimising mean absolute
 error), conditioned on what is known when a session starts: the client's
-own earlier sessions, or else the kind of page it landed on. The load
+own earlier sessions, or else the kind of page it landed on. How much client
+history to trust is chosen on the last training day, with earlier days as
+training. The load
 forecast blends recent minutes with the same time a day earlier; its blend
 weight is chosen on the day before the forecast day, never on the day
 being forecast.
@@ -15,6 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .. import workspace
 from ..functions.parsing import ntz_from_millis, truncate_to
 from ..operators import reports, sessions
 from ..operators.sessions import DEFAULT_GAP_MS
@@ -23,10 +26,13 @@ from .inputs import hits, valid_rows
 # Sessions starting before this instant (UTC) train the session predictors.
 SPLIT_AT = dt.datetime(2024, 3, 10)
 
-# A client needs this many earlier sessions before its own median is trusted,
-# and its median looks back at most this many sessions.
-MIN_CLIENT_SESSIONS = 10
-CLIENT_LOOKBACK = 60
+# The last training day validates the settings below; they are chosen on it
+# with the days before it as training, never on the sessions being predicted.
+VALIDATION_DAYS = 1
+
+# Candidate settings: a client needs this many earlier sessions before its
+# own median is trusted, and its median looks back at most this many sessions.
+CLIENT_SETTINGS = ((3, 20), (5, 20), (10, 60), (20, 60), (10**9, 1))
 
 # A landing-page kind needs this many training sessions to get its own median.
 MIN_KIND_SESSIONS = 20
@@ -69,40 +75,75 @@ def session_features(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def median_predictions(features: DataFrame, target: str, out: str, floor: float = 0.0) -> DataFrame:
-    """Predict ``target`` for test sessions: client median, else landing-kind median, else global median.
-
-    The client median runs over the client's previous sessions only (they
-    ended before this one started); kind and global medians use training
-    sessions only.
+def median_predictions(
+    features: DataFrame,
+    target: str,
+    out: str,
+    floor: float = 0.0,
+    min_client_sessions: int = 10,
+    lookback: int = 60,
+    train_flag: str = "is_train",
+) -> DataFrame:
+    """Predict ``target`` for sessions not flagged as training.
+
+    Client median over its previous ``lookback`` sessions (they ended before
+    this one started) once it has ``min_client_sessions`` of them, else the
+    landing-kind median, else the global median; kind and global medians use
+    training sessions only.
     """
     t = F.col(target).cast("double")
-    back = Window.partitionBy("client_ip").orderBy("session_id").rowsBetween(-CLIENT_LOOKBACK, -1)
+    back = Window.partitionBy("client_ip").orderBy("session_id").rowsBetween(-lookback, -1)
     with_history = features.select(
         "*",
         F.percentile(t, 0.5).over(back).alias("_client_median"),
         F.count(F.lit(1)).over(back).alias("_client_n"),
     )
-    train = features.where("is_train")
+    train = features.where(F.col(train_flag))
     kinds = train.groupBy("kind").agg(F.percentile(t, 0.5).alias("_kind_median"), F.count(F.lit(1)).alias("_kind_n"))
     overall = train.agg(F.percentile(t, 0.5)).first()[0]
-    test = with_history.where(~F.col("is_train")).join(kinds, "kind", "left")
+    test = with_history.where(~F.col(train_flag)).join(kinds, "kind", "left")
     guess = (
-        F.when(F.col("_client_n") >= MIN_CLIENT_SESSIONS, F.col("_client_median"))
+        F.when(F.col("_client_n") >= min_client_sessions, F.col("_client_median"))
         .when(F.col("_kind_n") >= MIN_KIND_SESSIONS, F.col("_kind_median"))
         .otherwise(F.lit(overall).cast("double"))
     )
-    return test.select("client_ip", "session_id", F.greatest(F.coalesce(guess, F.lit(floor)), F.lit(floor)).alias(out))
+    return test.select(
+        "client_ip", "session_id", F.greatest(F.coalesce(guess, F.lit(floor)), F.lit(floor)).alias(out), target
+    )
+
+
+def choose_settings(features: DataFrame, target: str, floor: float) -> tuple[int, int]:
+    """The client settings with the lowest mean absolute error on the validation days."""
+    start = SPLIT_AT - dt.timedelta(days=VALIDATION_DAYS)
+    early = features.where(F.col("is_train")).withColumn(
+        "is_fit", F.col("start_ts") < F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
+    )
+    scores = []
+    for min_n, lookback in CLIENT_SETTINGS:
+        pred = median_predictions(early, target, "_p", floor, min_n, lookback, train_flag="is_fit")
+        mae = pred.agg(F.avg(F.abs(F.col("_p") - F.col(target)))).first()[0]
+        scores.append((float("inf") if mae is None else mae, min_n, lookback))
+    _, min_n, lookback = min(scores)
+    return min_n, lookback
+
+
+def predict_sessions(spark: SparkSession, folder: str, target: str, out: str, floor: float) -> DataFrame:
+    """Choose settings on validation days, then predict every session after the split."""
+    path = workspace.fresh_dir(spark, "session-features")
+    session_features(spark, folder).write.parquet(path)
+    features = spark.read.parquet(path)
+    min_n, lookback = choose_settings(features, target, floor)
+    return median_predictions(features, target, out, floor, min_n, lookback).select("client_ip", "session_id", out)
 
 
 def session_length_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted duration (ms) of every session starting on or after the split."""
-    return median_predictions(session_features(spark, folder), "duration_ms", "predicted_ms", 0.0)
+    return predict_sessions(spark, folder, "duration_ms", "predicted_ms", 0.0)
 
 
 def unique_url_count_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted number of distinct URLs of every session starting on or after the split."""
-    return median_predictions(session_features(spark, folder), "unique_urls", "predicted_urls", 1.0)
+    return predict_sessions(spark, folder, "unique_urls", "predicted_urls", 1.0)
 
 
 def minute_counts(spark: SparkSession, folder: str) -> DataFrame:
