@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the queries return.
+"""Plain SQL (DuckDB dialect) stating what the queries return.
 
 Each constant computes one query's result over the tables registered as
 views under their own names. They are written the plain way (full regex

@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Every query with plain SQL gives the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 
 from compare import compare
 from sessionlens.plans import approx, lines, quality, sessions, tables, traffic
-from sessionlens.plans import reference_sql as sql
+from sessionlens.plans import plain_sql as sql
 
 CASES = [
     (lines.parse_log_lines, sql.PARSE_LOG_LINES_SQL),
@@ -82,7 +82,7 @@ ODD_CASES = {
 
 
 @pytest.mark.parametrize("query, text", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_matches_reference_sql(spark, data_root, query, text):
+def test_matches_plain_sql(spark, data_root, query, text):
     folder = os.path.join(data_root, "sf0.001")
     ok, msg = compare(query(spark, folder), folder, text)
     assert ok, msg
@@ -93,7 +93,7 @@ def test_matches_reference_sql(spark, data_root, query, text):
     [c for c in CASES if c[0].__name__ in ODD_CASES],
     ids=[f.__name__ for f, _ in CASES if f.__name__ in ODD_CASES],
 )
-def test_matches_reference_sql_on_odd_rows(spark, data_root, query, text):
+def test_matches_plain_sql_on_odd_rows(spark, data_root, query, text):
     folder = os.path.join(data_root, "odd")
     ok, msg = compare(query(spark, folder), folder, text)
     assert ok, msg

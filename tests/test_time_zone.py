@@ -8,7 +8,7 @@ import pytest
 
 from compare import compare
 from sessionlens.plans import lines, models, quality, sessions, tables, traffic
-from sessionlens.plans import reference_sql as sql
+from sessionlens.plans import plain_sql as sql
 
 CASES = [
     (lines.parse_log_lines, sql.PARSE_LOG_LINES_SQL),
