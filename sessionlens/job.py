@@ -17,6 +17,7 @@ from . import workspace
 from .operators import reports, sessions
 from .operators.parse import HIT_FILTER_COLUMNS, distinct_lines, parse_logs, successful_hits
 from .operators.sessions import DEFAULT_GAP_MS
+from .plans.inputs import spread_if_coarse
 from .sinks.files import write_ranking, write_session_report
 from .sources.logfiles import read_log_files
 
@@ -40,7 +41,7 @@ def analyze_lines(
     if workspace.exists(spark, out_dir):
         raise FileExistsError(f"output folder already exists: {out_dir}")
     keys = tuple(c for c in ("log_file", "line_no") if c in lines.columns)
-    parsed = parse_logs(lines, columns=HIT_FILTER_COLUMNS, keep=keys)
+    parsed = parse_logs(spread_if_coarse(lines), columns=HIT_FILTER_COLUMNS, keep=keys)
     hits = successful_hits(parsed, status=status, keys=keys)
     if "line_no" in keys:
         hits = distinct_lines(hits)

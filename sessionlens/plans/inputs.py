@@ -25,18 +25,21 @@ LINE_KEY = ("log_file", "line_no")
 
 
 def spread_if_coarse(lines: DataFrame) -> DataFrame:
-    """Hash-partition lines on ``(log_file, line_no)`` when the scan gives fewer tasks than cores.
+    """Spread lines over the cluster when the scan gives fewer tasks than cores.
 
     Few large Parquet row groups or gzip files leave the line regex to a
-    handful of tasks. Partitioning on the line key spreads it, and that
-    partitioning already satisfies the later de-duplicating aggregate (its
-    grouping columns include the key), so the shuffle replaces rather than
-    adds one. Inputs with enough splits are left untouched.
+    handful of tasks. With a line key the lines are hash-partitioned on it,
+    which already satisfies the later de-duplicating aggregate (its grouping
+    columns include the key), so the shuffle replaces rather than adds one;
+    without one (raw files) they are spread round-robin. Inputs with enough
+    splits are left untouched.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    if all(c in lines.columns for c in LINE_KEY):
         return lines.repartition(cores, *LINE_KEY)
-    return lines
+    return lines.repartition(cores)
 
 
 def line_input(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,3 +90,12 @@ def test_ranking_file_order_across_part_files(spark, scratch_dir):
     assert got == want
     with pytest.raises(Exception):
         write_ranking(df, out)
+
+
+def test_scan_keeps_unusual_file_names(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "in")
+    # Names with a space, a plus sign and a percent sign, made up for the test.
+    write_lines(os.path.join(root, "a b+c", "x%41.log"), ["one"], False)
+    write_lines(os.path.join(root, "d", "é+1.log.gz"), ["two"], True)
+    rows = sorted((r.log_file, r.value) for r in read_log_files(spark, root).collect())
+    assert rows == [("a b+c/x%41.log", "one"), ("d/é+1.log.gz", "two")]
