@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import truncate_to
 from ..operators import merge, sessions
-from .inputs import hits
+from .inputs import TEXT_COLUMNS, TIME_COLUMNS, hits
 
 # Relative standard deviation asked of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
@@ -21,7 +21,7 @@ TOP_URLS = 20
 
 def approx_distinct_clients_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Exact hits and estimated distinct clients per UTC hour (HyperLogLog++, combined map-side)."""
-    return hits(spark, folder).groupBy(truncate_to("hour", F.col("ts")).alias("hour")).agg(
+    return hits(spark, folder, columns=("client_ip", "ts")).groupBy(truncate_to("hour", F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("hits"),
         F.approx_count_distinct("client_ip", DISTINCT_RSD).cast("double").alias("approx_clients"),
     )
@@ -38,7 +38,7 @@ def approx_distinct_urls_per_client(spark: SparkSession, folder: str) -> DataFra
     dense sketch is about 12 KB per group, more than the distinct pairs of
     the many clients with few URLs.
     """
-    pairs = hits(spark, folder).groupBy("client_ip", "url").agg(F.count(F.lit(1)).alias("n"))
+    pairs = hits(spark, folder, columns=("client_ip", "url")).groupBy("client_ip", "url").agg(F.count(F.lit(1)).alias("n"))
     return pairs.groupBy("client_ip").agg(
         F.sum("n").cast("bigint").alias("hits"), F.count(F.lit(1)).cast("double").alias("approx_urls")
     )
@@ -46,7 +46,7 @@ def approx_distinct_urls_per_client(spark: SparkSession, folder: str) -> DataFra
 
 def approx_session_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Median and tail quantiles of session duration from a mergeable quantile sketch."""
-    stats = sessions.session_stats(hits(spark, folder))
+    stats = sessions.session_stats(hits(spark, folder, columns=TIME_COLUMNS))
     qs = F.array(*[F.lit(q) for q in DURATION_QUANTILES])
     values = stats.agg(F.percentile_approx("duration_ms", qs, QUANTILE_ACCURACY).alias("v"))
     return values.select(
@@ -61,7 +61,7 @@ def approx_top_urls(spark: SparkSession, folder: str, k: int = TOP_URLS) -> Data
     bounded top-k per partition, so memory stays bounded; the counts are
     exact, which is within any error bound asked of an estimate.
     """
-    counts = hits(spark, folder).groupBy("url").agg(F.count(F.lit(1)).alias("est_hits"))
+    counts = hits(spark, folder, columns=("url",)).groupBy("url").agg(F.count(F.lit(1)).alias("est_hits"))
     top = counts.orderBy(F.desc("est_hits"), F.asc("url")).limit(k)
     w = Window.orderBy(F.desc("est_hits"), F.asc("url"))
     return top.select(F.row_number().over(w).cast("int").alias("position"), "url", "est_hits")
@@ -69,4 +69,4 @@ def approx_top_urls(spark: SparkSession, folder: str, k: int = TOP_URLS) -> Data
 
 def session_merge_fixpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions built per delivered file, then merged across files until nothing merges."""
-    return merge.merged_sessions(hits(spark, folder))
+    return merge.merged_sessions(hits(spark, folder, columns=TEXT_COLUMNS))

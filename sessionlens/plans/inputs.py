@@ -10,13 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.parse import (
-    HIT_FILTER_COLUMNS,
+    HIT_COLUMNS,
     PARSED_COLUMNS,
     distinct_lines,
     parse_logs,
-    successful_hits,
     valid_lines,
 )
 from ..sources.tables import log_lines
@@ -67,10 +67,26 @@ def valid_rows(spark: SparkSession, folder: str, columns: Sequence[str]) -> Data
     return distinct_lines(valid_lines(parsed).select(*LINE_KEY, *columns))
 
 
-def hits(spark: SparkSession, folder: str, status: int = 200) -> DataFrame:
+# Column sets of hits that queries ask for; the de-duplicating shuffle carries only these.
+TIME_COLUMNS = ("client_ip", "ts_ms", "ts")
+TEXT_COLUMNS = ("client_ip", "ts_ms", "ts", "ts_raw")
+URL_COLUMNS = ("client_ip", "ts_ms", "url")
+
+
+def hits(
+    spark: SparkSession, folder: str, status: int = 200, columns: Sequence[str] = HIT_COLUMNS
+) -> DataFrame:
     """Successful requests (both statuses equal ``status``), once per distinct line.
 
-    ``log_file, line_no, client_ip, ts_raw, ts, ts_ms, url``.
+    ``log_file, line_no`` plus ``columns`` (default all of ``client_ip,
+    ts_raw, ts, ts_ms, url``). Catalyst cannot prune columns through a
+    ``distinct``, so asking only for the columns a query reads keeps the
+    de-duplicating shuffle narrow.
     """
-    parsed = parse_logs(line_input(spark, folder), columns=HIT_FILTER_COLUMNS, keep=LINE_KEY)
-    return distinct_lines(successful_hits(parsed, status=status))
+    wanted = tuple(dict.fromkeys(columns))
+    parse_cols = tuple(dict.fromkeys([*wanted, "elb_status_code", "backend_status_code", "reject_reason"]))
+    parsed = parse_logs(line_input(spark, folder), columns=parse_cols, keep=LINE_KEY)
+    ok = valid_lines(parsed).where(
+        (F.col("elb_status_code") == status) & (F.col("backend_status_code") == status)
+    )
+    return distinct_lines(ok.select(*LINE_KEY, *wanted))

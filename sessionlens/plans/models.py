@@ -52,7 +52,7 @@ def page_kind(url: Column) -> Column:
 
 def session_features(spark: SparkSession, folder: str) -> DataFrame:
     """One row per session: start, landing URL and kind, duration, distinct URLs, and the split."""
-    h = hits(spark, folder)
+    h = hits(spark, folder, columns=("client_ip", "ts_ms", "ts", "url"))
     summary = sessions.bucket_summary(
         h.select("client_ip", "ts_ms", "ts", "url"),
         ("client_ip",),

@@ -15,7 +15,7 @@ from ..operators import reports, sessions
 from ..operators.ranking import descending_ranks
 from ..operators.sessions import DEFAULT_GAP_MS
 from ..sources.tables import events
-from .inputs import hits
+from .inputs import TEXT_COLUMNS, TIME_COLUMNS, URL_COLUMNS, hits
 
 # Lower bounds (ms) of the session-duration histogram buckets; the last is open.
 DURATION_BUCKETS_MS = (0, 1, 60_000, 300_000, 900_000, 1_800_000, 3_600_000, 14_400_000)
@@ -40,17 +40,17 @@ def session_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_durations(spark: SparkSession, folder: str) -> DataFrame:
     """Start and end text, duration and hit count of every session."""
-    return sessions.session_durations(hits(spark, folder))
+    return sessions.session_durations(hits(spark, folder, columns=TEXT_COLUMNS))
 
 
 def session_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Earliest and latest hit of every session, as text and as time."""
-    return sessions.session_bounds(hits(spark, folder))
+    return sessions.session_bounds(hits(spark, folder, columns=TEXT_COLUMNS))
 
 
 def session_url_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hits of each distinct URL within each session (long form)."""
-    return reports.session_url_counts(hits(spark, folder))
+    return reports.session_url_counts(hits(spark, folder, columns=URL_COLUMNS))
 
 
 def session_url_hits(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,23 +70,23 @@ def session_report_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def total_session_time(spark: SparkSession, folder: str) -> DataFrame:
     """Sum of session durations and number of sessions per client, unordered."""
-    return sessions.total_session_time(hits(spark, folder))
+    return sessions.total_session_time(hits(spark, folder, columns=TIME_COLUMNS))
 
 
 def client_time_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Every client by total session time, longest first, ties by IP text."""
-    return sessions.rank_clients(sessions.total_session_time(hits(spark, folder)))
+    return sessions.rank_clients(sessions.total_session_time(hits(spark, folder, columns=TIME_COLUMNS)))
 
 
 def ranking_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The ranking as ``(total,ip)`` lines in rank order."""
-    ranked = sessions.rank_clients(sessions.total_session_time(hits(spark, folder)))
+    ranked = sessions.rank_clients(sessions.total_session_time(hits(spark, folder, columns=TIME_COLUMNS)))
     return ranked.select(reports.ranking_line().alias("value"))
 
 
 def top_clients_by_session_time(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` clients with the largest total session time, with their position."""
-    top = sessions.rank_clients(sessions.total_session_time(hits(spark, folder))).limit(k)
+    top = sessions.rank_clients(sessions.total_session_time(hits(spark, folder, columns=TIME_COLUMNS))).limit(k)
     w = Window.orderBy(F.desc("total_session_ms"), F.asc("client_ip"))
     # The window runs over at most k rows that TakeOrderedAndProject already chose.
     return top.select(F.row_number().over(w).cast("int").alias("position"), "client_ip", "total_session_ms")
@@ -98,7 +98,7 @@ def client_rank_positions(spark: SparkSession, folder: str) -> DataFrame:
     Ranks come from range-partitioned prefix counts over the distinct totals
     (see :mod:`sessionlens.operators.ranking`), not from a global window.
     """
-    totals = sessions.total_session_time(hits(spark, folder)).select("client_ip", "total_session_ms")
+    totals = sessions.total_session_time(hits(spark, folder, columns=TIME_COLUMNS)).select("client_ip", "total_session_ms")
     grand = totals.agg(F.sum("total_session_ms")).first()[0] or 0
     share = F.col("total_session_ms") / F.lit(grand) if grand != 0 else F.lit(None).cast("double")
     return descending_ranks(totals, "total_session_ms").select(
@@ -108,7 +108,7 @@ def client_rank_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_session_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per client: sessions, hits, total/max/average duration, multi-hit sessions, first and last hit."""
-    stats = sessions.session_stats(hits(spark, folder))
+    stats = sessions.session_stats(hits(spark, folder, columns=TIME_COLUMNS))
     return stats.groupBy("client_ip").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("hit_count").cast("bigint").alias("hits"),
@@ -123,7 +123,7 @@ def client_session_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def longest_session_per_client(spark: SparkSession, folder: str) -> DataFrame:
     """Each client's longest session (earliest on ties) next to its total session time."""
-    stats = sessions.session_stats(hits(spark, folder), with_text=True)
+    stats = sessions.session_stats(hits(spark, folder, columns=TEXT_COLUMNS), with_text=True)
     best = F.min(F.struct((-F.col("duration_ms")).alias("neg"), F.col("start_ts"), F.col("session_start")))
     return stats.groupBy("client_ip").agg(
         F.max("duration_ms").alias("longest_session_ms"),
@@ -134,7 +134,7 @@ def longest_session_per_client(spark: SparkSession, folder: str) -> DataFrame:
 
 def average_session_time(spark: SparkSession, folder: str) -> DataFrame:
     """Number of sessions, total and average duration, and the average over multi-hit sessions."""
-    stats = sessions.session_stats(hits(spark, folder))
+    stats = sessions.session_stats(hits(spark, folder, columns=TIME_COLUMNS))
     return stats.agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("duration_ms").cast("bigint").alias("total_ms"),
@@ -145,7 +145,7 @@ def average_session_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def unique_urls_per_session(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct URLs and hits of each session."""
-    counts = reports.session_url_counts(hits(spark, folder))
+    counts = reports.session_url_counts(hits(spark, folder, columns=URL_COLUMNS))
     return counts.groupBy("client_ip", "session_id").agg(
         F.count(F.lit(1)).alias("unique_urls"), F.sum("hit_count").cast("bigint").alias("hit_count")
     )
@@ -153,7 +153,7 @@ def unique_urls_per_session(spark: SparkSession, folder: str) -> DataFrame:
 
 def hits_per_session_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """How many sessions (and distinct clients) have exactly n hits."""
-    stats = sessions.session_stats(hits(spark, folder))
+    stats = sessions.session_stats(hits(spark, folder, columns=TIME_COLUMNS))
     return stats.groupBy(F.col("hit_count").alias("hits")).agg(
         F.count(F.lit(1)).alias("sessions"), F.countDistinct("client_ip").alias("clients")
     )
@@ -161,7 +161,7 @@ def hits_per_session_distribution(spark: SparkSession, folder: str) -> DataFrame
 
 def session_duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions and hits per fixed duration bucket, empty buckets included."""
-    stats = sessions.session_stats(hits(spark, folder))
+    stats = sessions.session_stats(hits(spark, folder, columns=TIME_COLUMNS))
     lower = F.lit(DURATION_BUCKETS_MS[0])
     for bound in DURATION_BUCKETS_MS[1:]:
         lower = F.when(F.col("duration_ms") >= bound, F.lit(bound)).otherwise(lower)
@@ -178,7 +178,7 @@ def session_duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def _session_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Per session: entry URL (first hit by ts, url), exit URL (last by ts, url) and hit count."""
-    h = hits(spark, folder)
+    h = hits(spark, folder, columns=("client_ip", "ts_ms", "ts", "url"))
     summary = sessions.bucket_summary(
         h.select("client_ip", "ts_ms", "ts", "url"),
         ("client_ip",),
@@ -224,7 +224,9 @@ def url_transitions(spark: SparkSession, folder: str) -> DataFrame:
     buckets join the last hit of a bucket to the first of the client's next
     non-empty bucket when both lie in the same session.
     """
-    h = hits(spark, folder).select("client_ip", "ts_ms", "ts", "url", "log_file", "line_no")
+    h = hits(spark, folder, columns=("client_ip", "ts_ms", "ts", "url")).select(
+        "client_ip", "ts_ms", "ts", "url", "log_file", "line_no"
+    )
     hb = sessions.with_bucket(h, DEFAULT_GAP_MS)
     order = ["ts", "url", "log_file", "line_no"]
     w = Window.partitionBy("client_ip", "bucket").orderBy(*order)
@@ -268,7 +270,7 @@ def url_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """Per URL: successful hits, distinct clients and sessions with a hit on it."""
-    counts = reports.session_url_counts(hits(spark, folder))
+    counts = reports.session_url_counts(hits(spark, folder, columns=URL_COLUMNS))
     return counts.groupBy("url").agg(
         F.sum("hit_count").cast("bigint").alias("hits"),
         F.countDistinct("client_ip").alias("clients"),
@@ -283,7 +285,9 @@ def session_gap_sweep(spark: SparkSession, folder: str, gaps=SWEEP_GAPS_MS) -> D
     summarised once and only the small summary is re-numbered per gap.
     """
     finest = min(gaps)
-    summary = sessions.bucket_summary(hits(spark, folder).select("client_ip", "ts_ms"), ("client_ip",), finest)
+    summary = sessions.bucket_summary(
+        hits(spark, folder, columns=("client_ip", "ts_ms")).select("client_ip", "ts_ms"), ("client_ip",), finest
+    )
     out = None
     for gap in gaps:
         per_session = (
@@ -303,7 +307,7 @@ def session_gap_sweep(spark: SparkSession, folder: str, gaps=SWEEP_GAPS_MS) -> D
 
 def concurrent_sessions_by_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions and distinct clients active in each UTC minute (first to last hit, both included)."""
-    stats = sessions.session_stats(hits(spark, folder))
+    stats = sessions.session_stats(hits(spark, folder, columns=TIME_COLUMNS))
     minute_ms = 60_000
     first = F.expr(f"(first_ms - pmod(first_ms, {minute_ms})) div {minute_ms}")
     last = F.expr(f"(last_ms - pmod(last_ms, {minute_ms})) div {minute_ms}")
@@ -315,7 +319,7 @@ def concurrent_sessions_by_minute(spark: SparkSession, folder: str) -> DataFrame
 
 def daily_active_clients(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: distinct clients with a hit, hits, and sessions started that day."""
-    h = hits(spark, folder)
+    h = hits(spark, folder, columns=TIME_COLUMNS)
     per_client_day = h.groupBy(utc_date(F.col("ts")).alias("day"), "client_ip").agg(F.count(F.lit(1)).alias("n"))
     days = per_client_day.groupBy("day").agg(
         F.count(F.lit(1)).alias("clients"), F.sum("n").cast("bigint").alias("hits")
@@ -332,7 +336,9 @@ def daily_active_clients(spark: SparkSession, folder: str) -> DataFrame:
 
 def returning_clients(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: active clients, those back the next day, new ones and one-day-only ones."""
-    client_days = hits(spark, folder).select("client_ip", utc_date(F.col("ts")).alias("day")).distinct()
+    client_days = hits(spark, folder, columns=("client_ip", "ts")).select(
+        "client_ip", utc_date(F.col("ts")).alias("day")
+    ).distinct()
     w = Window.partitionBy("client_ip").orderBy("day")
     flagged = client_days.select(
         "day",
@@ -350,7 +356,7 @@ def returning_clients(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_session_lookup(spark: SparkSession, folder: str, ip: str = LOOKUP_IP) -> DataFrame:
     """All sessions of one client IP (exact text), computed over all its hits."""
-    own = hits(spark, folder).where(F.col("client_ip") == F.lit(ip))
+    own = hits(spark, folder, columns=TEXT_COLUMNS).where(F.col("client_ip") == F.lit(ip))
     return sessions.session_durations(own)
 
 
@@ -400,7 +406,7 @@ def inter_hit_gap_histogram(spark: SparkSession, folder: str) -> DataFrame:
     time bucket come from a window over that bucket; gaps between buckets
     from the first and last hit of consecutive non-empty buckets.
     """
-    h = sessions.with_bucket(hits(spark, folder).select("client_ip", "ts_ms"), DEFAULT_GAP_MS)
+    h = sessions.with_bucket(hits(spark, folder, columns=("client_ip", "ts_ms")).select("client_ip", "ts_ms"), DEFAULT_GAP_MS)
     w = Window.partitionBy("client_ip", "bucket").orderBy("ts_ms")
     inner = h.select("client_ip", (F.col("ts_ms") - F.lag("ts_ms").over(w)).alias("gap")).where(F.col("gap").isNotNull())
     summary = sessions.bucket_summary(h.select("client_ip", "ts_ms"), ("client_ip",), DEFAULT_GAP_MS)

@@ -15,7 +15,7 @@ from ..operators.parse import PARSED_COLUMNS
 from ..sinks import session_table
 from ..sinks.files import write_partitioned, write_table
 from ..sources.tables import log_lines, session_history
-from .inputs import LINE_KEY, hits, parsed_lines
+from .inputs import LINE_KEY, TEXT_COLUMNS, hits, parsed_lines
 
 # Run id given to sessions merged into the stored table by this run.
 UPSERT_RUN_ID = 20240312
@@ -64,7 +64,7 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Session durations with ``day``, the UTC date of each session's first hit."""
-    stats = sessions.session_stats(hits(spark, folder), with_text=True)
+    stats = sessions.session_stats(hits(spark, folder, columns=TEXT_COLUMNS), with_text=True)
     return stats.select(
         utc_date(F.col("start_ts")).alias("day"),
         "client_ip", "session_id", "session_start", "session_end", "duration_ms", "hit_count",
@@ -86,7 +86,7 @@ def history_dedupe_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def clients_vs_history(spark: SparkSession, folder: str) -> DataFrame:
     """Returning versus new clients against the stored sessions."""
-    return hist.clients_vs_history(hits(spark, folder), session_history(spark, folder))
+    return hist.clients_vs_history(hits(spark, folder, columns=("client_ip", "ts_ms")), session_history(spark, folder))
 
 
 def incremental_session_upsert(
