@@ -219,28 +219,36 @@ def bounce_rate_by_landing_url(spark: SparkSession, folder: str) -> DataFrame:
 def url_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of consecutive URL pairs within sessions, and the sessions holding each pair.
 
-    Hits are ordered by ``(ts, url, log_file, line_no)``. Pairs inside one
-    time bucket come from a window over that bucket only; pairs that cross
-    buckets join the last hit of a bucket to the first of the client's next
-    non-empty bucket when both lie in the same session.
+    Hits are ordered by ``(ts, url, log_file, line_no)``. One window over
+    each ``(client, time bucket)`` yields the pairs inside the bucket; the
+    same windowed rows give each bucket's first and last hit, and pairs that
+    cross buckets join the last hit of a bucket to the first of the client's
+    next non-empty bucket when both lie in the same session. Both branches
+    read the one windowed stage, so the lines are parsed once.
     """
     h = hits(spark, folder, columns=("client_ip", "ts_ms", "ts", "url")).select(
         "client_ip", "ts_ms", "ts", "url", "log_file", "line_no"
     )
-    hb = sessions.with_bucket(h, DEFAULT_GAP_MS)
     order = ["ts", "url", "log_file", "line_no"]
     w = Window.partitionBy("client_ip", "bucket").orderBy(*order)
+    ordered = sessions.with_bucket(h, DEFAULT_GAP_MS).select(
+        "client_ip",
+        "bucket",
+        "ts_ms",
+        F.struct(*order).alias("k"),
+        F.col("url").alias("from_url"),
+        F.lead("url").over(w).alias("to_url"),
+    )
     inner = (
-        hb.select("client_ip", "bucket", F.col("url").alias("from_url"), F.lead("url").over(w).alias("to_url"))
-        .where(F.col("to_url").isNotNull())
+        ordered.where(F.col("to_url").isNotNull())
         .groupBy("client_ip", "bucket", "from_url", "to_url")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    summary = sessions.bucket_summary(
-        h,
-        ("client_ip",),
-        DEFAULT_GAP_MS,
-        extra=[F.min(F.struct(*order)).alias("_in"), F.max(F.struct(*order)).alias("_out")],
+    summary = ordered.groupBy("client_ip", "bucket").agg(
+        F.min("ts_ms").alias("first_ms"),
+        F.max("ts_ms").alias("last_ms"),
+        F.min("k").alias("_in"),
+        F.max("k").alias("_out"),
     )
     numbered = sessions.number_buckets(summary, ("client_ip",))
     wb = Window.partitionBy("client_ip").orderBy("bucket")
