@@ -1 +1 @@
-
+"""Column expressions: line parsing, event time, URL, status codes, zone-free time arithmetic."""

@@ -1 +1 @@
-
+"""DataFrame-to-DataFrame steps: parsing, sessionizing, reports, ranking, history, merging."""

@@ -1 +1 @@
-
+"""Writers: text outputs, day-partitioned tables and the versioned session table."""
