@@ -15,18 +15,21 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="sessionlens-tests-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("sessionlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Keep a configured checkpoint folder; only when none is set does the
+    # library create a private one (local mode).
+    from sessionlens.workspace import work_root
+
+    work_root(session)
     yield session
     session.stop()
 
