@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.parse import (
@@ -74,18 +74,27 @@ URL_COLUMNS = ("client_ip", "ts_ms", "url")
 
 
 def hits(
-    spark: SparkSession, folder: str, status: int = 200, columns: Sequence[str] = HIT_COLUMNS
+    spark: SparkSession,
+    folder: str,
+    status: int = 200,
+    columns: Sequence[str] = HIT_COLUMNS,
+    line_filter: Column | None = None,
 ) -> DataFrame:
     """Successful requests (both statuses equal ``status``), once per distinct line.
 
     ``log_file, line_no`` plus ``columns`` (default all of ``client_ip,
     ts_raw, ts, ts_ms, url``). Catalyst cannot prune columns through a
     ``distinct``, so asking only for the columns a query reads keeps the
-    de-duplicating shuffle narrow.
+    de-duplicating shuffle narrow. ``line_filter`` is applied to the raw
+    lines before parsing; it must keep every line the caller's later
+    filters would keep (it only saves regex work).
     """
     wanted = tuple(dict.fromkeys(columns))
     parse_cols = tuple(dict.fromkeys([*wanted, "elb_status_code", "backend_status_code", "reject_reason"]))
-    parsed = parse_logs(line_input(spark, folder), columns=parse_cols, keep=LINE_KEY)
+    raw = line_input(spark, folder)
+    if line_filter is not None:
+        raw = raw.where(line_filter)
+    parsed = parse_logs(raw, columns=parse_cols, keep=LINE_KEY)
     ok = valid_lines(parsed).where(
         (F.col("elb_status_code") == status) & (F.col("backend_status_code") == status)
     )

@@ -363,8 +363,15 @@ def returning_clients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def client_session_lookup(spark: SparkSession, folder: str, ip: str = LOOKUP_IP) -> DataFrame:
-    """All sessions of one client IP (exact text), computed over all its hits."""
-    own = hits(spark, folder, columns=TEXT_COLUMNS).where(F.col("client_ip") == F.lit(ip))
+    """All sessions of one client IP (exact text), computed over all its hits.
+
+    Only lines whose text contains the address go through the line parser.
+    """
+    # A valid line of this client holds " <ip>:" (the client field follows a
+    # single space and ends at the port colon), so cheaper text matching can
+    # skip the line regex for every other line.
+    candidate = F.col("value").contains(f" {ip}:")
+    own = hits(spark, folder, columns=TEXT_COLUMNS, line_filter=candidate).where(F.col("client_ip") == F.lit(ip))
     return sessions.session_durations(own)
 
 
