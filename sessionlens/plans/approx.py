@@ -1,4 +1,4 @@
-"""Approximate and bounded-memory summaries, plus the fixed-point session merge."""
+"""Approximate and bounded-memory summaries."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import truncate_to
-from ..operators import merge, sessions
-from .inputs import TEXT_COLUMNS, TIME_COLUMNS, hits
+from ..operators import sessions
+from .inputs import TIME_COLUMNS, hits
 
 # Relative standard deviation asked of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
@@ -65,8 +65,3 @@ def approx_top_urls(spark: SparkSession, folder: str, k: int = TOP_URLS) -> Data
     top = counts.orderBy(F.desc("est_hits"), F.asc("url")).limit(k)
     w = Window.orderBy(F.desc("est_hits"), F.asc("url"))
     return top.select(F.row_number().over(w).cast("int").alias("position"), "url", "est_hits")
-
-
-def session_merge_fixpoint(spark: SparkSession, folder: str) -> DataFrame:
-    """Sessions built per delivered file, then merged across files until nothing merges."""
-    return merge.merged_sessions(hits(spark, folder, columns=TEXT_COLUMNS))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import ntz_from_millis, utc_date
-from ..operators import reports, sessions
+from ..operators import merge, reports, sessions
 from ..operators.ranking import descending_ranks
 from ..operators.sessions import DEFAULT_GAP_MS
 from ..sources.tables import events
@@ -433,3 +433,8 @@ def inter_hit_gap_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return gaps.groupBy(_power_of_two_floor(F.col("gap")).alias("lower_ms")).agg(
         F.count(F.lit(1)).alias("gaps"), F.countDistinct("client_ip").alias("clients")
     )
+
+
+def session_merge_fixpoint(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions built per delivered file, then merged across files until nothing merges."""
+    return merge.merged_sessions(hits(spark, folder, columns=TEXT_COLUMNS))

@@ -11,7 +11,7 @@ from logs import line
 from sessionlens.operators.merge import merged_sessions
 from sessionlens.operators.parse import HIT_FILTER_COLUMNS, distinct_lines, parse_logs, successful_hits
 from sessionlens.operators.sessions import session_durations
-from sessionlens.plans import approx, sessions
+from sessionlens.plans import sessions
 
 
 def rows(df, drop_last=False):
@@ -21,7 +21,7 @@ def rows(df, drop_last=False):
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_fixpoint_equals_direct_sessions(spark, data_root, name):
     folder = os.path.join(data_root, name)
-    merged = approx.session_merge_fixpoint(spark, folder)
+    merged = sessions.session_merge_fixpoint(spark, folder)
     assert len({r.iterations for r in merged.collect()}) == 1
     assert rows(merged, drop_last=True) == rows(sessions.session_durations(spark, folder))
 
