@@ -66,3 +66,19 @@ def test_sessions_match_brute_force_in_any_order_and_partitioning(spark, hits, p
     assert got == brute_force(rows)
     counts = reports.session_url_counts(df).groupBy("client_ip", "session_id").agg(F.sum("hit_count").alias("n"))
     assert {(r.client_ip, r.session_id): r.n for r in counts.collect()} == {k: v[0] for k, v in got.items()}
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(hit_lists)
+def test_session_window_finds_the_same_sessions(spark, hits):
+    rows = to_rows(hits)
+    df = frame(spark, rows, 3)
+    windowed = (
+        df.groupBy("client_ip", F.session_window(F.timestamp_millis("ts_ms"), "15 minutes"))
+        .agg(F.count(F.lit(1)).alias("n"), (F.max("ts_ms") - F.min("ts_ms")).alias("d"))
+        .collect()
+    )
+    bucketed = sessions.session_stats(df).collect()
+    assert sorted((r.client_ip, r.n, r.d) for r in windowed) == sorted(
+        (r.client_ip, r.hit_count, r.duration_ms) for r in bucketed
+    )
