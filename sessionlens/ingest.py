@@ -1,26 +1,28 @@
 """Incremental, restartable ingest of delivered log files into sessions.
 
-Work is tracked per log file, in the order of each file's first delivery
-(``delivered_at``, then ``delivery_id``). A batch of files is processed
-into per-``(client, bucket)`` session summaries (the same mergeable partial
-the streaming jobs use) written, with the list of its files, to a fresh
-attempt folder; only then is a commit marker created naming the attempt.
-Creating that marker is the atomic step: after a stop, files of an
-uncommitted attempt are processed again, and files already committed are
-skipped, so no line counts twice, even for a file delivered twice or seen
-by two runs. Lines of files missing from the manifest are never processed.
-File lists stay in Spark tables; only batch boundaries reach the driver.
+Work is tracked per log file and grouped into batches by the hour of each
+file's first delivery. One run processes every pending file in a single
+pass over the lines: per-``(batch, client, bucket)`` session summaries (the
+same mergeable partial the streaming jobs use) and the list of files are
+written to a fresh attempt folder, partitioned by batch. Only then is one
+commit marker created per batch, in delivery order; creating a marker is
+the atomic step. After a stop, batches without a marker are processed
+again and committed ones are skipped, so no line counts twice, even for a
+file delivered twice or seen by two runs. Lines of files missing from the
+manifest are never processed. File lists stay in Spark tables; only batch
+keys reach the driver.
 
 Layout under ``state_dir``::
 
-    attempts/<uuid>/summary/   session summaries of one batch
-    attempts/<uuid>/files/     the files that batch covers
-    commits/<seq>              name of a committed attempt
+    attempts/<uuid>/files/batch=<hour>/     the files of each batch
+    attempts/<uuid>/summary/batch=<hour>/   their session summaries
+    commits/<seq>                           JSON {"attempt": ..., "batch": ...}
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,6 +32,9 @@ from . import workspace
 from .operators.sessions import DEFAULT_GAP_MS
 from .streaming.jobs import BUCKET_SCHEMA, merge_bucket_partials, session_partial, sessions_from_buckets
 
+# Files whose first delivery falls in the same hour form one batch.
+BATCH_SECONDS = 3600
+
 
 def first_deliveries(manifest: DataFrame) -> DataFrame:
     """``log_file, delivered_at, delivery_id``: each listed file's first delivery."""
@@ -46,15 +51,18 @@ class DeliveryIngest:
         self.state_dir = state_dir.rstrip("/")
         self.gap_ms = gap_ms
 
-    def committed_attempts(self) -> list[str]:
+    def _commits(self) -> list[dict]:
         names = workspace.list_names(self.spark, f"{self.state_dir}/commits")
-        return [workspace.read_marker(self.spark, f"{self.state_dir}/commits/{n}").strip() for n in names]
+        return [json.loads(workspace.read_marker(self.spark, f"{self.state_dir}/commits/{n}")) for n in names]
+
+    def _paths(self, kind: str) -> list[str]:
+        return [f"{self.state_dir}/attempts/{c['attempt']}/{kind}/batch={c['batch']}" for c in self._commits()]
 
     def committed_files(self) -> DataFrame:
-        attempts = self.committed_attempts()
-        if not attempts:
+        paths = self._paths("files")
+        if not paths:
             return self.spark.createDataFrame([], "log_file string")
-        return self.spark.read.parquet(*[f"{self.state_dir}/attempts/{a}/files" for a in attempts])
+        return self.spark.read.parquet(*paths).select("log_file")
 
     def pending(self, manifest: DataFrame, until: dt.datetime | None = None) -> DataFrame:
         """First deliveries of files not yet committed (delivered at or before ``until``, UTC if naive)."""
@@ -63,45 +71,48 @@ class DeliveryIngest:
             if until.tzinfo is None:
                 until = until.replace(tzinfo=dt.timezone.utc)
             firsts = firsts.where(F.col("delivered_at") <= F.lit(until))
-        return firsts.join(self.committed_files(), "log_file", "left_anti")
+        batch = F.floor(F.unix_seconds(F.col("delivered_at")) / F.lit(BATCH_SECONDS)).cast("bigint")
+        return firsts.join(self.committed_files(), "log_file", "left_anti").withColumn("batch", batch)
 
-    def next_batch(self, pending: DataFrame, files_per_batch: int) -> DataFrame | None:
-        """The next ``files_per_batch`` pending files in arrival order, or None when done."""
-        batch = pending.orderBy("delivered_at", "delivery_id", "log_file").limit(files_per_batch).select("log_file")
-        return batch if batch.limit(1).count() else None
-
-    def write_batch(self, lines: DataFrame, files: DataFrame) -> str:
-        """Summarise the lines of ``files`` into a new attempt folder; returns the attempt name."""
+    def write_batches(
+        self, lines: DataFrame, manifest: DataFrame, until: dt.datetime | None = None
+    ) -> tuple[str, list[int]]:
+        """Summarise every pending file in one pass; returns the attempt and its batches in order."""
         attempt = uuid.uuid4().hex
         root = f"{self.state_dir}/attempts/{attempt}"
-        files.write.mode("errorifexists").parquet(f"{root}/files")
+        files = self.pending(manifest, until).select("log_file", "batch")
+        files.write.mode("errorifexists").partitionBy("batch").parquet(f"{root}/files")
+        batches = sorted(
+            int(n.split("=", 1)[1]) for n in workspace.list_names(self.spark, f"{root}/files") if n.startswith("batch=")
+        )
+        if not batches:
+            return attempt, []
         chosen = self.spark.read.parquet(f"{root}/files")
-        batch = lines.join(chosen, "log_file", "left_semi")
-        session_partial(batch, 0, self.gap_ms).write.mode("errorifexists").parquet(f"{root}/summary")
-        return attempt
-
-    def commit_batch(self, attempt: str) -> None:
-        """Record the attempt as done (atomic marker creation)."""
-        seq = len(workspace.list_names(self.spark, f"{self.state_dir}/commits"))
-        workspace.write_marker(self.spark, f"{self.state_dir}/commits/{seq:09d}", attempt)
-
-    def run(
-        self, lines: DataFrame, manifest: DataFrame, until: dt.datetime | None = None, files_per_batch: int = 200
-    ) -> int:
-        """Process every pending file in batches; returns the number of batches committed."""
-        batches = 0
-        while True:
-            files = self.next_batch(self.pending(manifest, until), files_per_batch)
-            if files is None:
-                return batches
-            self.commit_batch(self.write_batch(lines, files))
-            batches += 1
+        labelled = lines.join(chosen, "log_file", "inner")
+        summary = session_partial(labelled, 0, self.gap_ms, extra_keys=("batch",))
+        summary.write.mode("errorifexists").partitionBy("batch").parquet(f"{root}/summary")
+        return attempt, batches
+
+    def commit_batches(self, attempt: str, batches: list[int]) -> None:
+        """Record each batch as done, in order (one atomic marker each)."""
+        for b in batches:
+            seq = len(workspace.list_names(self.spark, f"{self.state_dir}/commits"))
+            body = json.dumps({"attempt": attempt, "batch": b})
+            workspace.write_marker(self.spark, f"{self.state_dir}/commits/{seq:09d}", body)
+
+    def run(self, lines: DataFrame, manifest: DataFrame, until: dt.datetime | None = None) -> int:
+        """Process every pending file; returns the number of batches committed."""
+        attempt, batches = self.write_batches(lines, manifest, until)
+        self.commit_batches(attempt, batches)
+        return len(batches)
 
     def sessions(self) -> DataFrame:
         """Sessions over all committed batches: start and end text, duration, hit count."""
-        attempts = self.committed_attempts()
-        if attempts:
-            parts = self.spark.read.parquet(*[f"{self.state_dir}/attempts/{a}/summary" for a in attempts])
+        paths = [
+            p for p in self._paths("summary") if workspace.exists(self.spark, p)
+        ]
+        if paths:
+            parts = self.spark.read.schema(BUCKET_SCHEMA).parquet(*paths)
         else:
             parts = self.spark.createDataFrame([], BUCKET_SCHEMA)
         return sessions_from_buckets(merge_bucket_partials(parts)).select(

@@ -158,15 +158,18 @@ BUCKET_SCHEMA = (
 )
 
 
-def session_partial(batch: DataFrame, batch_id: int = 0, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
-    """Per ``(client, bucket)`` summary of one batch's successful hits, with per-URL counts."""
-    parsed = parse_logs(batch.select(*LINE_KEY, "value"), columns=HIT_FILTER_COLUMNS, keep=LINE_KEY)
-    h = with_bucket(distinct_lines(successful_hits(parsed)), gap_ms)
-    per_url = h.groupBy("client_ip", "bucket", "url").agg(F.count(F.lit(1)).alias("n"))
-    urls = per_url.groupBy("client_ip", "bucket").agg(
-        F.collect_list(F.struct("url", F.col("n").alias("hits"))).alias("urls")
-    )
-    summary = h.groupBy("client_ip", "bucket").agg(
+def session_partial(
+    batch: DataFrame, batch_id: int = 0, gap_ms: int = DEFAULT_GAP_MS, extra_keys: tuple[str, ...] = ()
+) -> DataFrame:
+    """Per ``(extra_keys, client, bucket)`` summary of successful hits, with per-URL counts."""
+    keep = (*LINE_KEY, *extra_keys)
+    parsed = parse_logs(batch.select(*keep, "value"), columns=HIT_FILTER_COLUMNS, keep=keep)
+    ok = valid_lines(parsed).where((F.col("elb_status_code") == 200) & (F.col("backend_status_code") == 200))
+    h = with_bucket(distinct_lines(ok.select(*keep, "client_ip", "ts_raw", "ts", "ts_ms", "url")), gap_ms)
+    group = (*extra_keys, "client_ip", "bucket")
+    per_url = h.groupBy(*group, "url").agg(F.count(F.lit(1)).alias("n"))
+    urls = per_url.groupBy(*group).agg(F.collect_list(F.struct("url", F.col("n").alias("hits"))).alias("urls"))
+    summary = h.groupBy(*group).agg(
         F.count(F.lit(1)).alias("hits"),
         F.min("ts_ms").alias("first_ms"),
         F.max("ts_ms").alias("last_ms"),
@@ -175,7 +178,7 @@ def session_partial(batch: DataFrame, batch_id: int = 0, gap_ms: int = DEFAULT_G
         F.min(F.struct("ts", "ts_raw")).alias("first"),
         F.max(F.struct("ts", "ts_raw")).alias("last"),
     )
-    return summary.join(urls, ["client_ip", "bucket"], "inner")
+    return summary.join(urls, list(group), "inner")
 
 
 def merged_buckets(spark: SparkSession, out_dir: str) -> DataFrame:
