@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import truncate_to
 from ..operators import sessions
+from ..operators.sketches import frequent_items
 from .inputs import TIME_COLUMNS, hits
 
 # Relative standard deviation asked of the HyperLogLog++ distinct counts.
@@ -18,6 +19,9 @@ QUANTILE_ACCURACY = 10_000
 
 TOP_URLS = 20
 
+# Counters kept per task by the top-URL summary: estimates fall short by at most N / 2001.
+TOP_URL_COUNTERS = 2000
+
 
 def approx_distinct_clients_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Exact hits and estimated distinct clients per UTC hour (HyperLogLog++, combined map-side)."""
@@ -55,13 +59,19 @@ def approx_session_duration_quantiles(spark: SparkSession, folder: str) -> DataF
 
 
 def approx_top_urls(spark: SparkSession, folder: str, k: int = TOP_URLS) -> DataFrame:
-    """The ``k`` most requested URLs with their hit counts.
+    """The ``k`` most requested URLs with estimated hit counts, from one bounded pass.
 
-    Counts combine map-side per URL and ``TakeOrderedAndProject`` keeps a
-    bounded top-k per partition, so memory stays bounded; the counts are
-    exact, which is within any error bound asked of an estimate.
+    A Misra-Gries summary with ``TOP_URL_COUNTERS`` counters per task keeps
+    the shuffle to tasks times counters rows however many distinct URLs
+    there are; each estimate is at most ``N / (TOP_URL_COUNTERS + 1)``
+    below the true count.
     """
-    counts = hits(spark, folder, columns=("url",)).groupBy("url").agg(F.count(F.lit(1)).alias("est_hits"))
-    top = counts.orderBy(F.desc("est_hits"), F.asc("url")).limit(k)
-    w = Window.orderBy(F.desc("est_hits"), F.asc("url"))
-    return top.select(F.row_number().over(w).cast("int").alias("position"), "url", "est_hits")
+    summary = frequent_items(hits(spark, folder, columns=("url",)), "url", TOP_URL_COUNTERS)
+    top = summary.orderBy(F.desc("estimate"), F.asc("value")).limit(k)
+    w = Window.orderBy(F.desc("estimate"), F.asc("value"))
+    # The window runs over the k rows already chosen.
+    return top.select(
+        F.row_number().over(w).cast("int").alias("position"),
+        F.col("value").alias("url"),
+        F.col("estimate").alias("est_hits"),
+    )

@@ -510,12 +510,6 @@ SELECT CAST(start_ts AS DATE) AS day, client_ip, session_id, session_start, sess
 FROM sessions
 """
 
-APPROX_TOP_URLS_SQL = _WITH + """
-SELECT CAST(row_number() OVER (ORDER BY n DESC, url) AS INTEGER) AS position, url, n AS est_hits
-FROM (SELECT url, CAST(count(*) AS BIGINT) AS n FROM hits GROUP BY url)
-ORDER BY position LIMIT 20
-"""
-
 INCREMENTAL_SESSION_UPSERT_SQL = _WITH + """
 , hist AS (
   SELECT DISTINCT client_ip, session_start, session_end, duration_ms, hit_count, url_counts, run_id FROM session_history

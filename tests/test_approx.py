@@ -60,3 +60,21 @@ def test_top_urls_bounds(spark, folder):
     twentieth = sorted(counts.values(), reverse=True)[min(20, len(counts)) - 1]
     listed = {r.url for r in top}
     assert all(u in listed for u, n in counts.items() if n > twentieth + 0.002 * total)
+
+
+def test_frequent_items_error_bound_with_small_capacity(spark):
+    from sessionlens.operators.sketches import frequent_items
+
+    # A skewed made-up distribution: value i appears about 2000 / (i + 1) times.
+    rows = [(f"v{i}",) for i in range(300) for _ in range(max(1, 2000 // (i + 1)))]
+    df = spark.createDataFrame(rows, "url string").repartition(6)
+    n = len(rows)
+    capacity = 20
+    est = {r.value: r.estimate for r in frequent_items(df, "url", capacity).collect()}
+    truth = {}
+    for (v,) in rows:
+        truth[v] = truth.get(v, 0) + 1
+    for v, t in truth.items():
+        e = est.get(v, 0)
+        assert t - n / (capacity + 1) <= e <= t
+    assert max(est, key=est.get) == "v0"

@@ -68,7 +68,6 @@ CASES = [
     (tables.parsed_log_table_write, sql.PARSED_LOG_TABLE_WRITE_SQL),
     (tables.session_table_daily_overwrite, sql.SESSION_TABLE_DAILY_OVERWRITE_SQL),
     (tables.analyze_access_logs, sql.CLIENT_TIME_RANKING_SQL),
-    (approx.approx_top_urls, sql.APPROX_TOP_URLS_SQL),
     (approx.approx_distinct_urls_per_client, sql.APPROX_DISTINCT_URLS_PER_CLIENT_SQL),
     (tables.incremental_session_upsert, sql.INCREMENTAL_SESSION_UPSERT_SQL),
 ]
