@@ -37,6 +37,7 @@ def test_scan_plain_and_gzip(spark, scratch_dir):
 def test_corrupt_gzip_fails(spark, scratch_dir):
     root = os.path.join(scratch_dir, "in")
     os.makedirs(root)
+    # Deliberately corrupt gzip bytes, made up for the test.
     with open(os.path.join(root, "bad.log.gz"), "wb") as fh:
         fh.write(b"\x1f\x8b\x08\x00 this is not really gzip data")
     with pytest.raises(Exception):
