@@ -119,3 +119,42 @@ def upsert_run(
     days.update(_write_days(spark, root, attempt, rewritten))
     _commit(spark, root, run_id, days)
     return read_version(spark, root)
+
+
+def upsert_touched(
+    spark: SparkSession,
+    root: str,
+    new_rows: DataFrame,
+    touched: DataFrame,
+    run_id: int,
+    gap_ms: int = DEFAULT_GAP_MS,
+) -> None:
+    """Apply one micro-batch of a run: recompute only the clients it touched.
+
+    ``new_rows`` must hold *all* of this run's sessions of the ``touched``
+    clients (``client_ip`` rows). Their stored rows are recomputed from the
+    version committed before the run; every other client's rows are kept
+    from the newest version, which already holds this run's earlier batches.
+    Only end days from the touched clients' reach onward are rewritten, so a
+    replayed batch yields the same table.
+    """
+    base = _manifest(spark, root, before_run=run_id)
+    current = _manifest(spark, root)
+    if base is None or current is None:
+        raise ValueError(f"no table version older than run {run_id} under {root}")
+    attempt = uuid.uuid4().hex
+    staged = f"{root}/runs/{attempt}/new"
+    new_rows.write.mode("errorifexists").parquet(staged)
+    fresh = spark.read.parquet(staged)
+    earliest = fresh.agg(F.min("start_ms")).first()[0]
+    if earliest is None:
+        return
+    reach = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(earliest) - gap_ms)
+    cutoff = reach.date().isoformat()
+    clients = touched.select("client_ip").distinct()
+    kept = _read(spark, root, current, keep=lambda d: d >= cutoff).join(clients, "client_ip", "left_anti")
+    before = _read(spark, root, base, keep=lambda d: d >= cutoff).join(clients, "client_ip", "left_semi")
+    rewritten = kept.unionByName(upsert_sessions(before, fresh, run_id, gap_ms))
+    days = {d: p for d, p in current.items() if d < cutoff}
+    days.update(_write_days(spark, root, attempt, rewritten))
+    _commit(spark, root, run_id, days)

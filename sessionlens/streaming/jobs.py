@@ -231,10 +231,17 @@ def sessions_from_buckets(buckets: DataFrame) -> DataFrame:
     )
 
 
-def streamed_session_rows(spark: SparkSession, out_dir: str, run_id: int) -> DataFrame:
-    """Sessions so far in stored form (for the session table), with per-URL counts."""
-    buckets = merged_buckets(spark, out_dir)
+def streamed_session_rows(
+    spark: SparkSession, out_dir: str, run_id: int, clients: DataFrame | None = None
+) -> DataFrame:
+    """Sessions so far in stored form (for the session table), with per-URL counts.
+
+    With ``clients``, only those clients' partials are merged.
+    """
     parts = read_partials(spark, out_dir, BUCKET_SCHEMA)
+    if clients is not None:
+        parts = parts.join(clients, "client_ip", "left_semi")
+    buckets = merge_bucket_partials(parts)
     url_rows = parts.select("client_ip", "bucket", F.explode("urls").alias("u"))
     counts = (
         url_rows.join(buckets.select("client_ip", "bucket", "session_id"), ["client_ip", "bucket"], "inner")
@@ -243,7 +250,7 @@ def streamed_session_rows(spark: SparkSession, out_dir: str, run_id: int) -> Dat
         .groupBy("client_ip", "session_id")
         .agg(F.array_sort(F.collect_list(F.struct("url", "hits"))).alias("url_counts"))
     )
-    sess = streamed_sessions(spark, out_dir)
+    sess = sessions_from_buckets(buckets)
     return sess.join(counts, ["client_ip", "session_id"], "inner").select(
         "client_ip",
         "session_id",
@@ -261,16 +268,18 @@ def streamed_session_rows(spark: SparkSession, out_dir: str, run_id: int) -> Dat
 def session_table_refresher(
     table_root: str, out_dir: str, run_id: int, gap_ms: int = DEFAULT_GAP_MS
 ) -> Callable[[SparkSession, int], None]:
-    """An ``after_batch`` hook that upserts all sessions so far into the session table.
+    """An ``after_batch`` hook that upserts the batch's clients into the session table.
 
-    The table is recomputed from the version committed before this run plus
-    all partials so far and committed as a new version, so a session split
-    across batches is stored once, and replaying a batch yields the same table.
+    Only clients with lines in the batch are recomputed, from all their
+    partials so far and the table version committed before this run; a
+    session split across batches is therefore stored once, and replaying a
+    batch yields the same table.
     """
 
     def refresh(spark: SparkSession, batch_id: int) -> None:
-        new_rows = streamed_session_rows(spark, out_dir, run_id)
-        session_table.upsert_run(spark, table_root, new_rows, run_id, gap_ms)
+        batch = read_partials(spark, out_dir).where(F.col("batch") == batch_id).select("client_ip").distinct()
+        new_rows = streamed_session_rows(spark, out_dir, run_id, clients=batch)
+        session_table.upsert_touched(spark, table_root, new_rows, batch, run_id, gap_ms)
 
     return refresh
 
