@@ -103,6 +103,7 @@ def minute_partial(batch: DataFrame, batch_id: int = 0) -> DataFrame:
     cols = ("elb", "ts", "elb_status_code", "backend_status_code", "sent_bytes", "reject_reason")
     parsed = parse_logs(batch.select(*LINE_KEY, "value"), columns=cols, keep=LINE_KEY)
     v = distinct_lines(valid_lines(parsed).drop("reject_reason"))
+    # ``ok_requests`` counts the lines both the balancer and the backend answered with 200.
     ok = (F.col("elb_status_code") == 200) & (F.col("backend_status_code") == 200)
     return v.groupBy("elb", truncate_to("minute", F.col("ts")).alias("minute")).agg(
         F.count(F.lit(1)).alias("requests"),
@@ -159,12 +160,19 @@ BUCKET_SCHEMA = (
 
 
 def session_partial(
-    batch: DataFrame, batch_id: int = 0, gap_ms: int = DEFAULT_GAP_MS, extra_keys: tuple[str, ...] = ()
+    batch: DataFrame,
+    batch_id: int = 0,
+    gap_ms: int = DEFAULT_GAP_MS,
+    extra_keys: tuple[str, ...] = (),
+    status: int = 200,
 ) -> DataFrame:
-    """Per ``(extra_keys, client, bucket)`` summary of successful hits, with per-URL counts."""
+    """Per ``(extra_keys, client, bucket)`` summary of successful hits, with per-URL counts.
+
+    Successful means both statuses equal ``status``.
+    """
     keep = (*LINE_KEY, *extra_keys)
     parsed = parse_logs(batch.select(*keep, "value"), columns=HIT_FILTER_COLUMNS, keep=keep)
-    ok = valid_lines(parsed).where((F.col("elb_status_code") == 200) & (F.col("backend_status_code") == 200))
+    ok = valid_lines(parsed).where((F.col("elb_status_code") == status) & (F.col("backend_status_code") == status))
     h = with_bucket(distinct_lines(ok.select(*keep, "client_ip", "ts_raw", "ts", "ts_ms", "url")), gap_ms)
     group = (*extra_keys, "client_ip", "bucket")
     per_url = h.groupBy(*group, "url").agg(F.count(F.lit(1)).alias("n"))
