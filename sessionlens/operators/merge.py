@@ -28,6 +28,9 @@ from .sessions import DEFAULT_GAP_MS, bucket_summary, number_buckets
 # Stop with an error rather than loop forever on inconsistent input.
 MAX_ROUNDS = 64
 
+# Pointer-jumping hops per round.
+POINTER_HOPS = 2
+
 
 def file_pieces(hits: DataFrame, key: str = "client_ip", gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
     """Sessions formed within each ``log_file`` separately, one row per piece.
@@ -70,11 +73,13 @@ def _propagate(pieces: DataFrame, key: str, gap_ms: int) -> DataFrame:
     labelled = chained.withColumn("chain_label", F.min("label").over(Window.partitionBy(key, "b", "chain")))
     new = labelled.groupBy(key, "pid").agg(F.min("chain_label").alias("label2"))
     # Pointer jumping: also take the new label of the piece named by the new
-    # label, which roughly halves the remaining distance every round.
-    hop = new.select(key, F.col("pid").alias("label2"), F.col("label2").alias("label3"))
-    return new.join(hop, [key, "label2"], "left").select(
-        key, "pid", F.least("label2", F.coalesce("label3", "label2")).alias("label2")
-    )
+    # label, twice, so labels travel several links per round.
+    for _ in range(POINTER_HOPS):
+        hop = new.select(key, F.col("pid").alias("label2"), F.col("label2").alias("label3"))
+        new = new.join(hop, [key, "label2"], "left").select(
+            key, "pid", F.least("label2", F.coalesce("label3", "label2")).alias("label2")
+        )
+    return new
 
 
 def merge_pieces(
