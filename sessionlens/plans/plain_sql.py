@@ -659,3 +659,10 @@ SELECT CASE WHEN gap = 0 THEN CAST(0 AS BIGINT) ELSE CAST(1 AS BIGINT) << k END
   CAST(count(*) AS BIGINT) AS gaps, CAST(count(DISTINCT client_ip) AS BIGINT) AS clients
 FROM k GROUP BY 1
 """
+
+CLIENT_SESSION_PERCENTILES_SQL = _WITH + """
+SELECT client_ip, CAST(count(*) AS BIGINT) AS sessions,
+  quantile_cont(CAST(duration_ms AS DOUBLE), 0.5) AS median_ms,
+  quantile_cont(CAST(duration_ms AS DOUBLE), 0.9) AS p90_ms
+FROM sessions GROUP BY client_ip
+"""

@@ -438,3 +438,18 @@ def inter_hit_gap_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def session_merge_fixpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions built per delivered file, then merged across files until nothing merges."""
     return merge.merged_sessions(hits(spark, folder, columns=TEXT_COLUMNS))
+
+
+def client_session_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per client: sessions, and the median and 90th percentile of its session durations (ms).
+
+    Percentiles interpolate linearly between neighbouring durations. A
+    client's sessions are bounded by its time span divided by the gap, so
+    the exact per-client percentile stays small however busy the client is.
+    """
+    stats = sessions.session_stats(hits(spark, folder, columns=TIME_COLUMNS))
+    return stats.groupBy("client_ip").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.percentile(F.col("duration_ms").cast("double"), 0.5).alias("median_ms"),
+        F.percentile(F.col("duration_ms").cast("double"), 0.9).alias("p90_ms"),
+    )

@@ -50,6 +50,7 @@ CASES = [
     (sessions.client_session_lookup, sql.CLIENT_SESSION_LOOKUP_SQL),
     (sessions.events_table_sessions, sql.EVENTS_TABLE_SESSIONS_SQL),
     (sessions.inter_hit_gap_histogram, sql.INTER_HIT_GAP_HISTOGRAM_SQL),
+    (sessions.client_session_percentiles, sql.CLIENT_SESSION_PERCENTILES_SQL),
     (traffic.requests_per_minute, sql.REQUESTS_PER_MINUTE_SQL),
     (traffic.hourly_lb_rollup, sql.HOURLY_LB_ROLLUP_SQL),
     (traffic.method_status_cube, sql.METHOD_STATUS_CUBE_SQL),
