@@ -34,15 +34,21 @@ def minute_load(valid: DataFrame) -> DataFrame:
 
 
 def hourly_lb_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests, distinct clients and 5xx errors per balancer and hour, per balancer, and overall."""
+    """Requests, distinct clients and 5xx errors per balancer and hour, per balancer, and overall.
+
+    Lines are first reduced to one row per (balancer, hour, client), combining
+    map-side; only those rows are expanded over the three grouping sets for
+    the distinct-client counts.
+    """
     v = valid_rows(spark, folder, ("elb", "ts", "client_ip", "elb_status_code"))
-    return (
-        v.rollup("elb", truncate_to("hour", F.col("ts")).alias("hour"))
-        .agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.countDistinct("client_ip").alias("clients"),
-            F.count(F.when(F.col("elb_status_code") >= 500, 1)).alias("errors"),
-        )
+    per_client = v.groupBy("elb", truncate_to("hour", F.col("ts")).alias("hour"), "client_ip").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("elb_status_code") >= 500, 1)).alias("e"),
+    )
+    return per_client.rollup("elb", "hour").agg(
+        F.sum("n").cast("bigint").alias("requests"),
+        F.countDistinct("client_ip").alias("clients"),
+        F.sum("e").cast("bigint").alias("errors"),
     )
 
 
