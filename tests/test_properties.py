@@ -82,3 +82,14 @@ def test_session_window_finds_the_same_sessions(spark, hits):
     assert sorted((r.client_ip, r.n, r.d) for r in windowed) == sorted(
         (r.client_ip, r.hit_count, r.duration_ms) for r in bucketed
     )
+
+
+def test_gap_sweep_sessions_never_increase(spark, data_root):
+    import os
+
+    from sessionlens.plans.sessions import session_gap_sweep
+
+    rows = sorted(session_gap_sweep(spark, os.path.join(data_root, "odd")).collect(), key=lambda r: r.gap_ms)
+    counts = [r.sessions for r in rows]
+    assert counts == sorted(counts, reverse=True)
+    assert all(r.max_ms <= r.total_ms for r in rows)
