@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm import language, mixing, personal_data, quality, url_filter
+from sessionlens.llm import exact_copies, language, line_dedup, mixing, packing, personal_data, quality, url_filter
 from sessionlens.llm.samples import id_fold
 from sessionlens.sources.tables import read_table
 
@@ -30,6 +32,21 @@ def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(read_table(spark, folder, "pages"), SITE_RULES)
 
 
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are copies of which, apart from their white space."""
+    return exact_copies.find_copies(read_table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each document's tokens go in training sequences of 2048.
+
+    ``tokenizers`` is the folder with ``byte_bpe_50k.json``; by default the
+    environment variable TOKENIZER_DIR names it.
+    """
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(read_table(spark, folder, "documents"), file)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from four fifths of those that name theirs."""
     docs = read_table(spark, folder, "documents").withColumn("held_out", id_fold(F.col("doc_id"), 5) == 0)
@@ -44,6 +61,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each document an earlier document already holds, and a digest of the rest."""
+    kept = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, learned from two thirds of the labelled ones."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
