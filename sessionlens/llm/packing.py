@@ -161,7 +161,7 @@ def pack_documents(
         high = group["_group"].to_numpy() << 32
         return group.drop(columns="_group").assign(sequence_id=high + sequence, offset=offset)
 
-    schema = StructType(list(pieces.schema)).add("sequence_id", "bigint").add("offset", "bigint")
+    schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
     packed = (
         pieces.where(~full)
         .withColumn("_group", F.pmod(F.xxhash64("row"), F.lit(groups)).cast("long"))

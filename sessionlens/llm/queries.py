@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm import exact_copies, language, line_dedup, mixing, packing, personal_data, quality, url_filter
+from sessionlens.llm import (
+    exact_copies,
+    language,
+    line_dedup,
+    mixing,
+    near_texts,
+    near_vectors,
+    packing,
+    personal_data,
+    quality,
+    url_filter,
+)
 from sessionlens.llm.samples import id_fold
 from sessionlens.sources.tables import read_table
 
@@ -61,6 +72,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Which embeddings of the same label are near-duplicates of each other."""
+    return near_vectors.link_vectors(read_table(spark, folder, "embeddings"))
+
+
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines of each document an earlier document already holds, and a digest of the rest."""
     kept = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
@@ -80,6 +96,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def near_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near-duplicates of each other, by their runs of five words."""
+    return near_texts.link_texts(read_table(spark, folder, "documents"))
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds personal data, with counts and a digest of the plain kinds."""
     docs = read_table(spark, folder, "documents")

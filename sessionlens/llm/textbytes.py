@@ -79,3 +79,27 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     powers[1:] = _UNBASE
     hashes = (sums[ends] - sums[starts]) * np.cumprod(powers)[starts]
     return starts, mixed(hashes + (ends - starts).astype(np.uint64))
+
+
+def shingles(data: np.ndarray, offsets: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of ``size`` words of each text, as sorted hashes, and where each text's start.
+
+    A text with fewer words has all of them as its one shingle; without words it has none.
+    """
+    starts, word = words(data, offsets)
+    first = np.searchsorted(starts, offsets)
+    count = np.diff(first)
+    number = np.where(count > size, count - size + 1, np.minimum(count, 1))
+    text = np.repeat(np.arange(len(count)), number)
+    at = np.arange(len(text)) + np.repeat(first[:-1] - np.cumsum(number) + number, number)
+    hashes = np.zeros(len(text), np.uint64)
+    word = np.append(word, np.zeros(size, np.uint64))
+    for step in range(size):
+        inside = at + step < first[1:][text]
+        hashes = hashes * np.uint64(_BASE) + np.where(inside, word[at + step], np.uint64(0))
+    hashes = mixed(hashes)
+    order = np.lexsort((hashes, text))
+    hashes, text = hashes[order], text[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+    return hashes[new], np.searchsorted(text[new], np.arange(len(count) + 1))
