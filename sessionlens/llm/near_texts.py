@@ -11,6 +11,7 @@ tokens form loose clusters, and within these the links are confirmed on full set
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ _FACTORS = np.random.default_rng(8).integers(0, 1 << 62, TOKENS, dtype=np.uint64
 
 
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
-    """``_id, _size`` of the shingle set, ``_k1, _k2`` that stand for it, and its ``_tokens``."""
+    """``_id, _size`` of the shingle set, ``_k1, _k2`` that stand for it, its ``_tokens``, and their last bytes, ``_short``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,13 +50,14 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
                 key, token = np.concatenate(keys).astype(np.int64), np.concatenate(tokens).view(np.int32)
                 lists = pa.FixedSizeListArray.from_arrays(token.ravel(), TOKENS).cast(pa.list_(pa.int32()))
                 size = pa.array(np.concatenate(sizes).astype(np.int64))
+                short = pa.array([row.tobytes() for row in token.astype(np.uint8)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), size, pa.array(key[:, 0].copy()), pa.array(key[:, 1].copy()), lists],
-                    ["_id", "_size", "_k1", "_k2", "_tokens"],
+                    [batch.column(0), size, pa.array(key[:, 0].copy()), pa.array(key[:, 1].copy()), lists, short],
+                    ["_id", "_size", "_k1", "_k2", "_tokens", "_short"],
                 )
 
     kind = docs.schema["_id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"_id {kind}, _size bigint, _k1 bigint, _k2 bigint, _tokens array<int>")
+    return docs.mapInArrow(sign, f"_id {kind}, _size bigint, _k1 bigint, _k2 bigint, _tokens array<int>, _short binary")
 
 
 def _children(path: Column) -> Column:
@@ -66,31 +68,38 @@ def _children(path: Column) -> Column:
 
 
 def _alike(texts: DataFrame, trees: int, limit: int, deepest: int, at_least: float) -> DataFrame:
-    """Links ``a, b`` between texts of the trees' nodes that have about ``at_least`` of their tokens in common."""
-    level = texts.select("_node", "_tokens", F.explode(F.array(*[F.lit(n).cast("long") for n in range(trees)])).alias("_path"))
-    compared, links = None, None
+    """Links ``a, b`` between texts of the trees' nodes that have about ``at_least`` of their tokens in common.
+
+    A large node that keeps more than half of its parent's texts, or is ``deepest``,
+    holds texts that branching doesn't part; they are linked as they are, unseen.
+    """
+    roots = F.explode(F.array(*[F.lit(n).cast("long") for n in range(trees)]))
+    level = texts.select("_node", "_tokens", roots.alias("_path"), F.lit(None).cast("long").alias("_from"))
+    leaves, links = [], []
     for depth in range(1, deepest + 1):
-        members = stored(level.select("_node", _children(F.col("_path")).alias("_path")), "tree-level")
+        members = stored(level.select("_node", "_from", _children(F.col("_path")).alias("_path")), "tree-level")
         sizes = stored(
-            members.groupBy("_path").agg(F.count("*").alias("_size"), F.min("_node").alias("_first")).where("_size > 1"),
+            members.groupBy("_path")
+            .agg(F.count("*").alias("_size"), F.min("_node").alias("_first"), F.max("_from").alias("_from"))
+            .where("_size > 1"),
             "tree-nodes",
         )
-        small = members.join(sizes.where(F.col("_size") <= limit), "_path").select("_path", "_node")
-        compared = small if compared is None else compared.unionByName(small)
+        members = members.drop("_from")
+        leaves.append(members.join(sizes.where(F.col("_size") <= limit), "_path").select("_path", "_node"))
         large = sizes.where(F.col("_size") > limit)
+        parting = F.coalesce(2 * F.col("_size") <= F.col("_from"), F.lit(True)) & F.lit(depth < deepest)
+        links.append(members.join(large.where(~parting), "_path").select(F.col("_node").alias("a"), F.col("_first").alias("b")))
+        large = large.where(parting)
         if large.isEmpty():
             break
-        if depth == deepest:
-            # Texts that shared all tokens on so long a path are clustered as they are.
-            links = members.join(large, "_path").select(F.col("_node").alias("a"), F.col("_first").alias("b"))
-        else:
-            level = members.join(large, "_path").select("_path", "_node").join(texts, "_node")
+        level = members.join(large.select("_path", F.col("_size").alias("_from")), "_path").join(texts, "_node")
+    compared = reduce(DataFrame.unionByName, leaves)
     compared = stored(compared, "tree-leaves")
     bins = max(1, compared.count() // 10_000)
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("_path", "ascending"), ("_node", "ascending")])
-        tokens = table.column("_tokens").combine_chunks().flatten().to_numpy().reshape(-1, TOKENS)
+        tokens = np.frombuffer(b"".join(table.column("_short").to_pylist()), np.uint8).reshape(-1, TOKENS)
         found = []
         for a, b in pairs_within(runs(table.column("_path").to_numpy()), 1 << 15):
             close = (tokens[a] == tokens[b]).sum(axis=1) >= at_least * TOKENS
@@ -104,11 +113,11 @@ def _alike(texts: DataFrame, trees: int, limit: int, deepest: int, at_least: flo
     kind = texts.schema["_node"].dataType.simpleString()
     near = (
         compared.withColumn("_bin", F.pmod(F.xxhash64("_path"), F.lit(bins)))
-        .join(texts.select("_node", "_tokens"), "_node")
+        .join(texts.select("_node", "_short"), "_node")
         .groupBy("_bin")
         .applyInArrow(compare, f"a {kind}, b {kind}")
     )
-    return near if links is None else near.unionByName(links)
+    return reduce(DataFrame.unionByName, links, near)
 
 
 def _confirmed(parts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -161,7 +170,7 @@ def link_texts(
     percent: int = 75,
     words: int = 5,
     trees: int = 4,
-    limit: int = 1000,
+    limit: int = 200,
     deepest: int = 5,
     block: int = 400,
     id_col: str = "doc_id",
@@ -184,17 +193,17 @@ def link_texts(
     texts = stored(
         sets.where("_size > 0 AND _id IS NOT NULL")
         .groupBy("_k1", "_k2")
-        .agg(F.min("_id").alias("_node"), F.first("_tokens").alias("_tokens")),
+        .agg(F.min("_id").alias("_node"), F.first("_tokens").alias("_tokens"), F.first("_short").alias("_short")),
         "distinct-sets",
     )
-    near = connected(_alike(texts.select("_node", "_tokens"), trees, limit, deepest, 0.5))
+    near = connected(_alike(texts.select("_node", "_tokens", "_short"), trees, limit, deepest, 0.5))
     clusters = near.select(F.col("node").alias("_node"), F.col("root").alias("_cluster")).unionByName(
         near.select(F.col("root").alias("_node"), F.col("root").alias("_cluster")).distinct()
     )
     sizes = clusters.groupBy("_cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("_blocks"))
-    members = stored(
-        source.join(clusters.join(sizes, "_cluster"), F.col("_id") == F.col("_node")).drop("_id"), "cluster-texts"
-    )
+    # Clusters grow with the corpus, so they are never sent whole to where the texts are.
+    clustered = clusters.join(sizes, "_cluster").hint("merge")
+    members = stored(source.join(clustered, F.col("_id") == F.col("_node")).drop("_id"), "cluster-texts")
     mine = F.pmod(F.xxhash64("_node"), F.col("_blocks")).cast("int")
     every = F.sequence(F.lit(0), F.col("_blocks") - 1)
     blocks = members.withColumn("_i", F.explode(F.when(F.col("_node") == F.col("_cluster"), every).otherwise(F.array(mine))))
