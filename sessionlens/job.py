@@ -11,14 +11,13 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from . import workspace
 from .operators import reports, sessions
 from .operators.parse import HIT_FILTER_COLUMNS, distinct_lines, parse_logs, successful_hits
 from .operators.sessions import DEFAULT_GAP_MS
-from .plans.inputs import spread_if_coarse
-from .sinks.files import write_ranking, write_session_report
+from .plans.inputs import spread_lines
+from .sinks.files import read_ranking, write_ranking, write_session_report
 from .sources.logfiles import read_log_files
 
 REPORT_DIR = "session_report"
@@ -41,7 +40,7 @@ def analyze_lines(
     if workspace.exists(spark, out_dir):
         raise FileExistsError(f"output folder already exists: {out_dir}")
     keys = tuple(c for c in ("log_file", "line_no") if c in lines.columns)
-    parsed = parse_logs(spread_if_coarse(lines), columns=HIT_FILTER_COLUMNS, keep=keys)
+    parsed = parse_logs(spread_lines(lines), columns=HIT_FILTER_COLUMNS, keep=keys)
     hits = successful_hits(parsed, status=status, keys=keys)
     if "line_no" in keys:
         hits = distinct_lines(hits)
@@ -62,14 +61,3 @@ def analyze_log_files(
 ) -> DataFrame:
     """Run the job over a folder of plain or gzip-compressed log files."""
     return analyze_lines(spark, read_log_files(spark, input_root), out_dir, gap_ms, status, single_file)
-
-
-def read_ranking(spark: SparkSession, path: str) -> DataFrame:
-    """Parse a written ranking back into ``client_ip, total_session_ms``, in rank order."""
-    text = spark.read.text(path)
-    pattern = r"^\((-?\d+),(.*)\)$"
-    parsed = text.select(
-        F.regexp_extract("value", pattern, 2).alias("client_ip"),
-        F.regexp_extract("value", pattern, 1).cast("bigint").alias("total_session_ms"),
-    )
-    return parsed.orderBy(F.desc("total_session_ms"), F.asc("client_ip"))

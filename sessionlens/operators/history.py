@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import instant_from_ntz
-from .reports import bucket_lists
-from .sessions import DEFAULT_GAP_MS
+from .reports import session_url_counts
+from .sessions import DEFAULT_GAP_MS, bucket_summary, number_buckets
 
 STORED_COLUMNS = ("client_ip", "session_start", "session_end", "duration_ms", "hit_count", "url_counts", "run_id")
 
@@ -58,21 +58,21 @@ def new_session_rows(
 ) -> DataFrame:
     """This run's sessions in stored form, plus ``session_id``, ``start_ms`` and ``end_ms``.
 
-    Bounds and per-URL counts both come from one per-bucket aggregation, so
-    the lines are parsed once.
+    URLs are counted per client, bucket and URL before any shuffle; no hit is
+    collected.
     """
-    numbered = bucket_lists(hits, keys, gap_ms, ("url",))
+    bounds = [F.min("ts").alias("_first"), F.max("ts").alias("_last")]
+    numbered = number_buckets(bucket_summary(hits.select(*keys, "ts_ms", "ts"), keys, gap_ms, extra=bounds), keys, gap_ms)
     stats = numbered.groupBy(*keys, "session_id").agg(
-        F.min("_first")["ts"].alias("start_ts"),
-        F.max("_last")["ts"].alias("end_ts"),
+        F.min("_first").alias("start_ts"),
+        F.max("_last").alias("end_ts"),
         F.min("first_ms").alias("start_ms"),
         F.max("last_ms").alias("end_ms"),
         F.sum("hits").cast("bigint").alias("hit_count"),
     )
     counts = (
-        numbered.select(*keys, "session_id", F.explode("part").alias("h"))
-        .groupBy(*keys, "session_id", F.col("h.url").alias("url"))
-        .agg(F.count(F.lit(1)).alias("hits"))
+        session_url_counts(hits, keys, gap_ms)
+        .withColumnRenamed("hit_count", "hits")
         .groupBy(*keys, "session_id")
         .agg(F.array_sort(F.collect_list(F.struct("url", "hits"))).alias("url_counts"))
     )

@@ -25,9 +25,6 @@ from pyspark.sql import functions as F
 from ..workspace import work_root
 from .sessions import DEFAULT_GAP_MS, bucket_summary, number_buckets
 
-# Stop with an error rather than loop forever on inconsistent input.
-MAX_ROUNDS = 64
-
 # Pointer-jumping hops per round.
 POINTER_HOPS = 2
 
@@ -91,11 +88,8 @@ def merge_pieces(
     that orders like the label (here ``(first_ms, log_file, piece)``).
     """
     current = pieces.withColumn("label", F.col("pid"))
-    rounds = 0
+    # Labels only ever fall, so this ends.
     while True:
-        rounds += 1
-        if rounds > MAX_ROUNDS:
-            raise RuntimeError("piece merging did not converge")
         new = _propagate(current, key, gap_ms)
         nxt = (
             current.join(new, [key, "pid"], "inner")

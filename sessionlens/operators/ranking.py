@@ -1,10 +1,10 @@
 """Competition and dense ranks over a large table without a single-task window.
 
 A global ``rank()`` window sends every row to one task. Here rows are first
-reduced to distinct values with their multiplicity, range-partitioned by
-value (descending), numbered inside each partition, and shifted by the
-totals of all earlier partitions. Only one row per partition (a few hundred
-at most) is ranked globally.
+reduced to distinct values with their multiplicity. The values are numbered
+inside ranges of a fixed width and shifted by the totals of all higher ranges.
+Only one row per range is ordered globally. Ranges depend on the values alone, so
+ranks don't depend on how Spark splits or repeats the work.
 """
 
 from __future__ import annotations
@@ -12,29 +12,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Range partitions used to spread the distinct values.
-RANK_PARTITIONS = 64
+# Width of the ranges: about 17 minutes of session time in milliseconds.
+RANGE_WIDTH = 1 << 20
 
 
-def descending_ranks(df: DataFrame, value: str, partitions: int = RANK_PARTITIONS) -> DataFrame:
-    """Add ``rank`` (1 + rows with a larger value) and ``dense_rank`` (1 + larger distinct values)."""
+def descending_ranks(df: DataFrame, value: str, width: int = RANGE_WIDTH) -> DataFrame:
+    """Add ``rank`` (1 + rows with a larger value) and ``dense_rank`` (1 + larger distinct values) of whole numbers."""
     per_value = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    spread = per_value.repartitionByRange(partitions, F.desc(value)).withColumn("_pid", F.spark_partition_id())
-    inside = Window.partitionBy("_pid").orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    spread = per_value.withColumn("_range", F.floor(F.col(value) / F.lit(width)))
+    inside = Window.partitionBy("_range").orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
     local = spread.select(
         value,
-        "_pid",
+        "_range",
         F.coalesce(F.sum("_n").over(inside), F.lit(0)).alias("_rows_before"),
         F.count(F.lit(1)).over(inside).alias("_values_before"),
     )
-    totals = spread.groupBy("_pid").agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_values"))
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = spread.groupBy("_range").agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_values"))
+    higher = Window.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_pid",
-        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_row_offset"),
-        F.coalesce(F.sum("_values").over(earlier), F.lit(0)).alias("_value_offset"),
+        "_range",
+        F.coalesce(F.sum("_rows").over(higher), F.lit(0)).alias("_row_offset"),
+        F.coalesce(F.sum("_values").over(higher), F.lit(0)).alias("_value_offset"),
     )
-    ranks = local.join(F.broadcast(offsets), "_pid", "inner").select(
+    ranks = local.join(offsets, "_range", "inner").select(
         value,
         (F.col("_row_offset") + F.col("_rows_before") + 1).cast("int").alias("rank"),
         (F.col("_value_offset") + F.col("_values_before") + 1).cast("int").alias("dense_rank"),

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .sessions import DEFAULT_GAP_MS, bucket_sessions, bucket_summary, number_buckets, with_bucket
+from .sessions import DEFAULT_GAP_MS, bucket_sessions, with_bucket
 
 
 def session_url_counts(
@@ -43,21 +43,22 @@ def bucket_lists(
 ) -> DataFrame:
     """Per ``(keys, bucket)``: bounds, first/last ``(ts, ts_raw)``, and hits as structs of ``fields``, sorted.
 
-    Numbered into sessions. One aggregation over the hits feeds every
-    record-style report, so the lines are parsed once per query.
+    Numbered into sessions. The numbering looks at narrow bucket rows only; the
+    lists join it on key and bucket, so a busy client's hits stay spread out.
     """
     cols = list(dict.fromkeys([*keys, "ts_ms", "ts", "ts_raw", *fields]))
-    summary = bucket_summary(
-        hits.select(*cols),
-        keys,
-        gap_ms,
-        extra=[
+    lists = (
+        with_bucket(hits.select(*cols), gap_ms)
+        .groupBy(*keys, "bucket")
+        .agg(
+            F.min("ts_ms").alias("first_ms"),
+            F.max("ts_ms").alias("last_ms"),
             F.min(F.struct("ts", "ts_raw")).alias("_first"),
             F.max(F.struct("ts", "ts_raw")).alias("_last"),
             F.array_sort(F.collect_list(F.struct(*fields))).alias("part"),
-        ],
+        )
     )
-    return number_buckets(summary, keys, gap_ms)
+    return lists.join(bucket_sessions(hits, keys, gap_ms), [*keys, "bucket"], "inner")
 
 
 def lists_by_session(numbered: DataFrame, keys: Sequence[str] = ("client_ip",)) -> DataFrame:
@@ -124,18 +125,9 @@ def session_url_report(
     """Typed session report, keeping the URL entries for exact text output.
 
     ``keys, session_id, session_start, session_end, entries, all_urls``.
-    Both the ordered URL list and the per-URL counts come from one per-bucket
-    aggregation: the counts by exploding the bucket lists and re-counting.
     """
-    numbered = bucket_lists(hits, keys, gap_ms, ("ts", "url"))
-    lists = lists_by_session(numbered, keys)
-    counts = (
-        numbered.select(*keys, "session_id", F.explode("part").alias("h"))
-        .groupBy(*keys, "session_id", F.col("h.url").alias("url"))
-        .agg(F.count(F.lit(1)).alias("hit_count"))
-        .groupBy(*keys, "session_id")
-        .agg(F.array_sort(F.collect_list(F.struct("url", "hit_count"))).alias("entries"))
-    )
+    lists = lists_by_session(bucket_lists(hits, keys, gap_ms, ("ts", "url")), keys)
+    counts = session_url_entries(hits, keys, gap_ms)
     return lists.join(counts, [*keys, "session_id"], "inner").select(
         *keys,
         "session_id",

@@ -3,7 +3,8 @@
 Each task keeps at most ``capacity`` counters for the values it reads:
 counts of a new Arrow batch are added to the counters, and whenever more
 than ``capacity`` remain, the ``(capacity + 1)``-th largest count is
-subtracted from all of them and non-positive ones are dropped. Each task
+subtracted from all of them and the largest ``capacity`` stay, also at zero, so
+that a flat distribution still has candidates. Each task
 then emits at most ``capacity`` rows, which Spark shuffles and sums per
 value. The merged estimate of a value never exceeds its true count and
 falls short of it by at most ``N / (capacity + 1)`` for ``N`` input rows
@@ -26,8 +27,7 @@ def _prune(counts: pd.Series, capacity: int) -> pd.Series:
         return counts
     ordered = counts.sort_values(ascending=False, kind="stable")
     cut = ordered.iloc[capacity]
-    kept = ordered.iloc[:capacity] - cut
-    return kept[kept > 0]
+    return ordered.iloc[:capacity] - cut
 
 
 def frequent_items(df: DataFrame, column: str, capacity: int) -> DataFrame:

@@ -10,8 +10,8 @@ from ..operators import sessions
 from ..operators.sketches import frequent_items
 from .inputs import TIME_COLUMNS, hits
 
-# Relative standard deviation asked of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
+# Size of the HyperLogLog sketches (log2 of their slots); small hours are counted exactly.
+SKETCH_SIZE = 14
 
 # Quantiles of session duration reported, and the sketch accuracy (rank error 1/accuracy).
 DURATION_QUANTILES = (0.5, 0.9, 0.99)
@@ -24,10 +24,10 @@ TOP_URL_COUNTERS = 2000
 
 
 def approx_distinct_clients_per_hour(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact hits and estimated distinct clients per UTC hour (HyperLogLog++, combined map-side)."""
+    """Exact hits and estimated distinct clients per UTC hour (HyperLogLog sketches, combined map-side)."""
     return hits(spark, folder, columns=("client_ip", "ts")).groupBy(truncate_to("hour", F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("hits"),
-        F.approx_count_distinct("client_ip", DISTINCT_RSD).cast("double").alias("approx_clients"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("client_ip", F.lit(SKETCH_SIZE))).cast("double").alias("approx_clients"),
     )
 
 

@@ -24,27 +24,31 @@ from ..sources.tables import log_lines
 LINE_KEY = ("log_file", "line_no")
 
 
-def spread_if_coarse(lines: DataFrame) -> DataFrame:
-    """Spread lines over the cluster when the scan gives fewer tasks than cores.
+# Session setting that asks for :func:`spread_lines`; off by default.
+SPREAD_SETTING = "spark.sessionlens.spreadLines"
+
+
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread lines over the cluster if the session sets ``spark.sessionlens.spreadLines=true``.
 
     Few large Parquet row groups or gzip files leave the line regex to a
     handful of tasks. With a line key the lines are hash-partitioned on it,
     which already satisfies the later de-duplicating aggregate (its grouping
     columns include the key), so the shuffle replaces rather than adds one;
-    without one (raw files) they are spread round-robin. Inputs with enough
-    splits are left untouched.
+    without one (raw files) they are spread round-robin. Worth it only for inputs
+    with far fewer splits than the cluster has cores.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
+    if lines.sparkSession.conf.get(SPREAD_SETTING, "false") != "true":
         return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
     if all(c in lines.columns for c in LINE_KEY):
         return lines.repartition(cores, *LINE_KEY)
     return lines.repartition(cores)
 
 
 def line_input(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw line table, spread over the cluster when its scan is too coarse."""
-    return spread_if_coarse(log_lines(spark, folder))
+    """The raw line table, spread over the cluster if the session asks for it."""
+    return spread_lines(log_lines(spark, folder))
 
 
 def unique_lines(spark: SparkSession, folder: str) -> DataFrame:

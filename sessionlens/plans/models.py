@@ -2,8 +2,8 @@
 
 The session predictors are medians (the value minimising mean absolute
 error), conditioned on what is known when a session starts: the client's
-own earlier sessions, or else the kind of page it landed on. How much client
-history to trust is chosen on the last training day, with earlier days as
+own training sessions, or else the kind of page it landed on. How many sessions a
+client needs for that is chosen on the last training day, with earlier days as
 training. The load
 forecast blends recent minutes with the same time a day earlier; its blend
 weight is chosen on the day before the forecast day, never on the day
@@ -30,9 +30,11 @@ SPLIT_AT = dt.datetime(2024, 3, 10)
 # with the days before it as training, never on the sessions being predicted.
 VALIDATION_DAYS = 1
 
-# Candidate settings: a client needs this many earlier sessions before its
-# own median is trusted, and its median looks back at most this many sessions.
-CLIENT_SETTINGS = ((3, 20), (5, 20), (10, 60), (20, 60), (10**9, 1))
+# Candidates for how many training sessions a client needs before its own median is trusted.
+CLIENT_MINIMUMS = (3, 5, 10, 20, 10**9)
+
+# Accuracy of the medians: a rank error of at most one in so many, in bounded memory.
+MEDIAN_ACCURACY = 1000
 
 # A landing-page kind needs this many training sessions to get its own median.
 MIN_KIND_SESSIONS = 20
@@ -81,27 +83,20 @@ def median_predictions(
     out: str,
     floor: float = 0.0,
     min_client_sessions: int = 10,
-    lookback: int = 60,
     train_flag: str = "is_train",
 ) -> DataFrame:
     """Predict ``target`` for sessions not flagged as training.
 
-    Client median over its previous ``lookback`` sessions (they ended before
-    this one started) once it has ``min_client_sessions`` of them, else the
-    landing-kind median, else the global median; kind and global medians use
-    training sessions only.
+    The median of all training sessions of the client once it has
+    ``min_client_sessions`` of them, else of the landing kind, else of all.
     """
     t = F.col(target).cast("double")
-    back = Window.partitionBy("client_ip").orderBy("session_id").rowsBetween(-lookback, -1)
-    with_history = features.select(
-        "*",
-        F.percentile(t, 0.5).over(back).alias("_client_median"),
-        F.count(F.lit(1)).over(back).alias("_client_n"),
-    )
+    median = F.percentile_approx(t, 0.5, MEDIAN_ACCURACY)
     train = features.where(F.col(train_flag))
-    kinds = train.groupBy("kind").agg(F.percentile(t, 0.5).alias("_kind_median"), F.count(F.lit(1)).alias("_kind_n"))
-    overall = train.agg(F.percentile(t, 0.5)).first()[0]
-    test = with_history.where(~F.col(train_flag)).join(kinds, "kind", "left")
+    clients = train.groupBy("client_ip").agg(median.alias("_client_median"), F.count(F.lit(1)).alias("_client_n"))
+    kinds = train.groupBy("kind").agg(median.alias("_kind_median"), F.count(F.lit(1)).alias("_kind_n"))
+    overall = train.agg(median).first()[0]
+    test = features.where(~F.col(train_flag)).join(clients, "client_ip", "left").join(kinds, "kind", "left")
     guess = (
         F.when(F.col("_client_n") >= min_client_sessions, F.col("_client_median"))
         .when(F.col("_kind_n") >= MIN_KIND_SESSIONS, F.col("_kind_median"))
@@ -112,28 +107,27 @@ def median_predictions(
     )
 
 
-def choose_settings(features: DataFrame, target: str, floor: float) -> tuple[int, int]:
-    """The client settings with the lowest mean absolute error on the validation days."""
+def choose_minimum(features: DataFrame, target: str, floor: float) -> int:
+    """The number of client sessions with the lowest mean absolute error on the validation days."""
     start = SPLIT_AT - dt.timedelta(days=VALIDATION_DAYS)
     early = features.where(F.col("is_train")).withColumn(
         "is_fit", F.col("start_ts") < F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
     )
     scores = []
-    for min_n, lookback in CLIENT_SETTINGS:
-        pred = median_predictions(early, target, "_p", floor, min_n, lookback, train_flag="is_fit")
+    for min_n in CLIENT_MINIMUMS:
+        pred = median_predictions(early, target, "_p", floor, min_n, train_flag="is_fit")
         mae = pred.agg(F.avg(F.abs(F.col("_p") - F.col(target)))).first()[0]
-        scores.append((float("inf") if mae is None else mae, min_n, lookback))
-    _, min_n, lookback = min(scores)
-    return min_n, lookback
+        scores.append((float("inf") if mae is None else mae, min_n))
+    return min(scores)[1]
 
 
 def predict_sessions(spark: SparkSession, folder: str, target: str, out: str, floor: float) -> DataFrame:
-    """Choose settings on validation days, then predict every session after the split."""
+    """Choose the client minimum on validation days, then predict every session after the split."""
     path = workspace.fresh_dir(spark, "session-features")
     session_features(spark, folder).write.parquet(path)
     features = spark.read.parquet(path)
-    min_n, lookback = choose_settings(features, target, floor)
-    return median_predictions(features, target, out, floor, min_n, lookback).select("client_ip", "session_id", out)
+    min_n = choose_minimum(features, target, floor)
+    return median_predictions(features, target, out, floor, min_n).select("client_ip", "session_id", out)
 
 
 def session_length_prediction(spark: SparkSession, folder: str) -> DataFrame:

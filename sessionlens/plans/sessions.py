@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .. import workspace
 from ..functions.parsing import ntz_from_millis, utc_date
 from ..operators import merge, reports, sessions
 from ..operators.ranking import descending_ranks
 from ..operators.sessions import DEFAULT_GAP_MS
+from ..sinks.files import read_ranking, write_ranking
 from ..sources.tables import events
 from .inputs import TEXT_COLUMNS, TIME_COLUMNS, URL_COLUMNS, hits
 
@@ -79,9 +81,10 @@ def client_time_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ranking_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ranking as ``(total,ip)`` lines in rank order."""
-    ranked = sessions.rank_clients(sessions.total_session_time(hits(spark, folder, columns=TIME_COLUMNS)))
-    return ranked.select(reports.ranking_line().alias("value"))
+    """Write the ranking as ``(total,ip)`` lines and return the lines written, in rank order."""
+    path = workspace.fresh_dir(spark, "client-ranking")
+    write_ranking(sessions.total_session_time(hits(spark, folder, columns=TIME_COLUMNS)), path)
+    return read_ranking(spark, path).select(reports.ranking_line().alias("value"))
 
 
 def top_clients_by_session_time(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import ntz_from_instant, request_method, truncate_to
-from ..operators.joins import broadcast_if_small
 from ..sources.tables import load_balancers
 from .inputs import valid_rows
 
@@ -131,13 +130,13 @@ def status_code_summary(spark: SparkSession, folder: str) -> DataFrame:
 def unregistered_balancer_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Valid lines from a balancer missing from the registry, or written after it was retired.
 
-    The registry holds one row per balancer; it is broadcast once its size is checked.
+    The registry holds one row per balancer; Spark broadcasts it if its files are small.
     """
     v = valid_rows(spark, folder, ("elb", "ts"))
     registry = load_balancers(spark, folder).select(
         F.col("lb_name").alias("elb"), ntz_from_instant(F.col("retired_at")).alias("retired")
     )
-    joined = v.join(broadcast_if_small(registry.withColumn("known", F.lit(True))), "elb", "left")
+    joined = v.join(registry.withColumn("known", F.lit(True)), "elb", "left")
     reason = (
         F.when(F.col("known").isNull(), F.lit("unknown"))
         .when(F.col("retired").isNotNull() & (F.col("ts") >= F.col("retired")), F.lit("retired"))

@@ -68,13 +68,30 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file holding ``text`` (fails if it exists)."""
-    fs, p = _fs(spark, path)
+    """Create a small file holding ``text`` in one step (fails if it exists).
+
+    The text is written beside the marker's folder first and then renamed, so a
+    stop at any time leaves either the whole marker or none.
+    """
+    folder, name = path.rsplit("/", 1)
+    pending = f"{folder}-pending/{name}-{uuid.uuid4().hex}"
+    fs, p = _fs(spark, pending)
     out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    publish(spark, pending, path)
+
+
+def publish(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename the file ``src`` to ``dst``; fails if ``dst`` exists."""
+    jvm = spark.sparkContext._jvm
+    fs, target = _fs(spark, dst)
+    fs.mkdirs(target.getParent())
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    context.rename(jvm.org.apache.hadoop.fs.Path(src), target, no_options)
 
 
 def read_marker(spark: SparkSession, path: str) -> str:

@@ -14,7 +14,7 @@ from sessionlens.plans import approx
 from sessionlens.plans.inputs import hits
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def folder(request, data_root):
     return os.path.join(data_root, request.param)
 

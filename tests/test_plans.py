@@ -30,6 +30,17 @@ def test_hot_client_never_shuffled_alone(spark, data_root):
                 assert "Aggregate" in below, f"{query.__name__}: per-hit exchange on client_ip\n{below}"
 
 
+def test_hit_lists_stay_out_of_client_exchanges(spark, data_root):
+    """Only narrow bucket rows are dealt by client alone."""
+    folder = os.path.join(data_root, "sf0.001")
+    for query in (sessions.session_records, sessions.session_url_hits, sessions.session_url_report):
+        plan = query(spark, folder)._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        )
+        dealt = re.findall(r"Exchange\nInput \[\d+\]: \[(.*?)\]\nArguments: hashpartitioning\(client_ip#\d+, \d+\)", plan)
+        assert dealt and not any("part#" in columns for columns in dealt), query.__name__
+
+
 def test_filters_reach_the_scan(spark, data_root):
     df = traffic.slow_requests(spark, os.path.join(data_root, "sf0.001"))
     plan = physical(df)
