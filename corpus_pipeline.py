@@ -21,8 +21,7 @@ from sessionlens.sources.tables import read_table
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a classifier, trained on the table ``labels``, finds more likely good than bad."""
-    labels = read_table(spark, folder, "labels").select("doc_id", "quality").distinct()
-    model = quality.train_on(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.train_on(docs, read_table(spark, folder, "labels"))
     return docs.where(quality.quality_of(model, F.col("text")) >= 0.5)
 
 

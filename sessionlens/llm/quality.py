@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.llm.samples import labelled_sample
+from sessionlens.llm.scratch import stored
 from sessionlens.llm.textbytes import in_slices, words
 
 #: Kinds of bytes a line is described by.
@@ -139,15 +140,19 @@ def train(texts: list[str], good: list[int], steps: int = 300) -> QualityModel:
     return model
 
 
-def train_on(docs: DataFrame, per_label: int = 600, longest: int = 20_000, id_col: str = "doc_id") -> QualityModel | None:
-    """Fit a model on a sample of ``docs`` with a ``quality`` of 0 or 1.
+def train_on(
+    docs: DataFrame, labels: DataFrame, per_label: int = 600, longest: int = 20_000, id_col: str = "doc_id"
+) -> QualityModel | None:
+    """Fit a model on ``docs`` that ``labels`` (id, ``quality`` of 0 or 1) covers.
 
     The driver gets about ``per_label`` texts of each label, of up to ``longest``
-    characters. Other rows teach nothing; without any there is no model.
+    characters. They are chosen among the labels, so no other text is moved. Other
+    values teach nothing; without any usable row there is no model.
     """
-    usable = docs.where(F.col("quality").isin(0, 1) & (F.length("text") <= longest))
-    sample = labelled_sample(usable.select(id_col, "text", "quality"), id_col, "quality", per_label)
-    rows = sample.select("text", "quality").toPandas().sort_values(["text", "quality"])
+    usable = labels.where(F.col("quality").isin(0, 1)).select(id_col, "quality").distinct()
+    chosen = stored(labelled_sample(usable, id_col, "quality", per_label), "quality-sample")
+    rows = docs.where(F.length("text") <= longest).select(id_col, "text").join(chosen, id_col)
+    rows = rows.select("text", "quality").toPandas().sort_values(["text", "quality"])
     return train(rows["text"].tolist(), rows["quality"].tolist()) if len(rows) else None
 
 

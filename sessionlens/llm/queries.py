@@ -86,8 +86,8 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, learned from two thirds of the labelled ones."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    labels = read_table(spark, folder, "labels").select("doc_id", "quality").distinct()
-    model = quality.train_on(docs.where(id_fold(F.col("doc_id"), 3) != 1).join(labels, "doc_id"))
+    labels = read_table(spark, folder, "labels")
+    model = quality.train_on(docs, labels.where(id_fold(F.col("doc_id"), 3) != 1))
     scored = docs.select(
         "doc_id",
         (id_fold(F.col("doc_id"), 3) == 1).alias("held_out"),
