@@ -88,8 +88,10 @@ def merge_pieces(
     that orders like the label (here ``(first_ms, log_file, piece)``).
     """
     current = pieces.withColumn("label", F.col("pid"))
+    rounds = 0
     # Labels only ever fall, so this ends.
     while True:
+        rounds += 1
         new = _propagate(current, key, gap_ms)
         nxt = (
             current.join(new, [key, "pid"], "inner")
