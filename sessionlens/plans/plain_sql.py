@@ -666,3 +666,126 @@ SELECT client_ip, CAST(count(*) AS BIGINT) AS sessions,
   quantile_cont(CAST(duration_ms AS DOUBLE), 0.9) AS p90_ms
 FROM sessions GROUP BY client_ip
 """
+
+SESSION_EXIT_FUNNEL_SQL = _WITH + r"""
+, cut AS (SELECT *, regexp_extract(url, '^[^?#]*') AS plain FROM sessioned),
+paths AS (
+  SELECT *, CASE WHEN strpos(plain, '://') > 0 THEN
+      lower(rtrim(regexp_replace(substr(plain, strpos(plain, '://') + 3), '^[^/]*', ''), '/')) END AS path
+  FROM cut
+), kinds AS (
+  SELECT *, row_number() OVER (PARTITION BY client_ip, session_id ORDER BY ts, url) AS n,
+    CASE WHEN path IS NULL THEN 'other' WHEN path = '' THEN 'home'
+         WHEN starts_with(path, '/p/') THEN 'product' WHEN starts_with(path, '/c/') THEN 'category'
+         WHEN path IN ('/search', '/cart', '/checkout') THEN substr(path, 2) ELSE 'other' END AS kind
+  FROM paths
+), reached AS (
+  SELECT max(CASE WHEN n = 1 THEN kind END) AS landing_kind,
+    coalesce(bool_or(n > 1 AND kind = 'cart'), false) AS cart,
+    coalesce(bool_or(n > 1 AND kind = 'checkout'), false) AS checkout
+  FROM kinds GROUP BY client_ip, session_id
+)
+SELECT landing_kind, CAST(count(*) AS BIGINT) AS sessions,
+  count(*) FILTER (cart) AS reached_cart, count(*) FILTER (checkout) AS reached_checkout,
+  count(*) FILTER (cart OR checkout) AS reached_either, count(*) FILTER (cart OR checkout) / count(*) AS reach_share
+FROM reached GROUP BY landing_kind
+"""
+
+TIME_ON_PAGE_SQL = _WITH + """
+, stays AS (
+  SELECT url, lead(ts_ms) OVER (PARTITION BY client_ip, session_id ORDER BY ts, url, log_file, line_no) - ts_ms AS stay
+  FROM sessioned
+)
+SELECT url, CAST(count(*) AS BIGINT) AS views, count(*) FILTER (stay IS NULL) AS exits,
+  CAST(coalesce(sum(stay), 0) AS BIGINT) AS total_ms, avg(stay) AS avg_ms
+FROM stays GROUP BY url
+"""
+
+USER_AGENT_BREAKDOWN_SQL = _WITH + r"""
+, agents AS (
+  SELECT s.client_ip, s.session_id, list_filter(
+      list_transform(
+        list_filter(string_split(regexp_replace(p.user_agent, '\([^)]*\)?', ' ', 'g'), ' '), lambda piece: strpos(piece, '/') > 1),
+        lambda piece: split_part(piece, '/', 1)),
+      lambda name: name NOT IN ('Mozilla', 'AppleWebKit', 'Gecko', 'Version'))[1] AS name
+  FROM sessioned s JOIN parsed p USING (log_file, line_no)
+)
+SELECT coalesce(name, '(none)') AS family, CAST(count(*) AS BIGINT) AS hits,
+  CAST(count(DISTINCT (client_ip, session_id)) AS BIGINT) AS sessions, CAST(count(DISTINCT client_ip) AS BIGINT) AS clients
+FROM agents GROUP BY 1
+"""
+
+CRAWLER_DETECTION_SQL = _WITH + """
+, per_hour AS (
+  SELECT client_ip, max(n) AS peak FROM (
+    SELECT client_ip, date_trunc('hour', ts) AS hour, count(*) AS n FROM valid GROUP BY ALL) GROUP BY client_ip
+), figures AS (
+  SELECT client_ip, count(*) AS requests, any_value(peak) AS peak_hour_requests, count(DISTINCT url) AS distinct_urls,
+    count(DISTINCT url) / count(*) AS url_spread,
+    count(*) FILTER (regexp_matches(lower(user_agent), 'bot|crawler|spider')) / count(*) AS bot_share
+  FROM valid JOIN per_hour USING (client_ip) GROUP BY client_ip
+), signs AS (
+  SELECT *, peak_hour_requests >= 60 AS fast, requests >= 10 AND url_spread >= 0.8 AS wide, bot_share >= 0.5 AS declared
+  FROM figures
+)
+SELECT * FROM signs WHERE CAST(fast AS INTEGER) + CAST(wide AS INTEGER) + CAST(declared AS INTEGER) >= 2
+"""
+
+# The parsed lines again, with an address of hyphens where no backend was reached.
+SERVICE_INCIDENTS_SQL = "WITH addressed AS (" + r"""
+  SELECT log_file, line_no, regexp_replace(value, '^(\S+ \S+ \S+ )- ', '\1-:- ') AS value FROM lb_log_lines
+), """ + _PARSED.strip().replace("FROM lb_log_lines", "FROM addressed") + """
+, requests AS (
+  SELECT elb, us // 300000000 AS slot, client_ip, elb_status_code >= 500 AS failed
+  FROM parsed WHERE us IS NOT NULL AND elb_status_code IS NOT NULL
+), windows AS (
+  SELECT elb, slot, count(*) AS n, count(*) FILTER (failed) AS f FROM requests GROUP BY ALL
+), bad AS (
+  SELECT elb, slot, f / n AS share, slot - row_number() OVER (PARTITION BY elb ORDER BY slot) AS run
+  FROM windows WHERE f * 10 >= n
+)
+SELECT elb, make_timestamp(min(slot) * 300000000) AS start_ts, make_timestamp((max(slot) + 1) * 300000000) AS end_ts,
+  CAST(count(*) AS BIGINT) AS requests, count(*) FILTER (failed) AS failures,
+  CAST(count(DISTINCT client_ip) AS BIGINT) AS clients, max(share) AS worst_share
+FROM requests JOIN bad USING (elb, slot) GROUP BY elb, run
+"""
+
+SESSION_CORRECTIONS_SQL = _WITH + """
+, arrivals AS (SELECT log_file, min(delivered_at) AS landed FROM lb_log_files GROUP BY log_file),
+sides AS (
+  SELECT 'new' AS side, client_ip, ts_ms FROM hits JOIN arrivals USING (log_file)
+  UNION ALL
+  SELECT 'old', client_ip, ts_ms FROM hits JOIN arrivals USING (log_file) WHERE landed <= TIMESTAMPTZ '2024-03-10 02:00:00+00'
+), breaks AS (
+  SELECT *, CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY side, client_ip ORDER BY ts_ms) > 900000 THEN 1 ELSE 0 END AS b
+  FROM sides
+), numbered AS (
+  SELECT *, sum(b) OVER (PARTITION BY side, client_ip ORDER BY ts_ms RANGE UNBOUNDED PRECEDING) AS n FROM breaks
+), found AS (
+  SELECT side, client_ip, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, CAST(count(*) AS BIGINT) AS hit_count
+  FROM numbered GROUP BY side, client_ip, n HAVING min(ts_ms) < epoch_ms(TIMESTAMP '2024-03-10 00:00:00')
+)
+SELECT client_ip, start_ms,
+  CASE WHEN o.side IS NULL THEN 'added' WHEN n.side IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  o.end_ms AS old_end_ms, n.end_ms AS new_end_ms, o.hit_count AS old_hits, n.hit_count AS new_hits
+FROM (FROM found WHERE side = 'old') o FULL JOIN (FROM found WHERE side = 'new') n USING (client_ip, start_ms)
+WHERE o.side IS NULL OR n.side IS NULL OR o.end_ms <> n.end_ms OR o.hit_count <> n.hit_count
+"""
+
+ERASE_CLIENT_RECORDS_SQL = r"""
+SELECT 'lb_log_lines' AS store, log_file, CAST(count(*) AS BIGINT) AS rows_before, count(*) FILTER (gone) AS rows_erased
+FROM (SELECT log_file, regexp_matches(value, '(^|[^0-9])(10\.254\.0\.1|10\.255\.0\.1)([^0-9]|$)') AS gone FROM lb_log_lines)
+GROUP BY log_file HAVING count(*) FILTER (gone) > 0
+UNION ALL
+SELECT 'session_history', NULL, count(*), count(*) FILTER (client_ip IN ('10.254.0.1', '10.255.0.1'))
+FROM session_history HAVING count(*) FILTER (client_ip IN ('10.254.0.1', '10.255.0.1')) > 0
+"""
+
+QUARANTINE_REPAIR_SQL = "WITH rejected AS (" + _WITH + """
+  SELECT log_file, line_no, value, reject_reason AS old_reason FROM parsed WHERE reject_reason IS NOT NULL
+), spaced AS (
+  SELECT log_file, line_no, trim(regexp_replace(value, ' +', ' ', 'g'), ' ') AS value FROM rejected
+), """ + _PARSED.strip().replace("FROM lb_log_lines", "FROM spaced") + """
+SELECT log_file, line_no, r.value, v.value AS repaired_value, old_reason, client_ip, ts, url, elb_status_code, backend_status_code
+FROM valid v JOIN rejected r USING (log_file, line_no)
+"""

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import compare
-from sessionlens.plans import approx, lines, quality, sessions, tables, traffic
+from sessionlens.plans import approx, incidents, lines, quality, sessions, tables, traffic, upkeep, visitors
 from sessionlens.plans import plain_sql as sql
 
 CASES = [
@@ -71,6 +71,14 @@ CASES = [
     (tables.analyze_access_logs, sql.CLIENT_TIME_RANKING_SQL),
     (approx.approx_distinct_urls_per_client, sql.APPROX_DISTINCT_URLS_PER_CLIENT_SQL),
     (tables.incremental_session_upsert, sql.INCREMENTAL_SESSION_UPSERT_SQL),
+    (visitors.session_exit_funnel, sql.SESSION_EXIT_FUNNEL_SQL),
+    (visitors.time_on_page, sql.TIME_ON_PAGE_SQL),
+    (visitors.user_agent_breakdown, sql.USER_AGENT_BREAKDOWN_SQL),
+    (visitors.crawler_detection, sql.CRAWLER_DETECTION_SQL),
+    (incidents.service_incidents, sql.SERVICE_INCIDENTS_SQL),
+    (upkeep.session_corrections, sql.SESSION_CORRECTIONS_SQL),
+    (upkeep.erase_client_records, sql.ERASE_CLIENT_RECORDS_SQL),
+    (upkeep.quarantine_repair, sql.QUARANTINE_REPAIR_SQL),
 ]
 
 # The odd copy has nulls, repeated rows and repeated keys; the core ones run on it too.
@@ -78,6 +86,7 @@ ODD_CASES = {
     "parse_log_lines", "sessionize_hits", "session_durations", "session_url_counts", "client_time_ranking",
     "delivery_reconciliation", "history_dedupe_check", "duplicate_request_lines", "events_table_sessions",
     "url_transitions", "backend_latency_percentiles", "incremental_session_upsert", "session_report_csv",
+    "time_on_page", "crawler_detection", "service_incidents", "session_corrections", "erase_client_records", "quarantine_repair",
 }
 
 
