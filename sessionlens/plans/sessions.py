@@ -15,7 +15,7 @@ from ..functions.parsing import ntz_from_millis, utc_date
 from ..operators import merge, reports, sessions
 from ..operators.ranking import descending_ranks
 from ..operators.sessions import DEFAULT_GAP_MS
-from ..sinks.files import read_ranking, write_ranking
+from ..sinks.files import read_ranking, read_session_report, write_ranking, write_session_report
 from ..sources.tables import events
 from .inputs import TEXT_COLUMNS, TIME_COLUMNS, URL_COLUMNS, hits
 
@@ -65,9 +65,11 @@ def session_url_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.typed_report(reports.session_url_report(hits(spark, folder)))
 
 
-def session_report_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The session report as the five-field text records the job writes."""
-    return reports.report_lines(reports.session_url_report(hits(spark, folder)))
+def session_report_csv(spark: SparkSession, folder: str, single_file: bool = False) -> DataFrame:
+    """Write the session report as five-field text records and return the records written."""
+    path = workspace.fresh_dir(spark, "session-report")
+    write_session_report(reports.report_lines(reports.session_url_report(hits(spark, folder))), path, single_file)
+    return read_session_report(spark, path)
 
 
 def total_session_time(spark: SparkSession, folder: str) -> DataFrame:

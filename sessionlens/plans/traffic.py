@@ -63,28 +63,39 @@ def method_status_cube(spark: SparkSession, folder: str) -> DataFrame:
 def backend_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact nearest-rank median, p95 and p99 of backend time per balancer and hour.
 
-    Values are first counted per ``(elb, hour, value)``, which combines
-    map-side; a running count over the distinct values of each group then
-    finds the smallest value with at least the wanted share at or below it.
+    Values are first counted per ``(elb, hour, value)``, which combines map-side.
+    Counts per millisecond then tell in which milliseconds the wanted ranks lie, and
+    only the values inside these are put in order, each millisecond on its own.
     Comparisons use integer arithmetic, so no rounding can shift a rank.
     """
     v = valid_rows(spark, folder, ("elb", "ts", "backend_processing_time")).where(
         F.col("backend_processing_time").isNotNull() & (F.col("backend_processing_time") >= 0)
     )
-    counted = v.groupBy("elb", truncate_to("hour", F.col("ts")).alias("hour"), F.col("backend_processing_time").alias("s")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    hour = truncate_to("hour", F.col("ts")).alias("hour")
+    counted = v.groupBy("elb", hour, F.col("backend_processing_time").alias("s")).agg(F.count(F.lit(1)).alias("n"))
+    # Times beyond a day share the last range.
+    counted = counted.withColumn("ms", F.floor(F.least(F.col("s"), F.lit(86_400.0)) * 1000))
     group = Window.partitionBy("elb", "hour")
-    running = group.orderBy("s").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.select(
-        "elb", "hour", "s", F.sum("n").over(running).alias("cum"), F.sum("n").over(group).alias("total")
+    before = group.orderBy("ms").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counted.groupBy("elb", "hour", "ms").agg(F.sum("n").alias("n"), F.max("s").alias("s")).select(
+        "elb",
+        "hour",
+        "ms",
+        "n",
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"),
+        F.sum("n").over(group).alias("total"),
+        F.max("s").over(group).alias("max_s"),
     )
-    aggs = [F.max("total").alias("requests")]
+    holds_rank = F.lit(False)
     for p in LATENCY_PERCENTILES:
-        reached = F.col("cum") * 100 >= F.col("total") * p
-        aggs.append(F.min(F.when(reached, F.col("s"))).alias(f"p{p}"))
-    aggs.append(F.max("s").alias("max_s"))
-    return ranked.groupBy("elb", "hour").agg(*aggs)
+        wanted = F.col("total") * p
+        holds_rank |= (F.col("before") * 100 < wanted) & ((F.col("before") + F.col("n")) * 100 >= wanted)
+    running = Window.partitionBy("elb", "hour", "ms").orderBy("s").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.join(ranges.where(holds_rank).drop("n"), ["elb", "hour", "ms"]).withColumn(
+        "upto", F.col("before") + F.sum("n").over(running)
+    )
+    values = [F.min(F.when(F.col("upto") * 100 >= F.col("total") * p, F.col("s"))).alias(f"p{p}") for p in LATENCY_PERCENTILES]
+    return ranked.groupBy("elb", "hour").agg(F.max("total").alias("requests"), *values, F.max("max_s").alias("max_s"))
 
 
 def slow_requests(spark: SparkSession, folder: str, threshold_s: float = SLOW_THRESHOLD_S) -> DataFrame:

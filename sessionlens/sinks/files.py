@@ -32,6 +32,16 @@ def write_session_report(report_lines: DataFrame, path: str, single_file: bool =
     write_text_records(report_lines, path, single_file)
 
 
+def read_session_report(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a written session report, as ``value``.
+
+    A record spans several lines. It ends with a quote at the end of a line, which
+    occurs nowhere else, since URLs hold no quotes.
+    """
+    ended = spark.read.option("lineSep", '"\n').text(path)
+    return ended.select(F.concat("value", F.lit('"')).alias("value"))
+
+
 def write_ranking(ranking: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``(total,ip)`` lines in rank order.
 
