@@ -9,9 +9,9 @@ the query's checkpoint this gives exactly-once results. Final answers merge
 the partials with ordinary batch aggregations, so late lines still count
 and no streaming state grows with event-time lateness.
 
-Input streams carry ``log_file, line_no, value`` (and, for the delivery
-monitor, ``delivery_id`` and ``delivered_at``). A file-based source reads
-each file once, so a file delivered again under the same name adds nothing.
+Input streams carry ``log_file, line_no, value``. With ``delivery_id`` and
+``delivered_at`` as well, only the first delivery of each log file counts, in
+whatever batches its lines and those of later deliveries arrive.
 """
 
 from __future__ import annotations
@@ -50,6 +50,24 @@ def read_line_stream(
     )
 
 
+def first_deliveries_only(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
+    """The lines of a batch that belong to their log file's first delivery.
+
+    Each batch notes the first deliveries of files new to it below
+    ``<out>/deliveries``, overwritten on replay like the partials.
+    """
+    notes, schema = f"{out_dir}/deliveries", "log_file string, delivery_id bigint, batch bigint"
+    first = F.min(F.struct("delivered_at", "delivery_id"))["delivery_id"].cast("bigint")
+    found = batch.groupBy("log_file").agg(first.alias("delivery_id"))
+    spark = batch.sparkSession
+    if workspace.exists(spark, notes):
+        known = spark.read.schema(schema).parquet(notes).where(F.col("batch") < batch_id)
+        found = found.join(known, "log_file", "left_anti")
+    found.write.mode("overwrite").parquet(f"{notes}/batch={batch_id:012d}")
+    firsts = spark.read.schema(schema).parquet(notes).where(F.col("batch") <= batch_id)
+    return batch.join(firsts, ["log_file", "delivery_id"], "left_semi")
+
+
 def run_partials(
     stream: DataFrame,
     partial: Callable[[DataFrame, int], DataFrame],
@@ -66,6 +84,8 @@ def run_partials(
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        if {"delivery_id", "delivered_at"} <= set(batch.columns):
+            batch = first_deliveries_only(batch, batch_id, out_dir)
         partial(batch, batch_id).write.mode("overwrite").parquet(f"{out_dir}/partials/batch={batch_id:012d}")
         if after_batch is not None:
             after_batch(batch.sparkSession, batch_id)
@@ -365,7 +385,8 @@ def watermarked_sessions(
 
     Lines whose event time is behind the watermark (newest time seen minus
     ``lateness``) are dropped, and a session is emitted once the watermark
-    passes its end plus the gap, so state stays bounded. Event time is
+    passes its end plus the gap, so state stays bounded. Spark begins to drop
+    lines one micro-batch after the watermark has moved. Event time is
     truncated to milliseconds first, so the gap rule matches the batch job
     (a gap of exactly ``gap`` stays in the session). Sessions still open
     when the input ends are not emitted.
