@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import instant_from_ntz
@@ -148,6 +148,58 @@ def upsert_sessions(
     return untouched.unionByName(merged).unionByName(inserted)
 
 
+def fold_sessions(
+    stored: DataFrame, new_rows: DataFrame, run_id: int, gap_ms: int = DEFAULT_GAP_MS
+) -> DataFrame:
+    """Merge new sessions into stored ones wherever they lie in time; returns the whole table.
+
+    Unlike :func:`upsert_sessions`, new sessions may come before stored ones or
+    join two of them, as late lines do. Sessions at most ``gap_ms`` apart become
+    one if any of them is new; all others keep their values. URL counts that are
+    unknown for a part stay unknown for the whole.
+    """
+    rows = stored.select(*STORED_COLUMNS).distinct().withColumn("_new", F.lit(False))
+    rows = rows.unionByName(new_rows.select(*STORED_COLUMNS).withColumn("_new", F.lit(True)))
+    # Only bounds pass through the window by client, never lists of URLs.
+    in_order = Window.partitionBy("client_ip").orderBy("session_start", "session_end", "_new")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    apart = _millis(F.col("session_start")) - F.max(_millis(F.col("session_end"))).over(before) > gap_ms
+    chains = (
+        rows.select("client_ip", "session_start", "session_end", "_new")
+        .withColumn("_opens", F.when(F.coalesce(apart, F.lit(True)), F.col("session_start")))
+        .withColumn("_chain", F.max("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    )
+    joined = chains.groupBy("client_ip", "_chain").agg(F.count("*").alias("_parts"), F.max("_new").alias("_changed"))
+    members = chains.join(joined.where("_parts > 1 AND _changed"), ["client_ip", "_chain"]).select(
+        "client_ip", "session_start", "_new", "_chain"
+    )
+    key = ["client_ip", "session_start", "_new"]
+    parts = rows.join(members, key)
+    counts = (
+        parts.select("client_ip", "_chain", F.explode("url_counts").alias("e"))
+        .groupBy("client_ip", "_chain", F.col("e.url").alias("url"))
+        .agg(F.sum("e.hits").cast("bigint").alias("hits"))
+        .groupBy("client_ip", "_chain")
+        .agg(F.array_sort(F.collect_list(F.struct("url", "hits"))).alias("_counts"))
+    )
+    whole = parts.groupBy("client_ip", "_chain").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("hit_count").cast("bigint").alias("hit_count"),
+        F.bool_and(F.col("url_counts").isNotNull()).alias("_known"),
+    )
+    merged = whole.join(counts, ["client_ip", "_chain"], "left").select(
+        "client_ip",
+        "session_start",
+        "session_end",
+        (_millis(F.col("session_end")) - _millis(F.col("session_start"))).alias("duration_ms"),
+        "hit_count",
+        F.when(F.col("_known"), F.col("_counts")).alias("url_counts"),
+        F.lit(run_id).cast("bigint").alias("run_id"),
+    )
+    return rows.join(members, key, "left_anti").select(*STORED_COLUMNS).unionByName(merged)
+
+
 def clients_vs_history(hits: DataFrame, history: DataFrame) -> DataFrame:
     """Per client with a hit: first hit (ms), stored sessions, and time since the last stored end."""
     first = hits.groupBy("client_ip").agg(F.min("ts_ms").alias("first_ts_ms"))

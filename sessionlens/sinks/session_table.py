@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from .. import workspace
 from ..functions.parsing import ntz_from_instant, utc_date
-from ..operators.history import STORED_COLUMNS, upsert_sessions
+from ..operators.history import STORED_COLUMNS, fold_sessions, upsert_sessions
 from ..operators.sessions import DEFAULT_GAP_MS
 
 STORED_SCHEMA = (
@@ -54,9 +54,22 @@ def _manifest(spark: SparkSession, root: str, before_run: int | None = None) ->
 
 def _commit(spark: SparkSession, root: str, run_id: int, days: dict[str, str]) -> None:
     seq = 1 + max((s for r, s, _ in _commits(spark, root) if r == run_id), default=-1)
+    _publish(spark, root, run_id, seq, days)
+
+
+def _publish(spark: SparkSession, root: str, run_id: int, seq: int, days: dict[str, str]) -> None:
     workspace.write_marker(spark, f"{root}/_commits/{run_id}-{seq}", json.dumps({"days": days}, sort_keys=True))
 
 
+def _first_day(new_rows: DataFrame, gap_ms: int) -> str | None:
+    """The earliest day on which a stored session can end that ``new_rows`` extend; None without rows."""
+    earliest = new_rows.agg(F.min("start_ms")).first()[0]
+    if earliest is None:
+        return None
+    reach = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(earliest) - gap_ms)
+    return reach.date().isoformat()
+
+
 def _write_days(spark: SparkSession, root: str, attempt: str, rows: DataFrame) -> dict[str, str]:
     """Write rows partitioned by end day under ``runs/<attempt>``; returns day -> folder."""
     folder = f"{root}/runs/{attempt}/days"
@@ -107,12 +120,7 @@ def upsert_run(
     staged = f"{root}/runs/{attempt}/new"
     new_rows.write.mode("errorifexists").parquet(staged)
     fresh = spark.read.parquet(staged)
-    earliest = fresh.agg(F.min("start_ms")).first()[0]
-    if earliest is None:
-        cutoff = None
-    else:
-        reach = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(earliest) - gap_ms)
-        cutoff = reach.date().isoformat()
+    cutoff = _first_day(fresh, gap_ms)
     recent = _read(spark, root, base, keep=lambda d: cutoff is not None and d >= cutoff)
     rewritten = upsert_sessions(recent, fresh, run_id, gap_ms)
     days = {d: p for d, p in base.items() if cutoff is None or d < cutoff}
@@ -121,40 +129,28 @@ def upsert_run(
     return read_version(spark, root)
 
 
-def upsert_touched(
-    spark: SparkSession,
-    root: str,
-    new_rows: DataFrame,
-    touched: DataFrame,
-    run_id: int,
-    gap_ms: int = DEFAULT_GAP_MS,
+def upsert_batch(
+    spark: SparkSession, root: str, new_rows: DataFrame, run_id: int, batch_id: int, gap_ms: int = DEFAULT_GAP_MS
 ) -> None:
-    """Apply one micro-batch of a run: recompute only the clients it touched.
-
-    ``new_rows`` must hold *all* of this run's sessions of the ``touched``
-    clients (``client_ip`` rows). Their stored rows are recomputed from the
-    version committed before the run; every other client's rows are kept
-    from the newest version, which already holds this run's earlier batches.
-    Only end days from the touched clients' reach onward are rewritten, so a
-    replayed batch yields the same table.
+    """Merge the sessions of one micro-batch of a run into the newest version.
+
+    The commit marker carries the batch id, so a replayed batch that is in the
+    table already changes nothing. Batch ids count up within one stream
+    checkpoint; a stream that starts over needs a new ``run_id``.
     """
-    base = _manifest(spark, root, before_run=run_id)
-    current = _manifest(spark, root)
-    if base is None or current is None:
+    if _manifest(spark, root, before_run=run_id) is None:
         raise ValueError(f"no table version older than run {run_id} under {root}")
+    if f"{run_id}-{batch_id}" in workspace.list_names(spark, f"{root}/_commits"):
+        return
+    base = _manifest(spark, root)
     attempt = uuid.uuid4().hex
     staged = f"{root}/runs/{attempt}/new"
     new_rows.write.mode("errorifexists").parquet(staged)
     fresh = spark.read.parquet(staged)
-    earliest = fresh.agg(F.min("start_ms")).first()[0]
-    if earliest is None:
+    cutoff = _first_day(fresh, gap_ms)
+    if cutoff is None:
         return
-    reach = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(earliest) - gap_ms)
-    cutoff = reach.date().isoformat()
-    clients = touched.select("client_ip").distinct()
-    kept = _read(spark, root, current, keep=lambda d: d >= cutoff).join(clients, "client_ip", "left_anti")
-    before = _read(spark, root, base, keep=lambda d: d >= cutoff).join(clients, "client_ip", "left_semi")
-    rewritten = kept.unionByName(upsert_sessions(before, fresh, run_id, gap_ms))
-    days = {d: p for d, p in current.items() if d < cutoff}
-    days.update(_write_days(spark, root, attempt, rewritten))
-    _commit(spark, root, run_id, days)
+    recent = _read(spark, root, base, keep=lambda d: d >= cutoff)
+    days = {d: p for d, p in base.items() if d < cutoff}
+    days.update(_write_days(spark, root, attempt, fold_sessions(recent, fresh, run_id, gap_ms)))
+    _publish(spark, root, run_id, batch_id, days)

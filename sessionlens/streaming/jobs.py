@@ -151,8 +151,10 @@ def sliding_partial(batch: DataFrame, batch_id: int = 0) -> DataFrame:
     """Requests per sliding window and client in one batch (clients stay exact when merged)."""
     parsed = parse_logs(batch.select(*LINE_KEY, "value"), columns=("ts", "client_ip", "reject_reason"), keep=LINE_KEY)
     v = distinct_lines(valid_lines(parsed).drop("reject_reason"))
-    w = F.window("ts", SLIDING_WINDOW, SLIDING_STEP)
-    return v.groupBy(w.alias("w"), "client_ip").agg(F.count(F.lit(1)).alias("requests")).select(
+    # Windows start at whole minutes, so lines are counted by minute before they go into five windows each.
+    minutes = v.groupBy(truncate_to("minute", F.col("ts")).alias("minute"), "client_ip").agg(F.count(F.lit(1)).alias("n"))
+    w = F.window("minute", SLIDING_WINDOW, SLIDING_STEP)
+    return minutes.groupBy(w.alias("w"), "client_ip").agg(F.sum("n").alias("requests")).select(
         F.col("w.start").cast("timestamp_ntz").alias("window_start"),
         F.col("w.end").cast("timestamp_ntz").alias("window_end"),
         "client_ip",
@@ -174,8 +176,7 @@ def sliding_load(spark: SparkSession, out_dir: str) -> DataFrame:
 BUCKET_SCHEMA = (
     "client_ip string, bucket bigint, hits bigint, first_ms bigint, last_ms bigint, "
     "min_ts timestamp_ntz, max_ts timestamp_ntz, "
-    "first struct<ts:timestamp_ntz,ts_raw:string>, last struct<ts:timestamp_ntz,ts_raw:string>, "
-    "urls array<struct<url:string,hits:bigint>>"
+    "first struct<ts:timestamp_ntz,ts_raw:string>, last struct<ts:timestamp_ntz,ts_raw:string>"
 )
 
 
@@ -185,8 +186,9 @@ def session_partial(
     gap_ms: int = DEFAULT_GAP_MS,
     extra_keys: tuple[str, ...] = (),
     status: int = 200,
+    urls: bool = False,
 ) -> DataFrame:
-    """Per ``(extra_keys, client, bucket)`` summary of successful hits, with per-URL counts.
+    """Per ``(extra_keys, client, bucket)`` summary of successful hits, with per-URL counts if ``urls``.
 
     Successful means both statuses equal ``status``.
     """
@@ -195,8 +197,6 @@ def session_partial(
     ok = valid_lines(parsed).where((F.col("elb_status_code") == status) & (F.col("backend_status_code") == status))
     h = with_bucket(distinct_lines(ok.select(*keep, "client_ip", "ts_raw", "ts", "ts_ms", "url")), gap_ms)
     group = (*extra_keys, "client_ip", "bucket")
-    per_url = h.groupBy(*group, "url").agg(F.count(F.lit(1)).alias("n"))
-    urls = per_url.groupBy(*group).agg(F.collect_list(F.struct("url", F.col("n").alias("hits"))).alias("urls"))
     summary = h.groupBy(*group).agg(
         F.count(F.lit(1)).alias("hits"),
         F.min("ts_ms").alias("first_ms"),
@@ -206,7 +206,16 @@ def session_partial(
         F.min(F.struct("ts", "ts_raw")).alias("first"),
         F.max(F.struct("ts", "ts_raw")).alias("last"),
     )
-    return summary.join(urls, list(group), "inner")
+    if not urls:
+        return summary
+    per_url = h.groupBy(*group, "url").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_url.groupBy(*group).agg(F.collect_list(F.struct("url", F.col("n").alias("hits"))).alias("urls"))
+    return summary.join(counts, list(group), "inner")
+
+
+def session_url_partial(batch: DataFrame, batch_id: int = 0) -> DataFrame:
+    """:func:`session_partial` with URL counts, for the stored session table."""
+    return session_partial(batch, batch_id, urls=True)
 
 
 def merged_buckets(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -259,16 +268,8 @@ def sessions_from_buckets(buckets: DataFrame) -> DataFrame:
     )
 
 
-def streamed_session_rows(
-    spark: SparkSession, out_dir: str, run_id: int, clients: DataFrame | None = None
-) -> DataFrame:
-    """Sessions so far in stored form (for the session table), with per-URL counts.
-
-    With ``clients``, only those clients' partials are merged.
-    """
-    parts = read_partials(spark, out_dir, BUCKET_SCHEMA)
-    if clients is not None:
-        parts = parts.join(clients, "client_ip", "left_semi")
+def stored_session_rows(parts: DataFrame, run_id: int) -> DataFrame:
+    """Sessions of the given :func:`session_url_partial` rows in stored form, with per-URL counts."""
     buckets = merge_bucket_partials(parts)
     url_rows = parts.select("client_ip", "bucket", F.explode("urls").alias("u"))
     counts = (
@@ -296,18 +297,16 @@ def streamed_session_rows(
 def session_table_refresher(
     table_root: str, out_dir: str, run_id: int, gap_ms: int = DEFAULT_GAP_MS
 ) -> Callable[[SparkSession, int], None]:
-    """An ``after_batch`` hook that upserts the batch's clients into the session table.
+    """An ``after_batch`` hook that merges the batch's sessions into the session table.
 
-    Only clients with lines in the batch are recomputed, from all their
-    partials so far and the table version committed before this run; a
-    session split across batches is therefore stored once, and replaying a
-    batch yields the same table.
+    It needs the partials of :func:`session_url_partial`. Each batch reads its own
+    partial and the table's recent days only. A session split across batches is
+    stored once, and replaying a batch leaves the table as it is.
     """
 
     def refresh(spark: SparkSession, batch_id: int) -> None:
-        batch = read_partials(spark, out_dir).where(F.col("batch") == batch_id).select("client_ip").distinct()
-        new_rows = streamed_session_rows(spark, out_dir, run_id, clients=batch)
-        session_table.upsert_touched(spark, table_root, new_rows, batch, run_id, gap_ms)
+        parts = spark.read.parquet(f"{out_dir}/partials/batch={batch_id:012d}")
+        session_table.upsert_batch(spark, table_root, stored_session_rows(parts, run_id), run_id, batch_id, gap_ms)
 
     return refresh
 

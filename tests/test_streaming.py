@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from logs import line, table
+from sessionlens.sinks import session_table
 from sessionlens.streaming import jobs
 
 
@@ -37,3 +38,43 @@ def test_watermark_closes_sessions_and_drops_late_lines(spark, scratch_dir):
     jobs.watermarked_sessions(stream, f"{scratch_dir}/out", f"{scratch_dir}/progress")
     found = [tuple(row) for row in spark.read.parquet(f"{scratch_dir}/out").collect()]
     assert found == [("10.0.0.1", "2024-01-01T00:00:00Z", "2024-01-01T00:10:00Z", 600_000, 2)]
+
+
+def test_session_table_joins_sessions_across_batches(spark, scratch_dir):
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+    def at(minute):
+        return start + dt.timedelta(minutes=minute)
+
+    # Stored: one session that goes on, without known URLs, and one of another client.
+    columns = "client_ip string, session_start timestamp, session_end timestamp, duration_ms bigint, hit_count bigint, "
+    columns += "url_counts array<struct<url:string,hits:bigint>>, run_id bigint"
+    rows = [("10.0.0.1", at(-5), at(-5), 0, 1, None, 1), ("10.0.0.3", at(-9), at(-9), 0, 1, [("/z", 1)], 1)]
+    root, out = f"{scratch_dir}/table", f"{scratch_dir}/out"
+    session_table.seed(spark, root, spark.createDataFrame(rows, columns))
+    batches = [
+        [("00:05", "10.0.0.1", "/a"), ("00:00", "10.0.0.2", "/a"), ("00:30", "10.0.0.2", "/b")],
+        # A late line joins two sessions of 10.0.0.2.
+        [("00:15", "10.0.0.2", "/a"), ("00:20", "10.0.0.1", "/b"), ("02:00", "10.0.0.1", "/c")],
+    ]
+    for n, hits in enumerate(batches):
+        texts = [line(f"2024-01-01T{time}:00Z", f"{client}:1", url) for time, client, url in hits]
+        table(spark, texts, f"{n}.log").coalesce(1).write.parquet(f"{scratch_dir}/in/{n}")
+    stream = jobs.read_line_stream(spark, f"{scratch_dir}/in", "log_file string, line_no bigint, value string", 1)
+    refresh = jobs.session_table_refresher(root, out, 2)
+    jobs.run_partials(stream, jobs.session_url_partial, out, f"{scratch_dir}/progress", "table", refresh)
+
+    def stored():
+        found = session_table.read_version(spark, root).orderBy("client_ip", "session_start").collect()
+        urls = [None if r.url_counts is None else [tuple(u) for u in r.url_counts] for r in found]
+        return [(r.client_ip, r.session_start.astimezone(dt.timezone.utc), r.duration_ms // 60_000, r.hit_count, u, r.run_id) for r, u in zip(found, urls)]
+
+    expected = [
+        ("10.0.0.1", at(-5), 25, 3, None, 2),
+        ("10.0.0.1", at(120), 0, 1, [("/c", 1)], 2),
+        ("10.0.0.2", at(0), 30, 3, [("/a", 2), ("/b", 1)], 2),
+        ("10.0.0.3", at(-9), 0, 1, [("/z", 1)], 1),
+    ]
+    assert stored() == expected
+    refresh(spark, 1)
+    assert stored() == expected
