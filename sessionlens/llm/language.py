@@ -35,7 +35,8 @@ def gram_buckets(data: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray
     folded = _FOLD[data]
     hashed = np.full(len(data), np.uint32(size * 0x9E3779B1 & 0xFFFFFFFF))
     for step in range(size):
-        hashed[: len(data) - step] = (hashed[: len(data) - step] ^ folded[step:]) * np.uint32(0x01000193)
+        held = max(len(data) - step, 0)
+        hashed[:held] = (hashed[:held] ^ folded[step:]) * np.uint32(0x01000193)
     buckets = ((hashed ^ (hashed >> np.uint32(15))) % np.uint32(BUCKETS)).astype(np.int32)
     for back in range(1, size):
         cut = offsets[1:] - back
