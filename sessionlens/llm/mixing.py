@@ -89,11 +89,12 @@ def mix_sources(
         "mix-sizes",
     )
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    repeats = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    wanted = F.round("target").cast("long")
+    repeats = F.when(F.col("source_size") > 0, F.floor(wanted / F.col("source_size"))).otherwise(0)
     targets = stored(
         source_targets(totals, weights, most_repeats)
         .withColumn("_repeats", repeats)
-        .withColumn("_left", F.round("target").cast("long") - F.col("_repeats") * F.col("source_size"))
+        .withColumn("_left", wanted - F.col("_repeats") * F.col("source_size"))
         .withColumnRenamed("source", "_source"),
         "mix-targets",
     )
