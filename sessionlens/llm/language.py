@@ -145,13 +145,14 @@ def _calibrate(model: LanguageModel, means: np.ndarray, wanted: np.ndarray) -> N
 def train_on(
     docs: DataFrame, per_language: int = 400, longest: int = 20_000, id_col: str = "doc_id", label: str = "lang"
 ) -> LanguageModel | None:
-    """Fit a model on a sample of ``docs``: about ``per_language`` texts of up to ``longest`` characters.
+    """Fit a model on a sample of ``docs``: about ``per_language`` texts, longer than ``longest`` only for want of others.
 
-    These bounds hold what reaches the driver. Rows without text or language
-    teach nothing; without any other rows there is no model.
+    :func:`labelled_sample` bounds what reaches the driver. Rows without text or
+    language teach nothing; without any other rows there is no model.
     """
-    usable = docs.where(F.col(label).isNotNull() & F.length("text").between(1, longest))
-    sample = labelled_sample(usable.select(id_col, "text", label), id_col, label, per_language)
+    usable = docs.where(F.col(label).isNotNull() & (F.length("text") > 0))
+    usable = usable.select(id_col, "text", label, F.length("text").alias("n_chars"))
+    sample = labelled_sample(usable, id_col, label, per_language, longest)
     rows = sample.select("text", label).toPandas()
     rows = rows.sort_values(["text", label])
     return train(rows["text"].tolist(), rows[label].tolist()) if len(rows) else None

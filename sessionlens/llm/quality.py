@@ -29,6 +29,9 @@ for _number, _members in enumerate(
 ):
     _KIND[list(_members)] = _number
 
+#: Lines that training follows in a row.
+CHAIN = 1000
+
 
 def line_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features of each line, line lengths in bytes, and where each text's lines start.
@@ -110,20 +113,26 @@ class QualityModel:
 
 
 def train(texts: list[str], good: list[int], steps: int = 300) -> QualityModel:
-    """Fit the field, then the calibration, by gradient descent on the log loss."""
-    parts = [line_features(data, offsets) for data, offsets in in_slices(pa.array(texts, pa.string()), 1 << 40)]
-    features, lengths, first = parts[0]
+    """Fit the field, then the calibration, by gradient descent on the log loss.
+
+    A text of more than ``CHAIN`` lines is learned from as several chains, since
+    each step of the descent takes as long as the longest chain.
+    """
+    parts = [line_features(data, offsets) for data, offsets in in_slices(pa.array(texts, pa.large_string()))]
+    features, lengths = (np.concatenate([part[n] for part in parts]) for n in (0, 1))
+    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(part[2]) for part in parts]))])
     label = np.asarray(good, float)
     each = np.repeat(label, np.diff(first))
     # Every text counts the same, however many lines it has.
     weight = np.repeat(1 / np.diff(first), np.diff(first)) / len(label)
+    chains = np.concatenate([np.arange(low, high, CHAIN) for low, high in zip(first[:-1], first[1:])] + [first[-1:]])
     wanted = np.zeros((2, 2))
-    wanted[0, 0] = (np.diff(first) - 1)[label == 0].sum()
-    wanted[1, 1] = (np.diff(first) - 1)[label == 1].sum()
+    wanted[0, 0] = (np.diff(chains) - 1)[each[chains[:-1]] == 0].sum()
+    wanted[1, 1] = (np.diff(chains) - 1)[each[chains[:-1]] == 1].sum()
     model = QualityModel(np.zeros(features.shape[1]), np.zeros((2, 2)))
     mean, power = np.zeros(features.shape[1] + 4), np.zeros(features.shape[1] + 4)
     for step in range(1, steps + 1):
-        chance, pairs = chain_marginals(features @ model.weights, model.edges, first)
+        chance, pairs = chain_marginals(features @ model.weights, model.edges, chains)
         slope = np.concatenate([
             features.T @ ((chance - each) * weight) + 1e-4 * model.weights,
             ((pairs - wanted) / max(len(each), 1) + 1e-2 * model.edges).ravel(),
@@ -145,13 +154,16 @@ def train_on(
 ) -> QualityModel | None:
     """Fit a model on ``docs`` that ``labels`` (id, ``quality`` of 0 or 1) covers.
 
-    The driver gets about ``per_label`` texts of each label, of up to ``longest``
-    characters. They are chosen among the labels, so no other text is moved. Other
-    values teach nothing; without any usable row there is no model.
+    The driver gets about ``per_label`` texts of each label, longer than ``longest``
+    characters only for want of others. They are chosen by id and length, so no
+    other text is moved. Other values teach nothing; without any usable row there
+    is no model.
     """
     usable = labels.where(F.col("quality").isin(0, 1)).select(id_col, "quality").distinct()
-    chosen = stored(labelled_sample(usable, id_col, "quality", per_label), "quality-sample")
-    rows = docs.where(F.length("text") <= longest).select(id_col, "text").join(chosen, id_col)
+    sizes = docs.where(F.col("text").isNotNull()).groupBy(id_col).agg(F.sum(F.length("text")).alias("n_chars"))
+    sample = labelled_sample(stored(usable.join(sizes, id_col), "quality-labels"), id_col, "quality", per_label, longest)
+    chosen = stored(sample.select(id_col, "quality"), "quality-sample")
+    rows = docs.where(F.col("text").isNotNull()).select(id_col, "text").join(chosen, id_col)
     rows = rows.select("text", "quality").toPandas().sort_values(["text", "quality"])
     return train(rows["text"].tolist(), rows["quality"].tolist()) if len(rows) else None
 
