@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from functools import cache
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -21,8 +22,9 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 #: Kinds known by their surroundings: a login inside a URL, an identifier or secret after its name.
 MORE_KINDS = ("login", "account")
 
-#: Words that introduce an identifier or a secret.
-CUES = ("account", "iban", "passport", "ssn", "tax id", "token", "password", "secret", "api_key", "api key")
+#: Words that introduce an identifier, and those that introduce a secret, in any case.
+NUMBER_CUES = ("account", "iban", "passport", "ssn", "tax id")
+SECRET_CUES = ("token", "password", "secret", "api_key", "api key")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -30,7 +32,12 @@ _DOTTED = re.compile(r"[0-9.]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"[ ().0-9-]+")
 _LOGIN = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+@")
-_VALUE = re.compile(r"""\s{0,3}(?:number|no\.?|code)?\s{0,3}[:=#]\s{0,3}["']?([A-Za-z0-9_-]{6,})""")
+_IS = r"""\s{0,3}(?i:number|no\.?|code)?\s{0,3}[:=#]\s{0,3}["']?"""
+#: Pieces with digits, one blank apart; a bank's four letters may stand between them, a few letters before.
+_NUMBER = re.compile(
+    _IS + r"((?:[A-Z]{1,4} )?[A-Za-z_-]*+[0-9][A-Za-z0-9_-]*+(?: (?:[A-Z]{4} )?[A-Z]*+[0-9][A-Z0-9-]*+(?![A-Za-z_]))*+)"
+)
+_SECRET = re.compile(_IS + r"""([^\s"'<>]*[^\s"'<>.,;)])""")
 
 
 @cache
@@ -43,9 +50,10 @@ def _anchors():
     automaton.add_word("@", "at")
     automaton.add_word("+", "plus")
     automaton.add_word("://", "scheme")
-    for cue in CUES:
-        for form in (cue, cue.capitalize(), cue.upper()):
-            automaton.add_word(form, "cue")
+    for kind, cues in (("number", NUMBER_CUES), ("secret", SECRET_CUES)):
+        for cue in cues:
+            for form in product(*({letter, letter.upper()} for letter in cue)):
+                automaton.add_word("".join(form), kind)
     automaton.make_automaton()
     return automaton
 
@@ -63,7 +71,8 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
     * card: 14 to 19 digits, with single blanks or hyphens, that pass the Luhn check
     * phone: ``+`` and 10 to 15 digits with blanks, brackets, dots or hyphens
     * login: ``user:password@`` after a URL scheme
-    * account: a value with at least four digits after a word of ``CUES`` and ``:``, ``=`` or ``#``
+    * account: at least six characters after a cue and ``:``, ``=`` or ``#``; after one of
+      ``NUMBER_CUES`` at least four of them are digits, and single blanks may part them
 
     Base kinds are leftmost and don't overlap within a kind; what fails its check
     is passed over whole. Different kinds may overlap.
@@ -102,9 +111,9 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
         elif anchor == "scheme":
             if match := _LOGIN.match(text, last + 1):
                 found.append((last + 1, "login", match.end()))
-        elif last >= cue and (match := _VALUE.match(text, last + 1)):
+        elif last >= cue and (match := (_NUMBER if anchor == "number" else _SECRET).match(text, last + 1)):
             cue = match.end()
-            if sum(map(_DIGITS.__contains__, match[1])) >= 4:
+            if len(match[1]) >= 6 and (anchor == "secret" or sum(map(_DIGITS.__contains__, match[1])) >= 4):
                 found.append((match.start(1), "account", cue))
     order = {kind: n for n, kind in enumerate(BASE_KINDS + MORE_KINDS)}
     return sorted(found, key=lambda span: (span[0], order[span[1]]))
