@@ -11,13 +11,16 @@ from sessionlens.llm import (
     exact_copies,
     language,
     line_dedup,
+    manifest,
     mixing,
     near_texts,
     near_vectors,
     packing,
     personal_data,
     quality,
+    token_counts,
     url_filter,
+    whitening,
 )
 from sessionlens.llm.samples import id_fold
 from sessionlens.sources.tables import read_table
@@ -119,3 +122,53 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
     )
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None, limit: int = 512) -> DataFrame:
+    """How many tokens every document has, and which have more than ``limit``.
+
+    ``tokenizers`` is the folder with ``byte_bpe_50k.json``; by default the
+    environment variable TOKENIZER_DIR names it.
+    """
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = read_table(spark, folder, "documents").select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        token_counts.token_count(spark, F.col("text"), file).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight strongest components of every embedding, uncorrelated and of unit variance.
+
+    A deviation that needs more than 64 bits, as with many millions of vectors, is null.
+    """
+    whitened = whitening.whiten(read_table(spark, folder, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every document can be proven to belong to the table, by a Merkle manifest.
+
+    To show that changes are found, one document in seven is checked as if it had one
+    character more than it has; these aren't verified, unless their length is unknown.
+    """
+    docs = read_table(spark, folder, "documents")
+    fields = {name: F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")}
+    leaf = manifest.digest(*fields.values())
+    longer = manifest.digest(*(fields | {"n_chars": F.col("n_chars").cast("decimal(20,0)") + 1}).values())
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(changed, longer).alias("changed"))
+    built = manifest.build(leaves, F.col("leaf"), "lang", "doc_id")
+    root = F.lit(built.root)
+    given = F.coalesce("own.changed", "leaf")
+    proven = manifest.prove(built).select(
+        "own.doc_id",
+        "leaf",
+        "subroot",
+        root.alias("root"),
+        manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+        manifest.folded(given, F.col("path")).alias("folded_root"),
+    )
+    return proven.withColumn("verified", F.col("folded_root") == root)
