@@ -10,7 +10,6 @@ spreads over the cluster and no task grows with the corpus.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,46 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sessionlens.llm.byte_bpe import ByteBpe
 from sessionlens.llm.scratch import stored
 
 
-class WordCachedEncoder:
-    """Token ids of whole texts from a byte-level BPE tokenizer, remembering words.
-
-    The tokenizer never joins characters across a single blank between two words,
-    so a text's ids are those of its blank-separated parts. Most parts have been
-    seen before. Texts with white space beside a blank are encoded as they are.
-    """
-
-    def __init__(self, tokenizer_json: str, most_words: int = 800_000):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.most_words = most_words
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, "<u4").tobytes() for one in found]
-
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit numbers."""
-        head, *parts = text.split(" ")
-        new = [part for part in set(parts) if part not in self.known]
-        if any(not part or part[0].isspace() or part[-1].isspace() for part in (*new, head)):
-            return self._encode([text])[0] if text else b""
-        first, *found = self._encode([head] + [" " + part for part in new])
-        if len(self.known) + len(new) > self.most_words:
-            self.known = {part: self.known[part] for part in set(parts) if part in self.known}
-        self.known.update(zip(new, found))
-        return first + b"".join(map(self.known.__getitem__, parts))
-
-
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> WordCachedEncoder:
-    """One encoder for all tasks of a Python worker, so that words stay known from task to task."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordCachedEncoder(tokenizer_json)
+def _encoder(tokenizer_json: str) -> ByteBpe:
+    """One encoder for all tasks of a Python worker."""
+    return ByteBpe(tokenizer_json)
 
 
 class RoomTree:
@@ -110,19 +77,18 @@ def token_pieces(
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    closing = np.array([end_id], "<u4").tobytes()
+    closing = np.array([end_id], "<u4")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for batch in batches:
             rows, pieces = [], []
             for row, text in enumerate(batch.column(2)):
-                ids = encoder.encode(text.as_py() or "") + closing
-                total = len(ids) // 4
-                for start in range(0, total, capacity):
-                    part = ids[4 * start : 4 * (start + capacity)]
+                ids = np.append(encoder.encode(text.as_py() or ""), closing)
+                for start in range(0, len(ids), capacity):
+                    part = ids[start : start + capacity]
                     rows.append(row)
-                    pieces.append((start, len(part) // 4, zlib.crc32(part), total))
+                    pieces.append((start, len(part), zlib.crc32(part), len(ids)))
             table = np.array(pieces, np.int64).reshape(-1, 4)
             at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
