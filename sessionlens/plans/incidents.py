@@ -1,16 +1,19 @@
-"""Outages of load balancers, from the share of failed requests over time."""
+"""Outages of load balancers and lasting shifts of their load."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import ntz_from_millis
 from ..operators.parse import distinct_lines, parse_logs
 from ..operators.sessions import time_bucket
-from .inputs import LINE_KEY, line_input
+from ..operators.shifts import best_cuts, without_daily_rhythm
+from .inputs import LINE_KEY, line_input, valid_rows
 
-WINDOW_MS = 300_000
+WINDOW_MS, HOUR_MS = 300_000, 3_600_000
 # A window is bad if at least one request in so many failed.
 ONE_IN = 10
 
@@ -60,3 +63,24 @@ def service_incidents(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("clients"),
         F.max("share").alias("worst_share"),
     ).drop("run")
+
+
+def load_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """When each balancer's normal number of requests per hour shifted, and its level before and after.
+
+    Lines are counted per balancer and hour by Spark. What is left is one short series
+    per balancer, 8,760 numbers a year, whose cuts are found in one task each.
+    """
+    rows = valid_rows(spark, folder, ("elb", "ts_ms"))
+    hourly = rows.groupBy("elb", time_bucket("ts_ms", HOUR_MS).alias("hour")).agg(F.count("*").alias("lines"))
+
+    def shifts(own: pd.DataFrame) -> pd.DataFrame:
+        first = own["hour"].min()
+        loads = np.zeros(own["hour"].max() - first + 1)
+        loads[own["hour"] - first] = own["lines"]
+        cuts = best_cuts(without_daily_rhythm(loads, first))
+        levels = [part.mean() for part in np.split(loads, cuts)]
+        return pd.DataFrame({"elb": own["elb"].iloc[0], "hour": [first + cut for cut in cuts], "before_mean": levels[:-1], "after_mean": levels[1:]})
+
+    found = hourly.groupBy("elb").applyInPandas(shifts, "elb string, hour bigint, before_mean double, after_mean double")
+    return found.select("elb", ntz_from_millis(F.col("hour") * HOUR_MS).alias("shift_hour"), "before_mean", "after_mean")

@@ -789,3 +789,72 @@ QUARANTINE_REPAIR_SQL = "WITH rejected AS (" + _WITH + """
 SELECT log_file, line_no, r.value, v.value AS repaired_value, old_reason, client_ip, ts, url, elb_status_code, backend_status_code
 FROM valid v JOIN rejected r USING (log_file, line_no)
 """
+
+# Page types, walked down the path one piece at a time for all URLs at once.
+_TEMPLATES = r"""
+hosts AS (
+  SELECT page, regexp_extract(page, '^(.*?://[^/]*)/', 1) AS host FROM (SELECT DISTINCT regexp_extract(url, '^[^?#]*') AS page FROM hits)
+),
+walk AS (
+  SELECT page, CASE WHEN host = '' THEN page ELSE host END AS known, CASE WHEN host = '' THEN '' ELSE substr(page, length(host) + 1) END AS rest
+  FROM hosts
+  UNION ALL
+  SELECT page, known || '/' || CASE WHEN piece <> '' AND ways > 50 THEN '*' ELSE piece END, substr(rest, length(piece) + 2)
+  FROM (
+    SELECT *, count(DISTINCT nullif(piece, '')) OVER (PARTITION BY known) AS ways
+    FROM (SELECT *, regexp_extract(rest, '^/([^/]*)', 1) AS piece FROM walk WHERE rest <> '')
+  )
+),
+templates AS (SELECT page, known AS template FROM walk WHERE rest = '')
+"""
+
+_PAGES_WITH = _WITH.replace("WITH ", "WITH RECURSIVE ", 1) + "," + _TEMPLATES
+
+URL_TEMPLATES_SQL = _PAGES_WITH + """
+SELECT DISTINCT url, template FROM hits JOIN templates ON page = regexp_extract(url, '^[^?#]*')
+"""
+
+ACTIVE_CLIENTS_ANY_RANGE_SQL = _WITH + """
+, active AS (SELECT DISTINCT CAST(ts AS DATE) AS day, client_ip FROM hits),
+days AS (SELECT DISTINCT day FROM active)
+SELECT a.day AS first_day, b.day AS last_day, count(DISTINCT client_ip) AS clients
+FROM days a JOIN days b ON a.day <= b.day JOIN active ON active.day BETWEEN a.day AND b.day GROUP BY a.day, b.day
+"""
+
+RETURN_TIME_CURVE_SQL = _WITH + """
+, bounds AS (SELECT client_ip, session_id, min(ts_ms) AS first_ms, max(ts_ms) AS last_ms FROM sessioned GROUP BY client_ip, session_id),
+waits AS (
+  SELECT (coalesce(b.first_ms, (SELECT max(ts_ms) FROM hits)) - a.last_ms) // 3600000 AS hour, b.first_ms IS NOT NULL AS back
+  FROM bounds a LEFT JOIN bounds b ON a.client_ip = b.client_ip AND b.session_id = 1 WHERE a.session_id = 0
+),
+risk AS (
+  SELECT hour, (SELECT count(*) FROM waits w WHERE w.hour >= waits.hour) AS at_risk, count(*) AS returned FROM waits WHERE back GROUP BY hour
+)
+SELECT hour, at_risk, returned, 1 - product(1 - returned / at_risk) OVER (ORDER BY hour) AS return_share FROM risk
+"""
+
+CLIENT_LINE_INDEX_SQL = _WITH + """
+SELECT log_file, line_no, client_ip, ts, value FROM parsed WHERE client_ip IN ('10.254.0.3', '10.254.0.11')
+"""
+
+NEAREST_EARLIER_SESSION_SQL = _WITH + """
+, stored AS (""" + INCREMENTAL_SESSION_UPSERT_SQL + """),
+lines_at AS (SELECT log_file, line_no, client_ip, ts, ts_ms, timezone('UTC', ts) AS instant FROM valid),
+ranked AS (
+  SELECT log_file, line_no, session_start, session_end,
+    row_number() OVER (PARTITION BY log_file, line_no ORDER BY session_end DESC, session_start DESC) AS n
+  FROM lines_at JOIN stored USING (client_ip) WHERE session_end < instant
+)
+SELECT log_file, line_no, client_ip, ts, session_start, session_end, ts_ms - epoch_us(session_end) // 1000 AS away_ms
+FROM lines_at LEFT JOIN (SELECT * FROM ranked WHERE n = 1) USING (log_file, line_no)
+"""
+
+# Exact counts, which the sketches estimate.
+AUDIENCE_OVERLAP_SQL = _PAGES_WITH + """
+, visits AS (SELECT DISTINCT template, client_ip FROM hits JOIN templates ON page = regexp_extract(url, '^[^?#]*')),
+sizes AS (SELECT template, count(*) AS clients FROM visits GROUP BY template),
+shared AS (SELECT a.template AS a, b.template AS b, count(*) AS clients FROM visits a JOIN visits b USING (client_ip) GROUP BY ALL)
+SELECT x.template AS section_a, y.template AS section_b,
+  CAST(x.clients + y.clients - coalesce(shared.clients, 0) AS DOUBLE) AS either_clients, CAST(coalesce(shared.clients, 0) AS DOUBLE) AS both_clients
+FROM sizes x JOIN sizes y ON x.template < y.template LEFT JOIN shared ON a = x.template AND b = y.template
+"""

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import workspace
-from ..functions.parsing import utc_date
+from .. import client_index, workspace
+from ..functions.parsing import instant_from_ntz, utc_date
 from ..job import analyze_lines
 from ..operators import history as hist
 from ..operators import sessions
+from ..operators.nearest import latest_session_before
 from ..operators.parse import PARSED_COLUMNS
-from ..sinks import session_table
+from ..sinks import hit_table, session_table
 from ..sinks.files import write_partitioned, write_table
 from ..sources.tables import log_lines, session_history
-from .inputs import LINE_KEY, TEXT_COLUMNS, hits, parsed_lines
+from .inputs import LINE_KEY, TEXT_COLUMNS, hits, parsed_lines, valid_rows
+
+# Clients whose lines the index looks up.
+INDEXED_CLIENTS = ("10.254.0.3", "10.254.0.11")
 
 # Run id given to sessions merged into the stored table by this run.
 UPSERT_RUN_ID = 20240312
@@ -103,3 +109,31 @@ def incremental_session_upsert(
         session_table.seed(spark, root, session_history(spark, folder))
     new_rows = hist.new_session_rows(hits(spark, folder), run_id)
     return session_table.upsert_run(spark, root, new_rows, run_id).select(*hist.STORED_COLUMNS)
+
+
+def client_line_index(spark: SparkSession, folder: str, clients: Sequence[str] = INDEXED_CLIENTS) -> DataFrame:
+    """Every line of the given clients, found by an index that tells which log files to read."""
+    root = workspace.fresh_dir(spark, "client-index")
+    client_index.add_files(spark, root, log_lines(spark, folder))
+    return client_index.lines_of(spark, root, clients)
+
+
+def nearest_earlier_session(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid line with its client's latest stored session that was over by then, and how long ago that ended.
+
+    Tells first visits, quick returns and late returns apart.
+    """
+    lines = valid_rows(spark, folder, ("client_ip", "ts", "ts_ms")).withColumn("at", instant_from_ntz(F.col("ts")))
+    matched = latest_session_before(lines, incremental_session_upsert(spark, folder))
+    away = F.col("ts_ms") - F.floor(F.unix_micros("session_end") / 1000)
+    return matched.select("log_file", "line_no", "client_ip", "ts", "session_start", "session_end", away.alias("away_ms"))
+
+
+def hits_stored_by_client(spark: SparkSession, folder: str) -> DataFrame:
+    """Session durations from hits that are stored in the order in which sessions are formed.
+
+    Worth it where the same hits are sessionized again and again, as with several gaps:
+    only the first write moves them.
+    """
+    name = hit_table.write_hits(hits(spark, folder, columns=TEXT_COLUMNS))
+    return hit_table.stored_session_durations(spark, name)

@@ -1,10 +1,11 @@
-"""What visitors do and who they are: exit funnel, time on page, user agents, crawlers."""
+"""What visitors do and who they are: exit funnel, time on page, user agents, crawlers, returns."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .. import client_days, workspace
 from ..functions.labels import agent_family, page_kind
 from ..functions.parsing import truncate_to
 from ..operators import sessions
@@ -14,6 +15,8 @@ from .inputs import hits, valid_rows
 # Width of the time slices in which consecutive hits are paired; a slice is one window group.
 SLICE_MS = 60_000
 
+HOUR_MS = 3_600_000
+
 # What makes a client look like a crawler.
 FAST_REQUESTS_PER_HOUR = 60
 WIDE_REQUESTS, WIDE_SPREAD = 10, 0.8
@@ -141,3 +144,34 @@ def crawler_detection(spark: SparkSession, folder: str) -> DataFrame:
         "declared": F.col("bot_share") >= DECLARED_SHARE,
     }
     return figures.withColumns(signs).where(sum(F.col(sign).cast("int") for sign in signs) >= 2)
+
+
+def active_clients_any_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct clients for every range of days, from a store of each day's clients."""
+    root = workspace.fresh_dir(spark, "client-days")
+    client_days.add_days(spark, root, hits(spark, folder, columns=("client_ip", "ts")))
+    return client_days.active_clients_by_range(spark, root)
+
+
+def return_time_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that a new client has come back within so many hours (a Kaplan-Meier estimate).
+
+    Clients that haven't come back yet are followed to the end of the log and count as at
+    risk until then, so the curve isn't too low because many clients are recent.
+    """
+    found = sessions.session_stats(hits(spark, folder, columns=("client_ip", "ts_ms", "ts")))
+    clients = found.groupBy("client_ip").agg(
+        F.max(F.when(F.col("session_id") == 0, F.col("last_ms"))).alias("left_ms"),
+        F.min(F.when(F.col("session_id") == 1, F.col("first_ms"))).alias("back_ms"),
+        F.max("last_ms").alias("last_ms"),
+    )
+    log_end = F.broadcast(clients.agg(F.max("last_ms").alias("end_ms")))
+    wait = F.coalesce("back_ms", "end_ms") - F.col("left_ms")
+    # From here on there is one row per hour of the log at most.
+    waits = clients.crossJoin(log_end).groupBy(F.floor(wait / HOUR_MS).alias("hour")).agg(
+        F.count("*").alias("clients"), F.count("back_ms").alias("returned")
+    )
+    later = Window.orderBy("hour").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    risk = waits.select("hour", F.sum("clients").over(later).alias("at_risk"), "returned").where("returned > 0")
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return risk.withColumn("return_share", 1 - F.product(1 - F.col("returned") / F.col("at_risk")).over(earlier))

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import compare
-from sessionlens.plans import approx, incidents, lines, quality, sessions, tables, traffic, upkeep, visitors
+from sessionlens.plans import approx, incidents, lines, pages, quality, sessions, tables, traffic, upkeep, visitors
 from sessionlens.plans import plain_sql as sql
 
 CASES = [
@@ -79,6 +79,12 @@ CASES = [
     (upkeep.session_corrections, sql.SESSION_CORRECTIONS_SQL),
     (upkeep.erase_client_records, sql.ERASE_CLIENT_RECORDS_SQL),
     (upkeep.quarantine_repair, sql.QUARANTINE_REPAIR_SQL),
+    (pages.url_templates, sql.URL_TEMPLATES_SQL),
+    (visitors.active_clients_any_range, sql.ACTIVE_CLIENTS_ANY_RANGE_SQL),
+    (visitors.return_time_curve, sql.RETURN_TIME_CURVE_SQL),
+    (tables.client_line_index, sql.CLIENT_LINE_INDEX_SQL),
+    (tables.hits_stored_by_client, sql.SESSION_DURATIONS_SQL),
+    (tables.nearest_earlier_session, sql.NEAREST_EARLIER_SESSION_SQL),
 ]
 
 # The odd copy has nulls, repeated rows and repeated keys; the core ones run on it too.
@@ -87,6 +93,7 @@ ODD_CASES = {
     "delivery_reconciliation", "history_dedupe_check", "duplicate_request_lines", "events_table_sessions",
     "url_transitions", "backend_latency_percentiles", "incremental_session_upsert", "session_report_csv",
     "time_on_page", "crawler_detection", "service_incidents", "session_corrections", "erase_client_records", "quarantine_repair",
+    "url_templates", "active_clients_any_range", "return_time_curve", "client_line_index", "nearest_earlier_session",
 }
 
 

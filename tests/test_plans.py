@@ -6,7 +6,10 @@ import os
 import re
 
 from sessionlens.functions.parsing import LINE_PATTERN
+from sessionlens.operators import sessions as operators
 from sessionlens.plans import sessions, traffic
+from sessionlens.plans.inputs import TEXT_COLUMNS, hits
+from sessionlens.sinks import hit_table
 
 
 def physical(df) -> str:
@@ -58,3 +61,16 @@ def test_no_python_udfs_anywhere(spark, data_root):
 def test_pattern_is_the_one_in_the_plan(spark, data_root):
     plan = physical(sessions.session_durations(spark, os.path.join(data_root, "sf0.001")))
     assert LINE_PATTERN in plan
+
+
+def test_stored_hits_are_not_moved_again(spark, data_root):
+    """With any gap, only the summary of a client's time buckets is shuffled; the sessions are the same."""
+    found = hits(spark, os.path.join(data_root, "sf0.001"), columns=TEXT_COLUMNS)
+    name = hit_table.write_hits(found, files=5)
+    for gap_ms in (300_000, 900_000):
+        stored = hit_table.stored_session_durations(spark, name, gap_ms)
+        lines = physical(stored).splitlines()
+        moved = [n for n, text in enumerate(lines) if "Exchange" in text]
+        assert moved and all("Aggregate" in lines[n + 1] for n in moved)
+        same = operators.session_durations(found, gap_ms=gap_ms).select(stored.columns)
+        assert stored.exceptAll(same).isEmpty() and same.exceptAll(stored).isEmpty()
