@@ -97,7 +97,8 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
         F.min(F.struct(F.col("_id").isNull().alias("last"), F.col("_id").alias("id"), F.col("_row").alias("row"))).alias("_keep"),
         F.count("*").alias("group_size"),
     )
-    return done.join(groups, ["_level", "_name"]).select(
+    # Written out first, groups can be broadcast, or the rows of a very large one split.
+    return done.join(stored(groups, "copy-groups"), ["_level", "_name"]).select(
         F.col("_id").alias(id_col),
         F.col("_keep.id").alias("keep_id"),
         "group_size",

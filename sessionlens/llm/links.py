@@ -55,7 +55,8 @@ def connected(links: DataFrame) -> DataFrame:
     A root isn't listed itself. Each round hangs every node's larger neighbours, then
     its smaller ones, on the smallest; rounds end when all nodes hang on their root.
     Neighbours are never collected: a round takes minima and joins them back, so a
-    node may have any number of them. Rounds are written out, so none is repeated.
+    node may have any number of them. Minima are written out before they are joined;
+    only then can Spark broadcast them or split the links of a node with very many.
     """
 
     def state(table: DataFrame) -> tuple:
@@ -68,10 +69,10 @@ def connected(links: DataFrame) -> DataFrame:
     before = state(tree)
     while before[0]:
         both = tree.unionByName(tree.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        lowest = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("low"))
+        lowest = stored(both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("low")), "lowest")
         larger = both.join(lowest, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root"))
         larger = stored(larger.distinct(), "links")
-        lowest = larger.groupBy("node").agg(F.min("root").alias("low"))
+        lowest = stored(larger.groupBy("node").agg(F.min("root").alias("low")), "lowest")
         smaller = larger.join(lowest, "node").where("root > low").select(F.col("root").alias("node"), F.col("low").alias("root"))
         tree = stored(smaller.unionByName(lowest.withColumnRenamed("low", "root")).distinct(), "links")
         after = state(tree)
