@@ -9,6 +9,7 @@ which also set the score below which a prediction is best rejected.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,6 +45,13 @@ def gram_buckets(data: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray
     return buckets
 
 
+def text_buckets(data: np.ndarray, size: int, most: int = 1 << 21) -> Iterator[np.ndarray]:
+    """:func:`gram_buckets` of one text, ``most`` at a time, so that a long text needs little memory."""
+    for start in range(0, len(data), most):
+        part = data[start : start + most + size - 1]
+        yield gram_buckets(part, np.array([0, len(part)]), size)[:most]
+
+
 @dataclass
 class LanguageModel:
     """``embed`` (bucket, dim; a last row of zeros), ``weights`` (dim + 1, language), calibrated."""
@@ -67,8 +75,11 @@ class LanguageModel:
             return means
         total, count = 0, 0
         for size in GRAMS:
-            buckets = gram_buckets(data, offsets, size)
-            total = total + np.add.reduceat(self.embed[buckets], offsets[filled], axis=0, dtype=np.float64)
+            if len(offsets) == 2:
+                sums = sum(self.embed[buckets].sum(axis=0, dtype=np.float64) for buckets in text_buckets(data, size))
+            else:
+                sums = np.add.reduceat(self.embed[gram_buckets(data, offsets, size)], offsets[filled], axis=0, dtype=np.float64)
+            total = total + sums
             count = count + np.maximum(np.diff(offsets)[filled] - size + 1, 0)
         means[filled, :-1] = total / count[:, None]
         return means
@@ -79,15 +90,22 @@ class LanguageModel:
         return scores / scores.sum(axis=1, keepdims=True)
 
 
-def _features(texts: list[str]) -> np.ndarray:
+def _grams(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of a text's n-grams, and how many are in each, in as few bytes as that takes."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    counts = np.zeros(BUCKETS + 1, np.int64)
+    for size in GRAMS:
+        for buckets in text_buckets(data, size):
+            counts += np.bincount(buckets, minlength=BUCKETS + 1)
+    held = np.flatnonzero(counts[:BUCKETS])
+    return held.astype(np.uint16), counts[held].astype(np.min_scalar_type(int(counts[held].max(initial=0))))
+
+
+def _features(grams: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """Share of each bucket among a text's n-grams, one row per text."""
-    rows = np.zeros((len(texts), BUCKETS + 1), np.float32)
-    for row, text in zip(rows, texts):
-        data = np.frombuffer(text.encode(), np.uint8)
-        for size in GRAMS:
-            row += np.bincount(gram_buckets(data, np.array([0, len(data)]), size), minlength=BUCKETS + 1)
-        row[BUCKETS] = 0
-        row /= max(row.sum(), 1)
+    rows = np.zeros((len(grams), BUCKETS + 1), np.float32)
+    for row, (held, counts) in zip(rows, grams):
+        row[held] = counts / max(counts.sum(dtype=np.int64), 1)
     return rows
 
 
@@ -97,13 +115,15 @@ def train(
     """Fit the model; a fifth of the texts only calibrates it.
 
     Each text is learned from whole and by one of its lines, so that short texts
-    are known as well as long ones.
+    are known as well as long ones. Of each text, only the counts of its n-grams are
+    kept, a few kilobytes; those of one batch at a time are spread out.
     """
     names = sorted(set(languages))
     rng = np.random.default_rng(seed)
-    short = [rng.choice([line for line in text.split("\n") if line.strip()] or [""]) for text in texts]
+    lines = [[line for line in text.split("\n") if line.strip()] or [""] for text in texts]
+    short = [own[rng.integers(len(own))] for own in lines]
     held = np.arange(len(texts)) % 5 == 4 if len(texts) >= 50 else np.zeros(len(texts), bool)
-    rows = _features(texts + [str(line) for line in short])
+    grams = [_grams(text) for text in texts + short]
     wanted = np.array([names.index(x) for x in languages] * 2, int)
     held = np.concatenate([held, held])
     embed = rng.normal(0, 0.1, (BUCKETS + 1, dim)).astype(np.float32)
@@ -113,7 +133,8 @@ def train(
     for epoch in range(epochs):
         rate = 1 - epoch / epochs
         for pick in np.array_split(rng.permutation(learn), max(1, len(learn) // batch)):
-            means = np.column_stack([rows[pick] @ embed, np.ones(len(pick))])
+            rows = _features([grams[n] for n in pick])
+            means = np.column_stack([rows @ embed, np.ones(len(pick))])
             scores = means @ weights
             error = np.exp(scores - scores.max(axis=1, keepdims=True))
             error /= error.sum(axis=1, keepdims=True)
@@ -121,11 +142,12 @@ def train(
             error /= max(len(pick), 1)
             back = (error @ weights[:-1].T).astype(np.float32)
             weights -= rate * means.T @ error * 2
-            embed -= np.float32(rate * 200) * (rows[pick].T @ back)
+            embed -= np.float32(rate * 200) * (rows.T @ back)
     embed[BUCKETS] = 0
     model = LanguageModel(names, embed, weights)
     if held.any():
-        _calibrate(model, np.column_stack([rows[held] @ embed, np.ones(held.sum())]), wanted[held])
+        means = [_features([grams[n]]) @ embed for n in np.flatnonzero(held)]
+        _calibrate(model, np.column_stack([np.concatenate(means), np.ones(len(means))]), wanted[held])
     return model
 
 

@@ -200,7 +200,7 @@ def link_texts(
     clusters = near.select(F.col("node").alias("_node"), F.col("root").alias("_cluster")).unionByName(
         near.select(F.col("root").alias("_node"), F.col("root").alias("_cluster")).distinct()
     )
-    sizes = clusters.groupBy("_cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("_blocks"))
+    sizes = stored(clusters.groupBy("_cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("_blocks")), "cluster-sizes")
     # Clusters grow with the corpus, so they are never sent whole to where the texts are.
     clustered = clusters.join(sizes, "_cluster").hint("merge")
     members = stored(source.join(clustered, F.col("_id") == F.col("_node")).drop("_id"), "cluster-texts")

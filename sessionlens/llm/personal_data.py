@@ -23,8 +23,13 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 MORE_KINDS = ("login", "account")
 
 #: Words that introduce an identifier, and those that introduce a secret, in any case.
-NUMBER_CUES = ("account", "iban", "passport", "ssn", "tax id")
-SECRET_CUES = ("token", "password", "secret", "api_key", "api key")
+CUES = {
+    "number": ("account", "passport", "ssn", "tax id"),
+    "iban": ("iban",),
+    "secret": ("token", "password", "passwd", "secret", *(f"{kind}{gap}key" for kind in ("api", "access") for gap in ("_", " ", "-", ""))),
+    "bearer": ("bearer",),
+    "key block": ("-----begin",),
+}
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -32,12 +37,19 @@ _DOTTED = re.compile(r"[0-9.]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"[ ().0-9-]+")
 _LOGIN = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+@")
-_IS = r"""\s{0,3}(?i:number|no\.?|code)?\s{0,3}[:=#]\s{0,3}["']?"""
+#: What may stand between a cue and its value: a sign, or only "is" or a blank.
+_SIGN = r"""["']?\s{0,3}(?i:number|no\.?|code)?\s{0,3}(?P<sign>[:=#])\s{0,3}["']?"""
+_BLANK = r"\s{1,3}(?i:(?:number|no\.?)\s{1,3})?"
 #: Pieces with digits, one blank apart; a bank's four letters may stand between them, a few letters before.
-_NUMBER = re.compile(
-    _IS + r"((?:[A-Z]{1,4} )?[A-Za-z_-]*+[0-9][A-Za-z0-9_-]*+(?: (?:[A-Z]{4} )?[A-Z]*+[0-9][A-Z0-9-]*+(?![A-Za-z_]))*+)"
-)
-_SECRET = re.compile(_IS + r"""([^\s"'<>]*[^\s"'<>.,;)])""")
+_PIECES = r"(?P<value>(?:[A-Z]{1,4} )?[A-Za-z_-]*+[0-9][A-Za-z0-9_-]*+(?: (?:[A-Z]{4} )?[A-Z]*+[0-9][A-Z0-9-]*+(?![A-Za-z_]))*+)"
+_NUMBER = re.compile(rf"(?:{_SIGN}|{_BLANK}(?i:is\s{{1,3}})?){_PIECES}")
+_VALUES = {
+    "number": _NUMBER,
+    "iban": _NUMBER,
+    "secret": re.compile(rf"""(?:{_SIGN}|\s{{1,3}}(?i:is)\s{{1,3}})(?P<value>[^\s"'<>]*[^\s"'<>.,;)])"""),
+    "bearer": re.compile(r"\s{1,3}(?P<value>[A-Za-z0-9._~+/=-]{16,})"),
+    "key block": re.compile(r"(?P<value>[A-Z ]{1,40}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*-----END[A-Z ]{1,40}-----)?)"),
+}
 
 
 @cache
@@ -50,7 +62,7 @@ def _anchors():
     automaton.add_word("@", "at")
     automaton.add_word("+", "plus")
     automaton.add_word("://", "scheme")
-    for kind, cues in (("number", NUMBER_CUES), ("secret", SECRET_CUES)):
+    for kind, cues in CUES.items():
         for cue in cues:
             for form in product(*({letter, letter.upper()} for letter in cue)):
                 automaton.add_word("".join(form), kind)
@@ -63,6 +75,30 @@ def _luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _is_iban(text: str) -> bool:
+    """Whether the check digits fit: with the first four characters last and A as 10, the number is 1 modulo 97."""
+    plain = text.replace(" ", "")
+    known = re.fullmatch(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}", plain)
+    return bool(known) and int("".join(str(int(one, 36)) for one in plain[4:] + plain[:4])) % 97 == 1
+
+
+def _accepted(cue: str, match: re.Match) -> int:
+    """How many characters of the value after a cue belong to an identifier or secret; 0 if it is none."""
+    value, signed = match["value"], match.groupdict().get("sign")
+    if cue == "iban":
+        while value and not _is_iban(value):
+            value = value.rpartition(" ")[0]
+        return len(value)
+    digits = sum(map(_DIGITS.__contains__, value))
+    if cue == "number":
+        good = len(value) >= 6 and digits >= (4 if signed else 8)
+    elif cue == "secret":
+        good = len(value) >= 6 if signed else len(value) >= 8 and 0 < digits < len(value)
+    else:
+        good = cue == "key block" or digits > 0
+    return len(value) if good else 0
+
+
 def find_spans(text: str) -> list[tuple[int, str, int]]:
     """All ``(start, kind, end)`` of a text, by start, then kind.
 
@@ -71,8 +107,10 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
     * card: 14 to 19 digits, with single blanks or hyphens, that pass the Luhn check
     * phone: ``+`` and 10 to 15 digits with blanks, brackets, dots or hyphens
     * login: ``user:password@`` after a URL scheme
-    * account: at least six characters after a cue and ``:``, ``=`` or ``#``; after one of
-      ``NUMBER_CUES`` at least four of them are digits, and single blanks may part them
+    * account: what follows one of ``CUES``. After ``:``, ``=`` or ``#`` that is a number of
+      six characters with four digits, or any secret of six; after a blank or "is", a number
+      with eight digits, or a secret of eight characters with some digits. An IBAN has
+      right check digits. A bearer token or a private key's block counts by its form
 
     Base kinds are leftmost and don't overlap within a kind; what fails its check
     is passed over whole. Different kinds may overlap.
@@ -111,10 +149,10 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
         elif anchor == "scheme":
             if match := _LOGIN.match(text, last + 1):
                 found.append((last + 1, "login", match.end()))
-        elif last >= cue and (match := (_NUMBER if anchor == "number" else _SECRET).match(text, last + 1)):
+        elif last >= cue and (match := _VALUES[anchor].match(text, last + 1)):
             cue = match.end()
-            if len(match[1]) >= 6 and (anchor == "secret" or sum(map(_DIGITS.__contains__, match[1])) >= 4):
-                found.append((match.start(1), "account", cue))
+            if size := _accepted(anchor, match):
+                found.append((match.start("value"), "account", match.start("value") + size))
     order = {kind: n for n, kind in enumerate(BASE_KINDS + MORE_KINDS)}
     return sorted(found, key=lambda span: (span[0], order[span[1]]))
 
