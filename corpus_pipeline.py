@@ -27,8 +27,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the lines that an earlier one already holds."""
-    kept = line_dedup.drop_repeated_lines(docs)
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    own = F.struct(*docs.columns).alias("own")
+    kept = line_dedup.drop_repeated_lines(docs.select("doc_id", "text", own))
+    changed = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return kept.select(*[changed.get(name, F.col(f"own.`{name}`")).alias(name) for name in docs.columns])
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,9 +51,10 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of their sources takes them; those without words are left out."""
-    taken = mixing.mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias("_taken")).agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken")))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    taken = mixing.mix_sources(docs).where("taken > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    own = docs.select(F.struct(*docs.columns).alias("own"))
+    repeated = own.join(taken, F.col("own.doc_id").eqNullSafe(F.col("doc_id")))
+    return repeated.select("own", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("own.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
