@@ -1,7 +1,7 @@
 """Find near-duplicate embeddings by hashing them to points of the E8 lattice.
 
-In each of several tables, a random projection takes a vector to eight dimensions,
-where the nearest point of the E8 lattice, the densest packing there, is its cell.
+In each of several tables, random projections take a vector to eight dimensions,
+where the nearest points of the E8 lattice, the densest packing there, name its cell.
 Vectors also probe the neighbouring cells that they are closest to. Only vectors
 that meet in a cell are compared, by their exact cosine. A link is counted in the
 first cell in which its two vectors meet, so links need not be listed.
@@ -9,6 +9,7 @@ first cell in which its two vectors meet, so links need not be listed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,27 +55,51 @@ def nearest_lattice_point(points: np.ndarray) -> np.ndarray:
     return np.where(closer[:, None], one, other)
 
 
-def lattice_cells(vectors: np.ndarray, labels: np.ndarray, tables: int, probes: int, width: float) -> np.ndarray:
-    """Hashes of each vector's own cell and its ``probes`` nearest neighbours, in each table.
+def lattice_cells(vectors: np.ndarray, labels: np.ndarray, tables: int, points: int, probes: int, width: float) -> np.ndarray:
+    """Hashes of each vector's own cell and of the ``probes`` neighbouring cells it is closest to, in each table.
 
-    ``vectors`` have length 1. The result has the shape (vector, table, 1 + probes).
+    A cell is a combination of ``points`` lattice points, and a neighbour differs in
+    one of them. ``vectors`` have length 1. The result has the shape (vector, table, 1 + probes).
     """
     size = vectors.shape[1]
     cells = np.zeros((len(vectors), tables, 1 + probes), np.uint64)
     for table in range(tables):
         rng = np.random.default_rng([table, size])
-        turn = np.linalg.qr(rng.normal(size=(max(size, 8), 8)))[0][:size]
-        points = vectors @ turn * np.sqrt(max(size, 8) / 8) / width + rng.uniform(0, 2, 8)
-        own = nearest_lattice_point(points)
-        closest = np.argsort(-((points - own) @ SHORTEST.T), axis=1, kind="stable")[:, :probes]
-        near = np.concatenate([own[:, None], own[:, None] + SHORTEST[closest]], axis=1)
-        code = mixed(labels.astype(np.uint64) + np.uint64(table << 40 | size << 48))[:, None]
-        for entry in np.moveaxis((2 * near).astype(np.int64), 2, 0):
-            code = mixed(code * np.uint64(3) + entry.astype(np.uint64))
-        cells[:, table] = code
+        own, gains = [], []
+        for _ in range(points):
+            turn = np.linalg.qr(rng.normal(size=(max(size, 8), 8)))[0][:size]
+            place = vectors @ turn * np.sqrt(max(size, 8) / 8) / width + rng.uniform(0, 2, 8)
+            own.append(nearest_lattice_point(place))
+            gains.append((place - own[-1]) @ SHORTEST.T)
+        closest = np.argpartition(-np.concatenate(gains, axis=1), probes, axis=1)[:, :probes]
+        point, step = np.divmod(closest, len(SHORTEST))
+        home = np.stack(own, axis=1)
+        row = np.arange(len(vectors))[:, None]
+        codes = _point_codes(home, np.arange(points))
+        cell = codes.sum(axis=1)[:, None]
+        near = cell - codes[row, point] + _point_codes(home[row, point] + SHORTEST[step], point)
+        group = mixed(labels.astype(np.uint64) + np.uint64(table << 40 | size << 48))[:, None]
+        cells[:, table] = mixed(group + np.concatenate([cell, near], axis=1))
     return cells
 
 
+def _point_codes(points: np.ndarray, position: np.ndarray) -> np.ndarray:
+    """Hashes of lattice points (last axis) that also depend on the point's ``position`` in its cell."""
+    code = np.broadcast_to(position.astype(np.uint64), points.shape[:-1])
+    for entry in np.moveaxis((2 * points).astype(np.int64), -1, 0):
+        code = mixed(code * np.uint64(3) + entry.astype(np.uint64))
+    return code
+
+
+def points_per_cell(vectors: int) -> int:
+    """How many lattice points make a cell: two up to a million vectors, one more for each factor of a thousand.
+
+    Each further point parts unlike vectors several hundred times as finely, so the
+    vectors that one is compared with don't grow along with the table.
+    """
+    return max(2, math.ceil(round(math.log(max(vectors, 1), 1000), 9)))
+
+
 def _matrix(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(len(column), -1)
@@ -88,7 +113,6 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def link_vectors(
     rows: DataFrame,
     least_cosine: float = 0.98,
-    tables: int = 4,
     probes: int = 4,
     width: float = 0.6,
     block: int = 1024,
@@ -104,6 +128,11 @@ def link_vectors(
     infinity or no number; vectors of different lengths never link. Equal
     vectors are compared once for all; each repeated row counts. Cells with more than
     ``block`` vectors are compared block by block.
+
+    Cells get finer as the table grows (:func:`points_per_cell`), and there are as many
+    tables as the square of their points. So a pair just at a cosine of 0.98 is found
+    with a probability of 0.99 or more at any size; for a lower ``least_cosine``, raise
+    ``width``.
     """
     numbers = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     usable = F.col(id_col).isNotNull() & F.col("label").isNotNull() & numbers & F.exists("embedding", lambda x: x != 0)
@@ -120,6 +149,8 @@ def link_vectors(
         .agg(F.min("_id").alias("_node"), F.count("*").alias("_copies"), F.first("_vector").alias("_vector")),
         "vectors",
     )
+    points = points_per_cell(distinct.count())
+    tables = points**2
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,7 +158,7 @@ def link_vectors(
             for size in np.unique(length):
                 part = batch.filter(pa.array(length == size))
                 labels = part.column("_label").to_numpy()
-                cells = lattice_cells(_unit(_matrix(part.column("_vector"), float)), labels, tables, probes, width)
+                cells = lattice_cells(_unit(_matrix(part.column("_vector"), float)), labels, tables, points, probes, width)
                 lists = pa.FixedSizeListArray.from_arrays(cells.astype(np.int64).ravel(), tables * (1 + probes))
                 yield pa.RecordBatch.from_arrays([part.column("_node"), lists.cast(pa.list_(pa.int64()))], ["_node", "_cells"])
 
