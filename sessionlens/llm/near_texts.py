@@ -15,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.llm.links import connected, local_groups, pairs_within, runs
@@ -146,6 +146,78 @@ def _confirmed(parts: DataFrame, words: int, percent: int) -> DataFrame:
     return placed.groupBy("_bin").applyInArrow(confirm, f"a {kind}, b {kind}")
 
 
+def _through_first(members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links of clusters of ``_node, _text, _cluster, _blocks``, where each block also holds the cluster's first text."""
+    every = F.sequence(F.lit(0), F.col("_blocks") - 1)
+    held = F.when(F.col("_node") == F.col("_cluster"), every).otherwise(F.array(_block()))
+    blocks = members.withColumn("_i", F.explode(held))
+    return stored(_confirmed(blocks.withColumn("_j", F.col("_i")), words, percent), "text-links")
+
+
+def _block() -> Column:
+    return F.pmod(F.xxhash64("_node"), F.col("_blocks")).cast("int")
+
+
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``_cluster`` of several blocks whose texts aren't all in one of the ``groups``."""
+    large = members.where("_blocks > 1").select("_node", "_cluster").join(groups, F.col("_node") == F.col("node"), "left")
+    root = F.coalesce("root", "_node")
+    return large.groupBy("_cluster").agg(F.min(root).alias("_a"), F.max(root).alias("_b")).where("_a < _b").select("_cluster")
+
+
+def _clusters(links: DataFrame, block: int) -> DataFrame:
+    """``_node, _cluster, _blocks``: what ``links`` connect, with the number of blocks of each cluster."""
+    near = connected(links)
+    clusters = near.select(F.col("node").alias("_node"), F.col("root").alias("_cluster")).unionByName(
+        near.select(F.col("root").alias("_node"), F.col("root").alias("_cluster")).distinct()
+    )
+    sizes = stored(clusters.groupBy("_cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("_blocks")), "cluster-sizes")
+    # Clusters grow with the corpus, so they are never sent whole to where the texts are.
+    return clusters.join(sizes, "_cluster").hint("merge")
+
+
+def _rare_links(members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect the texts of each ``_cluster`` that have a rare shingle in common.
+
+    Two sets can only be ``percent`` alike if they share one of the shingles that are
+    left when each set puts aside ``percent`` of its own, the most frequent first. So no
+    link is lost, and passages that many texts contain connect nothing.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for data, offsets in in_slices(batch.column(2)):
+                hashes, first = shingles(data, offsets, words)
+                size = np.diff(first)
+                text = np.repeat(np.arange(len(size)), size)
+                row = pa.array(start + text)
+                start += len(size)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(row), batch.column(1).take(row), pa.array(hashes.view(np.int64)), pa.array(size[text])],
+                    ["_cluster", "_node", "_shingle", "_size"],
+                )
+
+    kind = members.schema["_node"].dataType.simpleString()
+    held = stored(
+        members.select("_cluster", "_node", "_text").mapInArrow(spread, f"_cluster {kind}, _node {kind}, _shingle bigint, _size bigint"),
+        "cluster-shingles",
+    )
+    shared = stored(held.groupBy("_cluster", "_shingle").agg(F.count("*").alias("_texts")).where("_texts > 1"), "shared-shingles")
+    own = Window.partitionBy("_cluster", "_node")
+    # Shingles that no other text has are the rarest; they come before all of these.
+    place = F.row_number().over(own.orderBy("_texts", "_shingle")) + F.col("_size") - F.count("*").over(own)
+    rare = stored(
+        held.join(shared, ["_cluster", "_shingle"])
+        .withColumn("_place", place)
+        .where(F.col("_place") <= F.col("_size") - F.ceil(F.col("_size") * percent / 100) + 1)
+        .select("_cluster", "_shingle", "_node"),
+        "rare-shingles",
+    )
+    first = stored(rare.groupBy("_cluster", "_shingle").agg(F.min("_node").alias("b")), "rare-holders")
+    return rare.join(first, ["_cluster", "_shingle"]).select(F.col("_node").alias("a"), "b")
+
+
 def _common(hashes: np.ndarray, sizes: np.ndarray, width: int = 4096) -> np.ndarray:
     """How many hashes each two sets have in common; ``sizes`` of the sets, one after another."""
     _, column, count = np.unique(hashes, return_inverse=True, return_counts=True)
@@ -186,7 +258,9 @@ def link_texts(
 
     Documents with equal sets are compared once for all. A cluster larger than
     ``block`` is confirmed in blocks that all hold its first document, which mostly
-    connects them; only if not, every two blocks are compared.
+    connects them. If not, as with documents that only have boilerplate in common, it
+    is parted by rare shingles first; only parts that are still large and not connected
+    are compared block by block.
     """
     source = docs.select(F.col(id_col).alias("_id"), F.coalesce("text", F.lit("")).alias("_text"))
     sets = stored(_signatures(source, words), "shingle-sets")
@@ -196,26 +270,21 @@ def link_texts(
         .agg(F.min("_id").alias("_node"), F.first("_tokens").alias("_tokens"), F.first("_short").alias("_short")),
         "distinct-sets",
     )
-    near = connected(_alike(texts.select("_node", "_tokens", "_short"), trees, limit, deepest, 0.5))
-    clusters = near.select(F.col("node").alias("_node"), F.col("root").alias("_cluster")).unionByName(
-        near.select(F.col("root").alias("_node"), F.col("root").alias("_cluster")).distinct()
-    )
-    sizes = stored(clusters.groupBy("_cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("_blocks")), "cluster-sizes")
-    # Clusters grow with the corpus, so they are never sent whole to where the texts are.
-    clustered = clusters.join(sizes, "_cluster").hint("merge")
+    clustered = _clusters(_alike(texts.select("_node", "_tokens", "_short"), trees, limit, deepest, 0.5), block)
     members = stored(source.join(clustered, F.col("_id") == F.col("_node")).drop("_id"), "cluster-texts")
-    mine = F.pmod(F.xxhash64("_node"), F.col("_blocks")).cast("int")
-    every = F.sequence(F.lit(0), F.col("_blocks") - 1)
-    blocks = members.withColumn("_i", F.explode(F.when(F.col("_node") == F.col("_cluster"), every).otherwise(F.array(mine))))
-    links = stored(_confirmed(blocks.withColumn("_j", F.col("_i")), words, percent), "text-links")
+    links = _through_first(members, words, percent)
     groups = connected(links)
-    large = members.where("_blocks > 1").join(groups, F.col("_node") == F.col("node"), "left").drop("node")
-    split = (
-        large.groupBy("_cluster").agg(F.min(F.coalesce("root", "_node")).alias("_a"), F.max(F.coalesce("root", "_node")).alias("_b"))
-        .where("_a < _b").select("_cluster")
-    )
+    split = stored(_unsettled(members, groups), "split-clusters")
+    if not split.isEmpty():
+        apart = members.join(split, "_cluster")
+        finer = _clusters(_rare_links(apart, words, percent), block)
+        members = stored(apart.select("_node", "_text").join(finer, "_node"), "cluster-texts")
+        links = links.unionByName(_through_first(members, words, percent))
+        groups = connected(links)
+        split = stored(_unsettled(members, groups), "split-clusters")
     if not split.isEmpty():
-        two = members.join(split, "_cluster").withColumn("_mine", mine).withColumn("_other", F.explode(every))
+        every = F.sequence(F.lit(0), F.col("_blocks") - 1)
+        two = members.join(split, "_cluster").withColumn("_mine", _block()).withColumn("_other", F.explode(every))
         two = two.withColumn("_i", F.least("_mine", "_other")).withColumn("_j", F.greatest("_mine", "_other"))
         more = _confirmed(stored(two.drop("_mine", "_other"), "cluster-blocks"), words, percent)
         groups = connected(links.unionByName(stored(more, "text-links")))
