@@ -53,19 +53,24 @@ def read_line_stream(
 def first_deliveries_only(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
     """The lines of a batch that belong to their log file's first delivery.
 
-    Each batch notes the first deliveries of files new to it below
-    ``<out>/deliveries``, overwritten on replay like the partials.
+    Each batch notes which delivery counts for each of its files below
+    ``<out>/deliveries``, overwritten on replay like the partials. Only the
+    notes on a batch's own files are joined with it, however many came before.
     """
-    notes, schema = f"{out_dir}/deliveries", "log_file string, delivery_id bigint, batch bigint"
+    notes, schema = f"{out_dir}/deliveries", "log_file string, delivery_id bigint"
     first = F.min(F.struct("delivered_at", "delivery_id"))["delivery_id"].cast("bigint")
     found = batch.groupBy("log_file").agg(first.alias("delivery_id"))
     spark = batch.sparkSession
     if workspace.exists(spark, notes):
-        known = spark.read.schema(schema).parquet(notes).where(F.col("batch") < batch_id)
-        found = found.join(known, "log_file", "left_anti")
-    found.write.mode("overwrite").parquet(f"{notes}/batch={batch_id:012d}")
-    firsts = spark.read.schema(schema).parquet(notes).where(F.col("batch") <= batch_id)
-    return batch.join(firsts, ["log_file", "delivery_id"], "left_semi")
+        known = spark.read.schema(f"{schema}, batch bigint").parquet(notes).where(F.col("batch") < batch_id)
+        here = known.join(found.select("log_file"), "log_file", "left_semi")
+        here = here.groupBy("log_file").agg(F.min_by("delivery_id", "batch").alias("_known"))
+        found = found.join(here, "log_file", "left").select(
+            "log_file", F.coalesce("_known", "delivery_id").alias("delivery_id")
+        )
+    own = f"{notes}/batch={batch_id:012d}"
+    found.write.mode("overwrite").parquet(own)
+    return batch.join(spark.read.schema(schema).parquet(own), ["log_file", "delivery_id"], "left_semi")
 
 
 def run_partials(
@@ -323,6 +328,21 @@ def _ntz_literal(value) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def newest_line_time(spark: SparkSession, out_dir: str, batch_id: int):
+    """The newest valid line time before a batch, from the last earlier partial that knows one (else None).
+
+    A partial's watermarks carry the newest time of all batches before it.
+    """
+    before = F.max(F.col("watermark") + F.expr(f"INTERVAL {MONITOR_LATENESS}"))
+    for name in reversed(workspace.list_names(spark, f"{out_dir}/partials")):
+        if name.startswith("batch=") and int(name.split("=", 1)[1]) < batch_id:
+            done = spark.read.schema(MONITOR_SCHEMA).parquet(f"{out_dir}/partials/{name}")
+            newest = done.agg(F.greatest(F.max("max_ts"), before)).first()[0]
+            if newest is not None:
+                return newest
+    return None
+
+
 def monitor_partial(out_dir: str) -> Callable[[DataFrame, int], DataFrame]:
     """Per delivery in a batch (every delivery bringing a line): valid lines, the watermark and lines behind it.
 
@@ -340,12 +360,10 @@ def monitor_partial(out_dir: str) -> Callable[[DataFrame, int], DataFrame]:
         rows = distinct_lines(
             parsed.select(*LINE_KEY, "delivery_id", "delivered_at", F.when(F.col("reject_reason").isNull(), F.col("ts")).alias("ts"))
         )
+        # Read twice below; the lines are parsed once.
+        rows = workspace.stored(rows.select("delivery_id", "delivered_at", "ts"), "arrived-lines")
         per_delivery = rows.groupBy("delivery_id", "delivered_at").agg(F.max("ts").alias("max_ts"))
-        spark = batch.sparkSession
-        prior = None
-        if workspace.exists(spark, f"{out_dir}/partials"):
-            done = read_partials(spark, out_dir).where(F.col("batch") < batch_id)
-            prior = done.agg(F.max("max_ts")).first()[0]
+        prior = newest_line_time(batch.sparkSession, out_dir, batch_id)
         w = Window.orderBy("delivered_at", "delivery_id").rowsBetween(Window.unboundedPreceding, -1)
         # One row per delivery of this batch: a small window.
         marks = per_delivery.select(

@@ -25,6 +25,29 @@ def test_second_delivery_in_a_later_batch_adds_nothing(spark, scratch_dir):
     assert [row["requests"] for row in jobs.requests_per_minute(spark, f"{scratch_dir}/out").collect()] == [2]
 
 
+def test_notes_on_deliveries_hold_only_the_files_of_their_batch(spark, scratch_dir):
+    columns = "log_file string, line_no bigint, value string, delivery_id bigint, delivered_at timestamp"
+    batches = [[("a.log", 1, 1)], [("b.log", 1, 2)], [("a.log", 1, 3), ("a.log", 2, 1), ("c.log", 1, 3)]]
+    kept = []
+    for n, rows in enumerate(batches):
+        batch = spark.createDataFrame([(f, i, line(), d, dt.datetime(2024, 1, 1, d)) for f, i, d in rows], columns)
+        kept.append({(r.log_file, r.delivery_id) for r in jobs.first_deliveries_only(batch, n, scratch_dir).collect()})
+    assert kept == [{("a.log", 1)}, {("b.log", 2)}, {("a.log", 1), ("c.log", 3)}]
+    notes = spark.read.parquet(f"{scratch_dir}/deliveries/batch={2:012d}").collect()
+    assert {(r.log_file, r.delivery_id) for r in notes} == {("a.log", 1), ("c.log", 3)}
+
+
+def test_newest_time_is_known_after_a_batch_without_valid_lines(spark, scratch_dir):
+    columns = "log_file string, line_no bigint, value string, delivery_id bigint, delivered_at timestamp"
+    partial = jobs.monitor_partial(scratch_dir)
+    found = []
+    for n, text in enumerate([line("2024-01-01T05:00:00Z"), line("2024-01-01T01:00:00Z"), "unreadable", line("2024-01-01T03:00:00Z")]):
+        batch = spark.createDataFrame([(f"{n}.log", 1, text, n, dt.datetime(2024, 1, 1, n))], columns)
+        partial(batch, n).write.parquet(f"{scratch_dir}/partials/batch={n:012d}")
+        found += [(r.lines, r.late_lines, r.watermark and r.watermark.hour) for r in spark.read.parquet(f"{scratch_dir}/partials/batch={n:012d}").collect()]
+    assert found == [(1, 0, None), (1, 1, 4), (0, 0, 4), (1, 1, 4)]
+
+
 def test_watermark_closes_sessions_and_drops_late_lines(spark, scratch_dir):
     batches = [
         [line("2024-01-01T00:00:00Z", "10.0.0.1:1"), line("2024-01-01T00:10:00Z", "10.0.0.1:1")],
