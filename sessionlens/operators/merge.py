@@ -2,17 +2,13 @@
 
 Each delivered file is sessionized on its own, giving *pieces*. Two pieces
 of one client qualify for merging when their ``[first, last]`` ranges
-overlap or lie at most ``gap_ms`` apart, i.e. when the stretched ranges
-``[first, last + gap_ms]`` intersect. Merging is label propagation: every
-piece starts with its own label; in each round every piece is placed in
-every ``gap_ms``-wide time bucket its stretched range touches, pieces in a
-``(client, bucket)`` are sorted by start and cut into chains of qualifying
-neighbours, each chain takes its smallest label, and each piece keeps the
-smallest label of its chains (and of the piece that label names, so labels
-jump ahead like path compression in union-find). Rounds repeat until no label changes; pieces
-sharing a label form one session. No step groups a whole client, and no
-step emits pairs of pieces. Each round's result is checkpointed to cut the
-growing lineage.
+overlap or lie at most ``gap_ms`` apart. In each round the pieces of a client
+that start in the same stretch of time are sorted by start, and every chain of
+qualifying neighbours becomes one piece. Stretches are ``gap_ms`` long at first
+and eight times longer in each further round, until one stretch covers all
+times and no two pieces can qualify any more. A busy client's many pieces thus
+merge in many tasks; what later rounds bring together is at most one piece per
+earlier stretch and session, however many hits or files there are.
 """
 
 from __future__ import annotations
@@ -23,10 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..workspace import work_root
-from .sessions import DEFAULT_GAP_MS, bucket_summary, number_buckets
+from .sessions import DEFAULT_GAP_MS, bucket_summary, bucket_width, number_buckets
 
-# Pointer-jumping hops per round.
-POINTER_HOPS = 2
+# How much longer the stretches of time get from round to round.
+STRETCH_GROWTH = 8
 
 
 def file_pieces(hits: DataFrame, key: str = "client_ip", gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
@@ -55,55 +51,37 @@ def file_pieces(hits: DataFrame, key: str = "client_ip", gap_ms: int = DEFAULT_G
     )
 
 
-def _propagate(pieces: DataFrame, key: str, gap_ms: int) -> DataFrame:
-    """One merge round: every piece's new label (``label2``)."""
-    b0 = F.expr(f"(first_ms - pmod(first_ms, {gap_ms})) div {gap_ms}")
-    reach = F.col("last_ms") + F.lit(gap_ms)
-    b1 = F.expr(f"((last_ms + {gap_ms}) - pmod(last_ms + {gap_ms}, {gap_ms})) div {gap_ms}")
-    placed = pieces.select(key, "pid", "label", "first_ms", reach.alias("reach"), F.explode(F.sequence(b0, b1)).alias("b"))
-    w = Window.partitionBy(key, "b").orderBy("first_ms", "pid")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    starts = placed.withColumn(
-        "_start", F.when(F.max("reach").over(before).isNull() | (F.col("first_ms") > F.max("reach").over(before)), 1).otherwise(0)
+def _merge_round(pieces: DataFrame, key: str, gap_ms: int, start_ms: int, stretch_ms: int) -> DataFrame:
+    """Merge qualifying pieces that start in the same stretch, counted from ``start_ms``."""
+    placed = pieces.withColumn("_stretch", F.floor((F.col("first_ms") - F.lit(start_ms)) / F.lit(stretch_ms)))
+    w = Window.partitionBy(key, "_stretch").orderBy("first_ms")
+    reach = F.max("last_ms").over(w.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(gap_ms)
+    opens = placed.withColumn("_opens", F.when(F.col("first_ms") > reach, 1).otherwise(0))
+    chained = opens.withColumn("_chain", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    merged = chained.groupBy(key, "_stretch", "_chain").agg(
+        F.min("first_ms").alias("first_ms"),
+        F.max("last_ms").alias("last_ms"),
+        F.sum("hits").alias("hits"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
     )
-    chained = starts.withColumn("chain", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    labelled = chained.withColumn("chain_label", F.min("label").over(Window.partitionBy(key, "b", "chain")))
-    new = labelled.groupBy(key, "pid").agg(F.min("chain_label").alias("label2"))
-    # Pointer jumping: also take the new label of the piece named by the new
-    # label, twice, so labels travel several links per round.
-    for _ in range(POINTER_HOPS):
-        hop = new.select(key, F.col("pid").alias("label2"), F.col("label2").alias("label3"))
-        new = new.join(hop, [key, "label2"], "left").select(
-            key, "pid", F.least("label2", F.coalesce("label3", "label2")).alias("label2")
-        )
-    return new
+    return merged.drop("_stretch", "_chain")
 
 
-def merge_pieces(
-    pieces: DataFrame, key: str = "client_ip", gap_ms: int = DEFAULT_GAP_MS, checkpoint: bool = True
-) -> tuple[DataFrame, int]:
-    """Merge pieces to a fixed point; returns (pieces with final ``label``, rounds used).
+def merge_pieces(pieces: DataFrame, key: str = "client_ip", gap_ms: int = DEFAULT_GAP_MS) -> tuple[DataFrame, int]:
+    """Merge pieces to a fixed point; returns (merged pieces, rounds used).
 
-    ``pieces`` needs ``key, first_ms, last_ms`` and a unique piece id ``pid``
-    that orders like the label (here ``(first_ms, log_file, piece)``).
+    ``pieces`` are those of :func:`file_pieces`. Merged ones lack ``log_file`` and ``piece``.
     """
-    current = pieces.withColumn("label", F.col("pid"))
-    rounds = 0
-    # Labels only ever fall, so this ends.
-    while True:
-        rounds += 1
-        new = _propagate(current, key, gap_ms)
-        nxt = (
-            current.join(new, [key, "pid"], "inner")
-            .withColumn("_changed", F.col("label2") < F.col("label"))
-            .withColumn("label", F.least("label", "label2"))
-            .drop("label2")
-        )
-        if checkpoint:
-            nxt = nxt.checkpoint()
-        if nxt.where("_changed").limit(1).count() == 0:
-            return nxt.drop("_changed"), rounds
-        current = nxt.drop("_changed")
+    start, end = pieces.agg(F.min("first_ms"), F.max("first_ms")).first()
+    if start is None:
+        start = end = 0
+    stretch, rounds = bucket_width(gap_ms), 1
+    merged = _merge_round(pieces, key, gap_ms, start, stretch)
+    while end - start >= stretch:
+        stretch, rounds = stretch * STRETCH_GROWTH, rounds + 1
+        merged = _merge_round(merged, key, gap_ms, start, stretch)
+    return merged, rounds
 
 
 def merged_sessions(
@@ -115,19 +93,10 @@ def merged_sessions(
     """
     if checkpoint:
         work_root(hits.sparkSession)
-    pieces = file_pieces(hits, key, gap_ms).withColumn(
-        "pid", F.struct("first_ms", "log_file", "piece")
-    )
+    pieces = file_pieces(hits, key, gap_ms)
     if checkpoint:
         pieces = pieces.checkpoint()
-    labelled, rounds = merge_pieces(pieces, key, gap_ms, checkpoint)
-    merged = labelled.groupBy(key, "label").agg(
-        F.min("first_ms").alias("first_ms"),
-        F.max("last_ms").alias("last_ms"),
-        F.sum("hits").cast("bigint").alias("hit_count"),
-        F.min("_first").alias("_first"),
-        F.max("_last").alias("_last"),
-    )
+    merged, rounds = merge_pieces(pieces, key, gap_ms)
     w = Window.partitionBy(key).orderBy("first_ms")
     return merged.select(
         key,
@@ -135,7 +104,7 @@ def merged_sessions(
         F.col("_first.ts_raw").alias("session_start"),
         F.col("_last.ts_raw").alias("session_end"),
         (F.col("last_ms") - F.col("first_ms")).alias("duration_ms"),
-        "hit_count",
+        F.col("hits").cast("bigint").alias("hit_count"),
         F.lit(rounds).cast("int").alias("iterations"),
     )
 
