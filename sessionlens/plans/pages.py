@@ -29,8 +29,9 @@ def page_hits(spark: SparkSession, folder: str, columns: tuple[str, ...]) -> Dat
 
     There are far fewer pages than hits, so Spark can broadcast them, or else split busy pages in the join.
     """
-    templates = page_templates(hits(spark, folder, columns=("url",)))
-    found = hits(spark, folder, columns=tuple(dict.fromkeys([*columns, "url"])))
+    # Read for the templates and then with them; the lines are parsed once.
+    found = stored(hits(spark, folder, columns=tuple(dict.fromkeys([*columns, "url"]))), "page-hits")
+    templates = page_templates(found)
     return found.join(templates, without_query(F.col("url")) == F.col("page")).select("log_file", "line_no", *columns, "template")
 
 

@@ -130,6 +130,11 @@ def test_checkout_attribution(spark, tmp_path):
         assert row["lost_checkouts"] == pytest.approx(effect * succeeded, abs=1e-6)
 
 
+def test_lines_are_not_parsed_again_for_the_effects(spark, tmp_path):
+    write_visits(spark, str(tmp_path), ["ab", "b"])
+    assert not [path for path in pages.checkout_attribution(spark, str(tmp_path)).inputFiles() if "lb_log_lines" in path]
+
+
 def test_no_checkouts(spark, tmp_path):
     write_visits(spark, str(tmp_path), ["ab", "b"])
     rows = pages.checkout_attribution(spark, str(tmp_path)).collect()
