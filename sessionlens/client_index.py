@@ -22,6 +22,9 @@ from .operators.parse import parse_logs
 #: Clients per block of a filter (one Spark bitmap of 32,768 bits) and bits set for each.
 BLOCK_CLIENTS, BITS_PER_CLIENT = 3000, 5
 
+#: Clients, counted once per log file, that one task puts into filters.
+CLIENTS_PER_TASK = 200_000
+
 
 def _block(client: Column, blocks: Column) -> Column:
     return F.pmod(F.xxhash64(client), blocks)
@@ -52,12 +55,18 @@ def add_files(spark: SparkSession, root: str, lines: DataFrame) -> None:
         lines = lines.join(_index(spark, root).select("log_file").distinct(), "log_file", "left_anti")
     # Rebalancing gives each log file few stored files, but splits a file with very many lines.
     lines.hint("rebalance", "log_file").write.mode("append").partitionBy("log_file").parquet(f"{root}/lines")
-    clients = parse_logs(lines, ("client_ip",), keep=("log_file",)).distinct()
+    clients = workspace.stored(parse_logs(lines, ("client_ip",), keep=("log_file",)).distinct(), "file-clients")
+    # Tasks follow the number of clients, so that each sorts a bounded number of them and of their bits.
+    tasks = clients.count() // CLIENTS_PER_TASK + 1
+    clients = clients.repartition(tasks, "log_file")
     sizes = clients.groupBy("log_file").agg((F.floor(F.count("client_ip") / BLOCK_CLIENTS) + 1).alias("blocks"))
     placed = clients.join(sizes, "log_file").select(
-        "log_file", "blocks", _block(F.col("client_ip"), F.col("blocks")).alias("block"), F.explode(_positions(F.col("client_ip"))).alias("position")
+        "log_file", "blocks", _block(F.col("client_ip"), F.col("blocks")).alias("block"), "client_ip"
     )
-    filters = placed.groupBy("log_file", "blocks", "block").agg(F.bitmap_construct_agg("position").alias("bits"))
+    # A log file with very many clients is shared by several tasks.
+    placed = placed.repartition(tasks, "log_file", "block")
+    positions = placed.select("log_file", "blocks", "block", F.explode(_positions(F.col("client_ip"))).alias("position"))
+    filters = positions.groupBy("log_file", "blocks", "block").agg(F.bitmap_construct_agg("position").alias("bits"))
     filters.write.mode("append").parquet(f"{root}/index")
 
 

@@ -97,3 +97,12 @@ def test_return_times_with_clients_still_away(spark, tmp_path):
     found = sorted(map(tuple, return_time_curve(spark, str(tmp_path)).collect()))
     assert [row[:3] for row in found] == [(1, 3, 1), (3, 1, 1)]
     assert [row[3] for row in found] == pytest.approx([1 / 3, 1.0])
+
+
+def test_filters_are_built_in_bounded_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(client_index, "CLIENTS_PER_TASK", 5, raising=False)
+    rows = [(f"{n}.log", m, line(client=f"10.0.{n}.{m}:1")) for n in range(12) for m in range(5)]
+    client_index.add_files(spark, scratch_dir, spark.createDataFrame(rows, "log_file string, line_no bigint, value string"))
+    index = spark.read.parquet(f"{scratch_dir}/index")
+    assert index.count() == 12 and len(index.inputFiles()) > 3
+    assert [r.log_file for r in client_index.lines_of(spark, scratch_dir, ["10.0.7.3"]).collect()] == ["7.log"]
