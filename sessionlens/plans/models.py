@@ -180,7 +180,8 @@ def _blend(weight: float) -> Column:
 
 def next_minute_load_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast requests per balancer for every minute of the forecast day from earlier minutes only."""
-    signals = _with_signals(minute_counts(spark, folder))
+    # Read for choosing the blend and for the forecast; the lines are counted once.
+    signals = _with_signals(workspace.stored(minute_counts(spark, folder), "minute-counts"))
     seen_before = signals.where((F.col("day") < F.lit(FORECAST_DAY)) & (F.col("n") > 0)).select("elb").distinct()
     signals = signals.join(seen_before, "elb", "left_semi")
     tune_day = FORECAST_DAY - dt.timedelta(days=1)

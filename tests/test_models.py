@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from logs import line, table
 from sessionlens.plans import models
 
 
@@ -48,3 +49,10 @@ def test_load_forecast_beats_previous_minute(spark, folder):
     assert scored.rows == forecast.count() and scored.rows % 1440 == 0
     assert scored.lowest >= 0
     assert scored.model < scored.naive
+
+
+def test_forecast_counts_lines_once(spark, scratch_dir):
+    table(spark, [line("2024-03-10T10:00:00Z"), line("2024-03-11T10:00:00Z")]).write.parquet(f"{scratch_dir}/lb_log_lines.parquet")
+    forecast = models.next_minute_load_forecast(spark, scratch_dir)
+    assert forecast.count() == 1440
+    assert not [path for path in forecast.inputFiles() if "lb_log_lines" in path]
