@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .. import workspace
 from ..functions.parsing import instant_from_ntz
 from .reports import session_url_counts
 from .sessions import DEFAULT_GAP_MS, bucket_summary, number_buckets
@@ -156,9 +157,9 @@ def fold_sessions(
     Unlike :func:`upsert_sessions`, new sessions may come before stored ones or
     join two of them, as late lines do. Sessions at most ``gap_ms`` apart become
     one if any of them is new; all others keep their values. URL counts that are
-    unknown for a part stay unknown for the whole.
+    unknown for a part stay unknown for the whole. ``stored`` holds no row twice.
     """
-    rows = stored.select(*STORED_COLUMNS).distinct().withColumn("_new", F.lit(False))
+    rows = stored.select(*STORED_COLUMNS).withColumn("_new", F.lit(False))
     rows = rows.unionByName(new_rows.select(*STORED_COLUMNS).withColumn("_new", F.lit(True)))
     # Only bounds pass through the window by client, never lists of URLs.
     in_order = Window.partitionBy("client_ip").orderBy("session_start", "session_end", "_new")
@@ -174,7 +175,9 @@ def fold_sessions(
         "client_ip", "session_start", "_new", "_chain"
     )
     key = ["client_ip", "session_start", "_new"]
-    parts = rows.join(members, key)
+    # Rows carry their lists of URLs through one join; what joins and what stays is read from its result.
+    marked = workspace.stored(rows.join(members, key, "left"), "marked-sessions")
+    parts = marked.where(F.col("_chain").isNotNull())
     counts = (
         parts.select("client_ip", "_chain", F.explode("url_counts").alias("e"))
         .groupBy("client_ip", "_chain", F.col("e.url").alias("url"))
@@ -197,7 +200,7 @@ def fold_sessions(
         F.when(F.col("_known"), F.col("_counts")).alias("url_counts"),
         F.lit(run_id).cast("bigint").alias("run_id"),
     )
-    return rows.join(members, key, "left_anti").select(*STORED_COLUMNS).unionByName(merged)
+    return marked.where(F.col("_chain").isNull()).select(*STORED_COLUMNS).unionByName(merged)
 
 
 def clients_vs_history(hits: DataFrame, history: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from logs import line, table
+from sessionlens.operators.history import fold_sessions
 from sessionlens.sinks import session_table
 from sessionlens.streaming import jobs
 
@@ -101,3 +102,15 @@ def test_session_table_joins_sessions_across_batches(spark, scratch_dir):
     assert stored() == expected
     refresh(spark, 1)
     assert stored() == expected
+
+
+def test_folded_sessions_are_joined_once_and_then_read_from_their_result(spark, scratch_dir):
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    for n, clients in enumerate([("10.0.0.1", "10.0.0.2"), ("10.0.0.1",)]):
+        at = start + dt.timedelta(minutes=n)
+        rows = [(client, at, at, 0, 1, [("/a", 1)], n) for client in clients]
+        spark.createDataFrame(rows, session_table.STORED_SCHEMA).write.parquet(f"{scratch_dir}/{n}")
+    stored, new = (spark.read.parquet(f"{scratch_dir}/{n}") for n in range(2))
+    folded = fold_sessions(stored, new, 1)
+    assert sorted((r.client_ip, r.duration_ms, r.hit_count, r.run_id) for r in folded.collect()) == [("10.0.0.1", 60_000, 2, 1), ("10.0.0.2", 0, 1, 0)]
+    assert not set(folded.inputFiles()) & {*stored.inputFiles(), *new.inputFiles()}
