@@ -54,23 +54,36 @@ def first_deliveries_only(batch: DataFrame, batch_id: int, out_dir: str) -> Data
     """The lines of a batch that belong to their log file's first delivery.
 
     Each batch notes which delivery counts for each of its files below
-    ``<out>/deliveries``, overwritten on replay like the partials. Only the
-    notes on a batch's own files are joined with it, however many came before.
+    ``<out>/deliveries``, overwritten on replay like the partials, and whether
+    the batch has lines of other deliveries of that file. Only then are lines
+    joined with the notes; mostly a batch passes as it is.
     """
     notes, schema = f"{out_dir}/deliveries", "log_file string, delivery_id bigint"
-    first = F.min(F.struct("delivered_at", "delivery_id"))["delivery_id"].cast("bigint")
-    found = batch.groupBy("log_file").agg(first.alias("delivery_id"))
+    # Names and numbers only, so that repeats are dropped before they are compared.
+    arrived = batch.select("log_file", "delivered_at", F.col("delivery_id").cast("bigint").alias("delivery_id")).distinct()
+    mixed = (F.count("delivery_id") != 1) | (F.count(F.lit(1)) != 1) | F.col("log_file").isNull()
+    found = arrived.groupBy("log_file").agg(
+        F.min(F.struct("delivered_at", "delivery_id"))["delivery_id"].alias("delivery_id"), mixed.alias("mixed")
+    )
     spark = batch.sparkSession
     if workspace.exists(spark, notes):
         known = spark.read.schema(f"{schema}, batch bigint").parquet(notes).where(F.col("batch") < batch_id)
-        here = known.join(found.select("log_file"), "log_file", "left_semi")
-        here = here.groupBy("log_file").agg(F.min_by("delivery_id", "batch").alias("_known"))
-        found = found.join(here, "log_file", "left").select(
-            "log_file", F.coalesce("_known", "delivery_id").alias("delivery_id")
+        here = found.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        noted = here.unionByName(known.withColumn("mixed", F.lit(False))).groupBy("log_file").agg(
+            F.min_by("delivery_id", "batch").alias("delivery_id"),
+            F.max_by("delivery_id", "batch").alias("_here"),
+            F.max("mixed").alias("mixed"),
+            F.max("batch").alias("_last"),
+        )
+        found = noted.where(F.col("_last") == batch_id).select(
+            "log_file", "delivery_id", (F.col("mixed") | ~F.col("delivery_id").eqNullSafe(F.col("_here"))).alias("mixed")
         )
     own = f"{notes}/batch={batch_id:012d}"
     found.write.mode("overwrite").parquet(own)
-    return batch.join(spark.read.schema(schema).parquet(own), ["log_file", "delivery_id"], "left_semi")
+    counted = spark.read.schema(f"{schema}, mixed boolean").parquet(own)
+    if counted.where("mixed").isEmpty():
+        return batch
+    return batch.join(counted.drop("mixed"), ["log_file", "delivery_id"], "left_semi")
 
 
 def run_partials(
@@ -149,30 +162,27 @@ def requests_per_minute(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Sliding five-minute load --------------------------------------------------------
 
-SLIDING_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, client_ip string, requests bigint"
+SLIDING_SCHEMA = "minute timestamp_ntz, client_ip string, requests bigint"
 
 
 def sliding_partial(batch: DataFrame, batch_id: int = 0) -> DataFrame:
-    """Requests per sliding window and client in one batch (clients stay exact when merged)."""
+    """Requests per minute and client in one batch (clients stay exact when merged)."""
     parsed = parse_logs(batch.select(*LINE_KEY, "value"), columns=("ts", "client_ip", "reject_reason"), keep=LINE_KEY)
     v = distinct_lines(valid_lines(parsed).drop("reject_reason"))
-    # Windows start at whole minutes, so lines are counted by minute before they go into five windows each.
-    minutes = v.groupBy(truncate_to("minute", F.col("ts")).alias("minute"), "client_ip").agg(F.count(F.lit(1)).alias("n"))
-    w = F.window("minute", SLIDING_WINDOW, SLIDING_STEP)
-    return minutes.groupBy(w.alias("w"), "client_ip").agg(F.sum("n").alias("requests")).select(
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-        "client_ip",
-        "requests",
-    )
+    return v.groupBy(truncate_to("minute", F.col("ts")).alias("minute"), "client_ip").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def sliding_load(spark: SparkSession, out_dir: str) -> DataFrame:
     """Requests and distinct clients per five-minute window starting at every minute."""
     parts = read_partials(spark, out_dir, SLIDING_SCHEMA)
-    per_client = parts.groupBy("window_start", "window_end", "client_ip").agg(F.sum("requests").alias("n"))
-    return per_client.groupBy("window_start", "window_end").agg(
-        F.sum("n").cast("bigint").alias("requests"), F.count(F.lit(1)).alias("clients")
+    # Windows start at whole minutes, so all lines of a minute lie in the same five.
+    w = F.window("minute", SLIDING_WINDOW, SLIDING_STEP)
+    per_client = parts.groupBy(w.alias("w"), "client_ip").agg(F.sum("requests").alias("n"))
+    return per_client.groupBy("w").agg(F.sum("n").cast("bigint").alias("requests"), F.count(F.lit(1)).alias("clients")).select(
+        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+        "requests",
+        "clients",
     )
 
 

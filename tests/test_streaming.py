@@ -104,6 +104,29 @@ def test_session_table_joins_sessions_across_batches(spark, scratch_dir):
     assert stored() == expected
 
 
+def test_batches_of_single_deliveries_pass_without_a_join(spark, scratch_dir):
+    columns = "log_file string, line_no bigint, value string, delivery_id bigint, delivered_at timestamp"
+    for n in range(2):
+        batch = spark.createDataFrame([(f"{n}.log", i, line(), n, dt.datetime(2024, 1, 1, n)) for i in range(2)], columns)
+        assert jobs.first_deliveries_only(batch, n, scratch_dir) is batch
+
+
+def test_sliding_load_keeps_one_row_per_minute_and_client(spark, scratch_dir):
+    hits = [[(1, "10.0.0.1"), (1, "10.0.0.1")], [(3, "10.0.0.1"), (3, "10.0.0.2")]]
+    for n, batch in enumerate(hits):
+        texts = [line(f"2024-01-01T01:0{minute}:30Z", f"{client}:1") for minute, client in batch]
+        partial = jobs.sliding_partial(table(spark, texts, f"{n}.log"))
+        assert partial.count() == len(set(batch))
+        partial.write.parquet(f"{scratch_dir}/partials/batch={n}")
+    found = {r.window_start: (r.window_end - r.window_start, r.requests, r.clients) for r in jobs.sliding_load(spark, scratch_dir).collect()}
+    expected = {}
+    for start in range(-3, 4):
+        inside = [client for minute, client in hits[0] + hits[1] if start <= minute < start + 5]
+        at = dt.datetime(2024, 1, 1, 1) + dt.timedelta(minutes=start)
+        expected[at] = (dt.timedelta(minutes=5), len(inside), len(set(inside)))
+    assert found == expected
+
+
 def test_folded_sessions_are_joined_once_and_then_read_from_their_result(spark, scratch_dir):
     start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     for n, clients in enumerate([("10.0.0.1", "10.0.0.2"), ("10.0.0.1",)]):
