@@ -20,7 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from .. import workspace
 from ..functions.parsing import epoch_micros, truncate_to
@@ -401,6 +401,21 @@ def late_line_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Watermarked sessions ----------------------------------------------------------------
 
+def start_with_state_per_core(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream whose state has at most one partition per core.
+
+    A stream copies the session's settings when it starts, and one that goes on from
+    a checkpoint keeps its number of partitions. The session's own setting is put back.
+    """
+    key = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(key)
+    spark.conf.set(key, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, configured)
+
+
 def watermarked_sessions(
     stream: DataFrame,
     out_path: str,
@@ -417,8 +432,13 @@ def watermarked_sessions(
     truncated to milliseconds first, so the gap rule matches the batch job
     (a gap of exactly ``gap`` stays in the session). Sessions still open
     when the input ends are not emitted.
+
+    Each micro-batch saves files for every partition of the state, however
+    little it holds. So a new stream has at most one partition per core.
     """
-    parsed = parse_logs(stream.select(*LINE_KEY, "value"), columns=HIT_FILTER_COLUMNS, keep=LINE_KEY)
+    # Dealt by line before parsing, so that large files are parsed by all tasks; dropping copies needs no further shuffle.
+    lines = stream.select(*LINE_KEY, "value").repartition(*LINE_KEY)
+    parsed = parse_logs(lines, columns=HIT_FILTER_COLUMNS, keep=LINE_KEY)
     hits = successful_hits(parsed).withColumn("event_time", F.timestamp_millis(F.col("ts_ms")))
     deduped = hits.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(list(LINE_KEY))
     sessions = deduped.groupBy(F.session_window("event_time", gap).alias("w"), "client_ip").agg(
@@ -435,14 +455,14 @@ def watermarked_sessions(
         (F.col("last_ms") - F.col("first_ms")).alias("duration_ms"),
         "hit_count",
     )
-    query = (
+    writer = (
         out.writeStream.outputMode("append")
         .format("parquet")
         .option("path", out_path)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
     )
+    query = start_with_state_per_core(stream.sparkSession, writer)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -64,6 +65,21 @@ def test_watermark_closes_sessions_and_drops_late_lines(spark, scratch_dir):
     assert found == [("10.0.0.1", "2024-01-01T00:00:00Z", "2024-01-01T00:10:00Z", 600_000, 2)]
 
 
+def test_watermarked_state_has_no_more_partitions_than_cores(spark, scratch_dir):
+    table(spark, [line()]).coalesce(1).write.parquet(f"{scratch_dir}/in/0")
+    cores, key = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(key)
+    spark.conf.set(key, cores + 3)
+    try:
+        stream = jobs.read_line_stream(spark, f"{scratch_dir}/in", "log_file string, line_no bigint, value string", 1)
+        jobs.watermarked_sessions(stream, f"{scratch_dir}/out", f"{scratch_dir}/progress")
+        assert spark.conf.get(key) == str(cores + 3)
+    finally:
+        spark.conf.set(key, configured)
+    partitions = [name for name in os.listdir(f"{scratch_dir}/progress/state/0") if name.isdigit()]
+    assert len(partitions) == cores
+
+
 def test_session_table_joins_sessions_across_batches(spark, scratch_dir):
     start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
