@@ -104,7 +104,8 @@ def run_partials(
     def each(batch: DataFrame, batch_id: int) -> None:
         if {"delivery_id", "delivered_at"} <= set(batch.columns):
             batch = first_deliveries_only(batch, batch_id, out_dir)
-        partial(batch, batch_id).write.mode("overwrite").parquet(f"{out_dir}/partials/batch={batch_id:012d}")
+        # Dealt by line before parsing, so that large files are parsed by all tasks; dropping copies needs no further shuffle.
+        partial(batch.repartition(*LINE_KEY), batch_id).write.mode("overwrite").parquet(f"{out_dir}/partials/batch={batch_id:012d}")
         if after_batch is not None:
             after_batch(batch.sparkSession, batch_id)
 

@@ -120,6 +120,22 @@ def test_session_table_joins_sessions_across_batches(spark, scratch_dir):
     assert stored() == expected
 
 
+def test_lines_are_dealt_to_all_tasks_before_they_are_parsed(spark, scratch_dir):
+    table(spark, [line()]).coalesce(1).write.parquet(f"{scratch_dir}/in/0")
+    plans = []
+
+    def partial(batch, batch_id):
+        found = jobs.minute_partial(batch, batch_id)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    stream = jobs.read_line_stream(spark, f"{scratch_dir}/in", "log_file string, line_no bigint, value string", 1)
+    jobs.run_partials(stream, partial, f"{scratch_dir}/out", f"{scratch_dir}/progress", "dealt")
+    # Steps are listed from the last to the first.
+    after, before = plans[0].split("hashpartitioning(log_file")
+    assert "regexp_replace" in after and "regexp_replace" not in before
+
+
 def test_batches_of_single_deliveries_pass_without_a_join(spark, scratch_dir):
     columns = "log_file string, line_no bigint, value string, delivery_id bigint, delivered_at timestamp"
     for n in range(2):
