@@ -2,9 +2,10 @@
 
 Every function here returns a ``Column``; nothing runs in Python per row.
 The whole line is matched once: ``regexp_replace`` rewrites a matching line
-into its 17 captures joined by a two-character separator, and ``split``
-cuts that apart. A line that does not match comes back unchanged, which a
-length comparison detects, so the regex is evaluated exactly once per line.
+into its 17 captures, those without spaces first, and ``split`` cuts that
+apart at single spaces, which needs no second regex. A line that does not
+match comes back unchanged, which a length comparison detects, so the regex
+is evaluated exactly once per line.
 """
 
 from __future__ import annotations
@@ -33,14 +34,15 @@ FIELD_NAMES = (
     "request", "user_agent", "ssl_cipher", "ssl_protocol",
 )
 
-# A space followed by a double quote cannot occur inside any capture: the
-# space-free captures hold no space and the quoted ones hold no quote, so
-# splitting on it recovers the captures exactly.
-_SEP = ' "'
-_REPLACEMENT = _SEP.join(f"${i}" for i in range(1, 18))
-# Separators in the original line total 20 characters; the rewritten form
-# uses 16 two-character separators, so a match grows the text by 12.
-_GROWTH = 16 * len(_SEP) - 20
+# The captures without spaces come first, one space apart; the request and the
+# user agent, which hold no quote, follow as the last piece with a quote between.
+_QUOTED = ("request", "user_agent")
+_PLAIN = tuple(name for name in FIELD_NAMES if name not in _QUOTED)
+_REPLACEMENT = " ".join(f"${FIELD_NAMES.index(name) + 1}" for name in _PLAIN) + " " + '"'.join(
+    f"${FIELD_NAMES.index(name) + 1}" for name in _QUOTED
+)
+# Separators in the original line total 20 characters, those of the rewritten form 16.
+_GROWTH = 16 - 20
 
 # Event time: ISO-8601 local date-time with optional seconds and a 1-9 digit
 # fraction, then an optional Z or +-hh:mm offset that is accepted and ignored.
@@ -56,22 +58,24 @@ def _epoch_ntz() -> Column:
 
 
 def rewrite_line(value: Column) -> Column:
-    """The line with its 17 captures joined by the separator; unchanged when it does not match."""
+    """The line with its 17 captures put in order for :func:`split_rewritten`; unchanged when it does not match."""
     return F.regexp_replace(value, LINE_PATTERN, _REPLACEMENT)
 
 
 def split_rewritten(rewritten: Column, value: Column) -> Column:
-    """Array of the 17 captures from :func:`rewrite_line`, or NULL when the layout is invalid.
+    """Array of pieces for :func:`line_field` from :func:`rewrite_line`, or NULL when the layout is invalid.
 
     Keep the rewritten line in its own column so that the regex runs once.
     """
     matched = F.length(rewritten) == F.length(value) + F.lit(_GROWTH)
-    return F.when(matched, F.split(rewritten, _SEP, -1))
+    return F.when(matched, F.split(rewritten, " ", len(_PLAIN) + 1))
 
 
-def line_fields(value: Column) -> Column:
-    """Array of the 17 captures of a line, or NULL when the layout is invalid."""
-    return split_rewritten(rewrite_line(value), value)
+def line_field(pieces: Column, name: str) -> Column:
+    """The capture ``name`` of :data:`FIELD_NAMES` from the pieces of :func:`split_rewritten`."""
+    if name in _QUOTED:
+        return F.split_part(pieces[len(_PLAIN)], F.lit('"'), F.lit(_QUOTED.index(name) + 1))
+    return pieces[_PLAIN.index(name)]
 
 
 def event_time(ts_raw: Column) -> Column:

@@ -16,6 +16,7 @@ from ..functions.parsing import (
     FIELD_NAMES,
     epoch_millis,
     event_time,
+    line_field,
     request_url,
     rewrite_line,
     split_rewritten,
@@ -44,8 +45,8 @@ _TYPES = {
 }
 
 
-def _typed_field(index: int, name: str) -> Column:
-    raw = F.col("_f")[index]
+def _typed_field(name: str) -> Column:
+    raw = line_field(F.col("_f"), name)
     if name in ("elb_status_code", "backend_status_code"):
         return status_code(raw).alias(name)
     if name in _TYPES:
@@ -82,7 +83,7 @@ def parse_logs(
     fields = matched.select(
         *passthrough,
         F.col("_f").isNotNull().alias("_layout_ok"),
-        *[_typed_field(i, name) for i, name in enumerate(FIELD_NAMES)],
+        *[_typed_field(name) for name in FIELD_NAMES],
     )
     derived = fields.select(
         "*",
